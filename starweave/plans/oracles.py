@@ -1,0 +1,3 @@
+"""Reference SQL of the jobs, gathered by job name."""
+
+ORACLE_SQL: dict[str, str] = {}
