@@ -49,7 +49,7 @@ from starweave.operators.dimensions import (
     unknown_members,
 )
 from starweave.operators.facts import Dimensions, number_facts, resolve_facts
-from starweave.operators.quality import check_staging
+from starweave.operators.quality import SQL_REPORT_INPUT, SQL_VALID_INITIAL, check_staging
 from starweave.schemas import (
     CORE_SCHEMAS,
     CORE_WIDTHS,
@@ -377,3 +377,196 @@ def delta_load(
 def core_row_counts(wh: Warehouse) -> dict[str, int]:
     """Row count of every core table, from the commit log."""
     return {t: wh.rows(t) for t in CORE_SCHEMAS}
+
+
+# ---------------------------------------------------------------------- reference SQL (DuckDB)
+# The load's results stated as SQL over the landed tables (views complaints_initial,
+# complaints_delta, zip_directory); the tests compare the jobs with them.
+
+
+def sql_key(col: str) -> str:
+    """SQL form of the match rule."""
+    return f"lower(rtrim({col}, ' '))"
+
+
+def _numbered(key: str, order: Sequence[str], source: str, cols: Sequence[str], offset: int = 0, cast: str = "INT") -> str:
+    over = ", ".join(f"{c} NULLS FIRST" for c in order)
+    return f"SELECT CAST(row_number() OVER (ORDER BY {over}) + {offset} AS {cast}) AS {key}, {', '.join(cols)} FROM {source}"
+
+
+def _two_level_members(a: str, b: str, source: str = "v") -> str:
+    return f"(SELECT min({a}) AS {a}, min({b}) AS {b} FROM {source} GROUP BY {sql_key(a)}, {sql_key(b)})"
+
+
+def _with_valid(body: str) -> str:
+    return f"WITH v AS ({SQL_VALID_INITIAL}) {body}"
+
+
+DIM_PRODUCT_SQL = _with_valid(_numbered("product_id", ["product", "sub_product"], _two_level_members("product", "sub_product"), ["product", "sub_product"]))
+DIM_ISSUE_SQL = _with_valid(_numbered("issue_id", ["issue", "sub_issue"], _two_level_members("issue", "sub_issue"), ["issue", "sub_issue"]))
+
+
+def _domain(col: str) -> str:
+    return f"(SELECT min({col}) AS x FROM v GROUP BY {sql_key(col)})"
+
+
+DIM_RESPONSE_SQL = _with_valid(
+    "SELECT CAST(row_number() OVER (ORDER BY r NULLS FIRST, p NULLS FIRST, o NULLS FIRST, d NULLS FIRST) AS INT) AS response_id, "
+    f"r AS response, coalesce({sql_key('p')} = 'yes', false) AS public_response, coalesce({sql_key('o')} = 'yes', false) AS on_time, "
+    f"d AS consumer_disputed FROM (SELECT c1.x AS r, c2.x AS p, c3.x AS o, c4.x AS d FROM {_domain('company_response')} c1, "
+    f"{_domain('public_response')} c2, {_domain('on_time')} c3, {_domain('consumer_disputed')} c4)"
+)
+
+_BOUNDS = "SELECT min(received) AS lo, CASE WHEN max(sent) > max(received) THEN max(sent) ELSE max(received) END AS hi FROM v"
+DATE_BOUNDS_SQL = _with_valid(_BOUNDS)
+DATE_SPINE_SQL = _with_valid(f"SELECT CAST(d AS DATE) AS day FROM ({_BOUNDS}) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(d)")
+
+
+def sql_calendar(days: str) -> str:
+    """SQL: calendar rows for a relation of distinct days in column ``day``."""
+    return (
+        "SELECT CAST(year(day) * 10000 + month(day) * 100 + day(day) AS INT) AS date_key, day AS date, dayname(day) AS day_of_week, "
+        "monthname(day) AS month, CAST(month(day) AS TINYINT) AS month_num, CAST(quarter(day) AS VARCHAR) AS quarter, "
+        f"CAST(year(day) AS SMALLINT) AS year FROM ({days})"
+    )
+
+
+DIM_DATE_SQL = _with_valid(sql_calendar(f"SELECT CAST(d AS DATE) AS day FROM ({_BOUNDS}) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(d)"))
+
+_SENTINEL_PAIR = f"({sql_key('zip')} = {sql_key(repr(SENTINEL))} AND {sql_key('state')} = {sql_key(repr(SENTINEL))})"
+_ZIP_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ZIP_COLUMNS)
+REMOVE_SENTINEL_ROW_SQL = (
+    f"SELECT {', '.join(ZIP_COLUMNS)} FROM (SELECT *, CASE WHEN {_SENTINEL_PAIR} THEN row_number() OVER "
+    f"(PARTITION BY {_SENTINEL_PAIR} ORDER BY {_ZIP_ORDER}) END AS _rank FROM zip_directory) WHERE _rank IS DISTINCT FROM 1"
+)
+_CODES_LIST = "[" + ", ".join(repr(c) for c in STATE_CODES) + "]"
+_PLACEHOLDERS = (
+    f"SELECT CAST(i AS INT) AS zip_code_id, {SENTINEL!r} AS zip_code, {SENTINEL!r} AS city, {SENTINEL!r} AS county, "
+    f"{_CODES_LIST}[i] AS state, {SENTINEL!r} AS longitude, {SENTINEL!r} AS latitude FROM generate_series(1, {len(STATE_CODES)}) t(i)"
+)
+_ALLOWED = "(" + ", ".join(repr(c.lower()) for c in STATE_CODES) + ")"
+_ADDRESS_MEMBERS = (
+    f"(SELECT min(zip) AS zip_code, min(city) AS city, min(county) AS county, min(state) AS state, min(longitude) AS longitude, "
+    f"min(latitude) AS latitude FROM ({REMOVE_SENTINEL_ROW_SQL}) WHERE {sql_key('state')} IN {_ALLOWED} AND city IS NOT NULL "
+    f"AND county IS NOT NULL AND state IS NOT NULL GROUP BY {', '.join(sql_key(c) for c in ZIP_COLUMNS)})"
+)
+DIM_ADDRESS_SQL = (
+    f"{_PLACEHOLDERS} UNION ALL "
+    + _numbered("zip_code_id", ADDRESS_COLUMNS, _ADDRESS_MEMBERS, ADDRESS_COLUMNS, offset=len(STATE_CODES))
+)
+
+
+def _fact_rows(valid: str, product: str, issue: str, response: str, calendar: str, address: str, unique: bool = False) -> str:
+    """SQL: fact rows (without complaint_id) of ``valid`` resolved against the given relations.
+
+    ``calendar`` has date, date_key and the batch that added the day (``_from``); a row of
+    batch b only sees days added up to b.  With ``unique`` each lookup keeps its lowest key."""
+
+    def lowest(rel: str, key: str, by: list[str]) -> str:
+        if not unique:
+            return rel
+        return f"(SELECT min({key}) AS {key}, {', '.join(by)} FROM {rel} GROUP BY ALL)"
+
+    p = lowest(f"(SELECT product_id, {sql_key('product')} AS _a, {sql_key('sub_product')} AS _b FROM {product})", "product_id", ["_a", "_b"])
+    i = lowest(f"(SELECT issue_id, {sql_key('issue')} AS _a, {sql_key('sub_issue')} AS _b FROM {issue})", "issue_id", ["_a", "_b"])
+    r = lowest(
+        f"(SELECT response_id, {sql_key('response')} AS _a, CASE WHEN public_response THEN 'yes' ELSE 'no' END AS _p, "
+        f"CASE WHEN on_time THEN 'yes' ELSE 'no' END AS _o, {sql_key('consumer_disputed')} AS _d FROM {response})",
+        "response_id",
+        ["_a", "_p", "_o", "_d"],
+    )
+    a = lowest(f"(SELECT zip_code_id, {sql_key('zip_code')} AS _z, {sql_key('state')} AS _s FROM {address})", "zip_code_id", ["_z", "_s"])
+    return (
+        "SELECT s.complaint_id AS original_id, d1.date_key AS received_date_key, d2.date_key AS sent_to_company_date_key, "
+        "s.company, s.submitted_via, s.consumer_consent_status, p.product_id, i.issue_id, r.response_id, a.zip_code_id, s.batch_no "
+        f"FROM {valid} s "
+        f"LEFT JOIN {i} i ON {sql_key('s.issue')} = i._a AND {sql_key('s.sub_issue')} = i._b "
+        f"LEFT JOIN {p} p ON {sql_key('s.product')} = p._a AND {sql_key('s.sub_product')} = p._b "
+        f"LEFT JOIN {r} r ON {sql_key('s.company_response')} = r._a AND {sql_key('s.public_response')} = r._p "
+        f"AND {sql_key('s.on_time')} = r._o AND {sql_key('s.consumer_disputed')} = r._d "
+        f"LEFT JOIN {calendar} d1 ON s.received = d1.date AND d1._from <= s.batch_no "
+        f"LEFT JOIN {calendar} d2 ON s.sent = d2.date AND d2._from <= s.batch_no "
+        f"LEFT JOIN {a} a ON {sql_key('s.zip_code')} = a._z AND {sql_key('s.state')} = a._s"
+    )
+
+
+
+_FACT_COLUMNS = [c for c in CORE_SCHEMAS["fact_complaint"].fieldNames() if c != "complaint_id"]
+
+
+def _numbered_facts(rows: str) -> str:
+    over = ", ".join(["batch_no"] + [f"{c} NULLS FIRST" for c in _FACT_COLUMNS])
+    return f"SELECT CAST(row_number() OVER (ORDER BY {over}) AS BIGINT) AS complaint_id, {', '.join(_FACT_COLUMNS)}, batch_no FROM ({rows})"
+
+
+def _initial_fact(unique: bool) -> str:
+    calendar = f"(SELECT date, date_key, 0 AS _from FROM ({DIM_DATE_SQL}))"
+    valid = "(SELECT *, 0 AS batch_no FROM v)"
+    rows = _fact_rows(valid, f"({DIM_PRODUCT_SQL})", f"({DIM_ISSUE_SQL})", f"({DIM_RESPONSE_SQL})", calendar, f"({DIM_ADDRESS_SQL})", unique)
+    return _with_valid(f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_numbered_facts(rows)})")
+
+
+FACT_INITIAL_SQL = _initial_fact(unique=False)
+FACT_UNIQUE_KEYS_SQL = _initial_fact(unique=True)
+
+
+def _members_by_batch(a: str, b: str, null_safe: bool) -> str:
+    """SQL: members of a two-level dimension after all batches, with the batch that added
+    them (``_from``): per batch the groups of its valid rows; a group joins in the first batch
+    holding it, and a group with a NULL second part joins again in every batch unless
+    ``null_safe``."""
+    again = "" if null_safe else "g._kb IS NULL OR "
+    return (
+        f"(SELECT g.batch_no AS _from, g.{a}, g.{b} FROM (SELECT batch_no, {sql_key(a)} AS _ka, {sql_key(b)} AS _kb, "
+        f"min({a}) AS {a}, min({b}) AS {b} FROM r GROUP BY ALL) g JOIN (SELECT {sql_key(a)} AS _ka, {sql_key(b)} AS _kb, "
+        f"min(batch_no) AS _first FROM r GROUP BY ALL) f ON g._ka = f._ka AND g._kb IS NOT DISTINCT FROM f._kb "
+        f"WHERE {again}g.batch_no = f._first)"
+    )
+
+
+def _dimension_after_all(key: str, a: str, b: str, null_safe: bool = False) -> str:
+    return _numbered(key, ["_from", a, b], _members_by_batch(a, b, null_safe), [a, b, "_from"])
+
+
+_RANGES = (
+    "(SELECT batch_no, min(received) AS lo, CASE WHEN max(sent) > max(received) THEN max(sent) ELSE max(received) END AS hi "
+    "FROM r GROUP BY batch_no)"
+)
+_DAYS_AFTER_ALL = f"SELECT CAST(d AS DATE) AS day, min(batch_no) AS _from FROM {_RANGES} g, generate_series(g.lo, g.hi, INTERVAL 1 DAY) t(d) GROUP BY 1"
+
+
+def _with_report_input(body: str) -> str:
+    return f"WITH r AS ({SQL_REPORT_INPUT}) {body}"
+
+
+DIM_PRODUCT_DELTA_SQL = _with_report_input(f"SELECT product_id, product, sub_product FROM ({_dimension_after_all('product_id', 'product', 'sub_product')})")
+DIM_ISSUE_DELTA_SQL = _with_report_input(f"SELECT issue_id, issue, sub_issue FROM ({_dimension_after_all('issue_id', 'issue', 'sub_issue')})")
+NULL_SAFE_PRODUCT_DIMENSION_SQL = _with_report_input(
+    f"SELECT product_id, product, sub_product FROM ({_dimension_after_all('product_id', 'product', 'sub_product', null_safe=True)})"
+)
+_CALENDAR_AFTER_ALL = (
+    "SELECT c.*, d._from FROM ("
+    + sql_calendar(f"SELECT day FROM ({_DAYS_AFTER_ALL})")
+    + f") c JOIN ({_DAYS_AFTER_ALL}) d ON c.date = d.day"
+)
+DIM_DATE_DELTA_SQL = _with_report_input(f"SELECT * EXCLUDE (_from) FROM ({_CALENDAR_AFTER_ALL})")
+
+# The whole fact after the initial load and every delta batch, with the batch of each row.
+_FACT_AFTER_ALL = (
+    "WITH r AS ("
+    + SQL_REPORT_INPUT
+    + "), v AS (SELECT * FROM r WHERE batch_no = 0) "
+    + _numbered_facts(
+        _fact_rows(
+            "r",
+            f"({_dimension_after_all('product_id', 'product', 'sub_product')})",
+            f"({_dimension_after_all('issue_id', 'issue', 'sub_issue')})",
+            f"({DIM_RESPONSE_SQL})",
+            f"({_CALENDAR_AFTER_ALL})",
+            f"({DIM_ADDRESS_SQL})",
+        )
+    )
+)
+
+FACT_DELTA_SQL = f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_FACT_AFTER_ALL}) WHERE batch_no >= 1"
+FACT_AFTER_ALL_SQL = f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_FACT_AFTER_ALL})"
