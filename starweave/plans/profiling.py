@@ -113,3 +113,62 @@ def quarantine_summary(batched: DataFrame) -> DataFrame:
         .groupBy(F.col("batch_no").cast("int").alias("batch_no"), "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _sk(col: str) -> str:
+    return f"lower(rtrim({col}, ' '))"
+
+
+def _all_batches() -> str:
+    from starweave.operators.quality import SQL_ALL_BATCHES
+
+    return f"({SQL_ALL_BATCHES})"
+
+
+def _parse_dates_sql() -> str:
+    from starweave.operators.quality import sql_date_form, sql_parse_day
+
+    raws = " UNION ALL ".join(
+        f"SELECT {c} AS raw FROM {t}" for t in ("complaints_initial", "complaints_delta") for c in ("date_received", "date_sent_to_company")
+    )
+    return f"SELECT raw, {sql_parse_day('raw')} AS day, {sql_date_form('raw')} AS form, count(*) AS occurrences FROM ({raws}) GROUP BY raw"
+
+
+PARSE_DATES_SQL = _parse_dates_sql()
+DUPLICATE_STAGED_ROWS_SQL = (
+    f"SELECT batch_no, sum(n), count(*), sum(n) - count(*) FROM (SELECT batch_no, {', '.join(STAGING_COLUMNS)}, count(*) AS n "
+    f"FROM {_all_batches()} GROUP BY ALL) GROUP BY 1"
+)
+SPELLING_VARIANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}', min(v), count(*), sum(n) FROM (SELECT {c} AS v, count(*) AS n FROM {_all_batches()} WHERE {c} IS NOT NULL GROUP BY 1) "
+    f"GROUP BY {_sk('v')} HAVING count(*) >= 2"
+    for c in ["product", "sub_product", "issue", "sub_issue", "company", "company_response"]
+)
+_CODES = "(" + ", ".join(repr(c) for c in STATE_CODES) + ")"
+_LOWER_CODES = "(" + ", ".join(repr(c.lower()) for c in STATE_CODES) + ")"
+STATE_CODE_STATUS_SQL = (
+    f"SELECT status, count(*), count(DISTINCT state) FROM (SELECT state, CASE WHEN state IN {_CODES} THEN 'allowed' "
+    f"WHEN state IS NULL OR trim(state, ' ') = '' THEN 'missing' WHEN {_sk('state')} IN {_LOWER_CODES} THEN 'case_variant' "
+    f"ELSE 'outside' END AS status FROM {_all_batches()}) GROUP BY 1"
+)
+ZIP_FORMAT_STATUS_SQL = (
+    "SELECT status, count(*), count(*) FILTER (WHERE trim(zip_code, ' ') IN (SELECT zip FROM zip_directory WHERE zip IS NOT NULL)) "
+    "FROM (SELECT zip_code, CASE WHEN zip_code IS NULL OR trim(zip_code, ' ') = '' THEN 'missing' "
+    f"WHEN lower(trim(zip_code, ' ')) = lower('{SENTINEL}') THEN 'sentinel' "
+    "WHEN regexp_full_match(trim(zip_code, ' '), '[0-9]{5}') THEN 'five_digit' "
+    "WHEN regexp_full_match(trim(zip_code, ' '), '[0-9]{5}-[0-9]{4}') THEN 'zip_plus4' "
+    "WHEN regexp_full_match(trim(zip_code, ' '), '[0-9]{1,4}[Xx]{1,4}') AND length(trim(zip_code, ' ')) = 5 THEN 'masked' "
+    f"ELSE 'other' END AS status FROM {_all_batches()}) GROUP BY 1"
+)
+ZIP_CONFLICTS_SQL = (
+    "SELECT min(zip), min(state), count(*), list_sort(list_distinct(list(city))) FROM (SELECT "
+    + ", ".join(f"min({c}) AS {c}" for c in ZIP_COLUMNS)
+    + f" FROM zip_directory GROUP BY {', '.join(_sk(c) for c in ZIP_COLUMNS)}) GROUP BY {_sk('zip')}, {_sk('state')} HAVING count(*) >= 2"
+)
+CHECK_PRIMARY_KEY_SQL = (
+    "SELECT complaint_id, sum(n), count(*) FROM (SELECT complaint_id, "
+    + ", ".join(STAGING_COLUMNS[1:])
+    + ", batch_no, count(*) AS n FROM (SELECT *, CAST(NULL AS INT) AS batch_no FROM complaints_initial UNION ALL "
+    + f"SELECT {', '.join(STAGING_COLUMNS)}, batch_no FROM complaints_delta) GROUP BY ALL) GROUP BY 1 HAVING complaint_id IS NULL OR sum(n) > 1"
+)

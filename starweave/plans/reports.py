@@ -268,3 +268,80 @@ def address_resolution_by_state(valid: DataFrame, address: DataFrame, placeholde
         ],
     )
     return out.select("state", "rows", "listed", "placeholder", "unresolved")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Report results stated as SQL over the landed tables; ``r`` is the report input.
+
+
+def _sk(col: str) -> str:
+    return f"lower(rtrim({col}, ' '))"
+
+
+def _spell(col: str, source: str = "r") -> str:
+    return f"(SELECT {_sk(col)} AS _k, min({col}) AS {col} FROM {source} WHERE {col} IS NOT NULL GROUP BY 1)"
+
+
+def _with_r(body: str) -> str:
+    from starweave.operators.quality import SQL_REPORT_INPUT
+
+    return f"WITH r AS ({SQL_REPORT_INPUT}) {body}"
+
+
+COMPLAINTS_BY_STATE_MONTH_SQL = _with_r(
+    f"SELECT s.state, CAST(a.month AS DATE) AS month, a.complaints FROM (SELECT {_sk('state')} AS _k, date_trunc('month', received) AS month, "
+    f"count(*) AS complaints FROM r GROUP BY ALL) a LEFT JOIN {_spell('state')} s ON a._k = s._k"
+)
+COMPANY_TIMELINESS_SQL = _with_r(
+    f"SELECT s.company, a.c, a.y, a.n, CASE WHEN a.y + a.n > 0 THEN a.y / (a.y + a.n) END FROM (SELECT {_sk('company')} AS _k, count(*) AS c, "
+    f"count(*) FILTER (WHERE {_sk('on_time')} = 'yes') AS y, count(*) FILTER (WHERE {_sk('on_time')} = 'no') AS n FROM r GROUP BY 1) a LEFT JOIN {_spell('company')} s ON a._k = s._k"
+)
+DISPUTE_RATE_BY_PRODUCT_SQL = _with_r(
+    f"SELECT p.product, q.sub_product, a.c, a.y, a.n, CASE WHEN a.y + a.n > 0 THEN a.y / (a.y + a.n) END FROM (SELECT {_sk('product')} AS _kp, "
+    f"{_sk('sub_product')} AS _kq, count(*) AS c, count(*) FILTER (WHERE {_sk('consumer_disputed')} = 'yes') AS y, count(*) FILTER (WHERE {_sk('consumer_disputed')} = 'no') AS n "
+    f"FROM r GROUP BY 1, 2) a LEFT JOIN {_spell('product')} p ON a._kp = p._k LEFT JOIN {_spell('sub_product')} q ON a._kq = q._k"
+)
+RESPONSE_MIX_BY_COMPANY_SQL = _with_r(
+    f"SELECT c.company, s.company_response, a.n, a.n / sum(a.n) OVER (PARTITION BY a._kc) FROM (SELECT {_sk('company')} AS _kc, "
+    f"{_sk('company_response')} AS _kr, count(*) AS n FROM r GROUP BY 1, 2) a LEFT JOIN {_spell('company')} c ON a._kc = c._k "
+    f"LEFT JOIN {_spell('company_response')} s ON a._kr = s._k"
+)
+CHANNEL_SHARE_BY_YEAR_SQL = _with_r(
+    f"SELECT a.y, s.submitted_via, a.n, a.n / sum(a.n) OVER (PARTITION BY a.y) FROM (SELECT year(received) AS y, {_sk('submitted_via')} AS _k, "
+    f"count(*) AS n FROM r GROUP BY 1, 2) a LEFT JOIN {_spell('submitted_via')} s ON a._k = s._k"
+)
+TOP_COMPANIES_BY_YEAR_SQL = _with_r(
+    f"SELECT y, rk, company, n FROM (SELECT a.y, row_number() OVER (PARTITION BY a.y ORDER BY a.n DESC, s.company) AS rk, s.company, a.n "
+    f"FROM (SELECT year(received) AS y, {_sk('company')} AS _k, count(*) AS n FROM r GROUP BY 1, 2) a LEFT JOIN {_spell('company')} s ON a._k = s._k) "
+    "WHERE rk <= 10"
+)
+FORWARD_DELAY_BY_PRODUCT_SQL = _with_r(
+    f"SELECT s.product, a.n, a.av, a.mn, a.mx, a.neg FROM (SELECT {_sk('product')} AS _k, count(*) AS n, avg(sent - received) AS av, "
+    "min(sent - received) AS mn, max(sent - received) AS mx, avg(CASE WHEN sent < received THEN 1.0 ELSE 0.0 END) AS neg FROM r "
+    f"WHERE sent IS NOT NULL GROUP BY 1) a LEFT JOIN {_spell('product')} s ON a._k = s._k"
+)
+MONTHLY_TREND_YOY_SQL = _with_r(
+    f"SELECT s.product, CAST(a.m AS DATE), a.n, coalesce(b.n, 0) AS prior, CASE WHEN coalesce(b.n, 0) > 0 THEN (a.n - b.n) / b.n END "
+    f"FROM (SELECT {_sk('product')} AS _k, date_trunc('month', received) AS m, count(*) AS n FROM r GROUP BY 1, 2) a "
+    f"LEFT JOIN (SELECT {_sk('product')} AS _k, date_trunc('month', received) AS m, count(*) AS n FROM r GROUP BY 1, 2) b "
+    f"ON a._k IS NOT DISTINCT FROM b._k AND b.m = a.m - INTERVAL 12 MONTH LEFT JOIN {_spell('product')} s ON a._k = s._k"
+)
+_DAILY_BY_PRODUCT = f"(SELECT {_sk('product')} AS _k, received AS day, count(*) AS n FROM r GROUP BY 1, 2)"
+ROLLING_30DAY_VOLUME_SQL = _with_r(
+    f"SELECT s.product, a.day, a.n, sum(b.n) FROM {_DAILY_BY_PRODUCT} a JOIN {_DAILY_BY_PRODUCT} b ON a._k IS NOT DISTINCT FROM b._k "
+    f"AND b.day BETWEEN a.day - 29 AND a.day LEFT JOIN {_spell('product')} s ON a._k = s._k GROUP BY ALL"
+)
+PRODUCT_RANK_WITHIN_STATE_SQL = _with_r(
+    f"SELECT s.state, p.product, a.n, dense_rank() OVER (PARTITION BY a._ks ORDER BY a.n DESC) FROM (SELECT {_sk('state')} AS _ks, "
+    f"{_sk('product')} AS _kp, count(*) AS n FROM r GROUP BY 1, 2) a LEFT JOIN {_spell('state')} s ON a._ks = s._k "
+    f"LEFT JOIN {_spell('product')} p ON a._kp = p._k"
+)
+RESENT_COMPLAINTS_SQL = _with_r(
+    "SELECT complaint_id, count(DISTINCT batch_no), min(batch_no), max(batch_no), count(*) FROM r WHERE complaint_id IS NOT NULL "
+    "GROUP BY 1 HAVING count(DISTINCT batch_no) >= 2"
+)
+LATE_ARRIVALS_SQL = _with_r(
+    "SELECT b.batch_no, count(r.received) AS late, max(m.mx - r.received) FROM (SELECT DISTINCT batch_no FROM complaints_delta) b "
+    "LEFT JOIN (SELECT b2.batch_no, (SELECT max(received) FROM r WHERE r.batch_no < b2.batch_no) AS mx FROM (SELECT DISTINCT batch_no "
+    "FROM complaints_delta) b2) m ON m.batch_no = b.batch_no LEFT JOIN r ON r.batch_no = b.batch_no AND r.received <= m.mx GROUP BY 1"
+)
