@@ -192,3 +192,31 @@ def stream_delta_load(spark: SparkSession, data_dir: str, file_glob: str = DELTA
     _run(_delta_stream(spark, data_dir, file_glob), loader.on_batch, f"{root}/checkpoint", mode="append")
     loader.finish()
     return cp.open_warehouse(spark, wh.root).table("fact_complaint").select(*FACT_SCHEMA.fieldNames())
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _sql_key(col: str) -> str:
+    return f"lower(rtrim({col}, ' '))"
+
+
+def _sql_delta_and_history() -> str:
+    from starweave.operators.quality import sql_valid
+
+    return f"WITH d AS ({sql_valid('complaints_delta')}), h AS ({sql_valid('complaints_initial')}) "
+
+
+STREAM_DAILY_COUNTS_SQL = (
+    _sql_delta_and_history()
+    + f"SELECT a.day, s.product, a.n FROM (SELECT received AS day, {_sql_key('product')} AS _k, count(*) AS n FROM d GROUP BY 1, 2) a "
+    f"LEFT JOIN (SELECT {_sql_key('product')} AS _k, min(product) AS product FROM d GROUP BY 1) s ON a._k = s._k"
+)
+STREAM_DEDUPE_COMPLAINTS_SQL = (
+    _sql_delta_and_history()
+    + "SELECT complaint_id, CAST(min(batch_no) AS INT), count(*) FROM d WHERE complaint_id NOT IN (SELECT complaint_id FROM h) GROUP BY 1"
+)
+STREAM_NEW_MEMBERS_SQL = (
+    _sql_delta_and_history()
+    + f"SELECT min(product), min(sub_product), CAST(min(batch_no) AS INT), count(*) FROM d WHERE NOT EXISTS (SELECT 1 FROM h WHERE "
+    f"{_sql_key('h.product')} = {_sql_key('d.product')} AND {_sql_key('h.sub_product')} IS NOT DISTINCT FROM {_sql_key('d.sub_product')}) "
+    f"GROUP BY {_sql_key('product')}, {_sql_key('sub_product')}"
+)
