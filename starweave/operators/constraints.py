@@ -42,16 +42,24 @@ def check_foreign_key(
 ) -> DataFrame:
     """One row per (fk_column, key_value) whose non-NULL value has no parent row.
 
-    ``references`` maps a fact column to (dimension, dimension key).  The fact side is reduced
-    to its distinct key values with counts before the anti join.
+    ``references`` maps a fact column to (dimension, dimension key).  All foreign key columns
+    are stacked into (fk_column, value) pairs and reduced to distinct pairs with counts in one
+    aggregation (one shuffle, combined map-side); the parents are the stacked key sets of the
+    small dimensions, joined by a size-checked broadcast.
     """
-    parts = []
-    for col, (dim, dim_key) in references.items():
-        counted = fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("fact_rows"))
-        parents = small_side(dim.select(F.col(dim_key).alias("_v")).distinct(), (sizes or {}).get(col))
-        orphans = counted.join(parents, "_v", "left_anti")
-        parts.append(orphans.select(F.lit(col).alias("fk_column"), F.col("_v").cast("long").alias("key_value"), "fact_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    cols = list(references)
+    stacked = fact.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("long").alias("key_value")) for c in cols])).alias("p")
+    ).select("p.*")
+    counted = stacked.where(F.col("key_value").isNotNull()).groupBy("fk_column", "key_value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    parents = None
+    total = 0
+    for c, (dim, key) in references.items():
+        part = dim.select(F.lit(c).alias("fk_column"), F.col(key).cast("long").alias("key_value"))
+        parents = part if parents is None else parents.unionByName(part)
+        size = (sizes or {}).get(c)
+        total = None if size is None or total is None else total + size
+    return counted.join(small_side(parents, total), ["fk_column", "key_value"], "left_anti")
 
 
 def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]]) -> DataFrame:

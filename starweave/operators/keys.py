@@ -14,6 +14,7 @@
 5. key = start + rows in earlier partitions + position + 1.
 
 The result is the same as a global ``row_number`` in that order, continuing after ``start``.
+Small inputs (see ``SMALL_INPUT_ROWS``) skip steps 1-5 and use that ``row_number`` directly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33
+# Inputs of at most this many rows (counted first) are numbered by one window in one task: a
+# bounded amount of work, cheaper than sampling and checkpointing for small dimensions.
+SMALL_INPUT_ROWS = 100_000
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -51,6 +55,10 @@ def assign_surrogate_keys(
     """
     sort = _order(order)
     cols = df.columns
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if partitions is None and df.count() <= SMALL_INPUT_ROWS:
+        numbered = df.withColumn("_sk_n", F.row_number().over(Window.orderBy(*sort)))
+        return numbered.select(*cols, (start_col + F.col("_sk_n")).cast(key_type).alias(key))
     parted = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     positioned = parted.sortWithinPartitions(*sort).withColumn(
         "_sk_rid", F.monotonically_increasing_id()
@@ -63,7 +71,6 @@ def assign_surrogate_keys(
     # One row per partition: the running sum is over a table bounded by the partition count.
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_sk_part", F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         positioned.withColumn("_sk_part", part)
         .join(F.broadcast(offsets), "_sk_part")

@@ -285,8 +285,9 @@ def initial_load(
     with _step(0, "verify"):
         _verify(wh, pending)
     with _step(0, "commit"):
+        # Staging is emptied by the same commit that publishes the load.
+        pending.folders.update({t: "" for t in STAGING_TABLES})
         wh.commit("load", pending, batch_no=0)
-        wh.truncate(list(STAGING_TABLES))
     return {t: wh.rows(t) for t in CORE_SCHEMAS}
 
 
@@ -311,21 +312,16 @@ def apply_delta_batch(
     with _step(batch_no, "quarantine"):
         valid = _write_valid(wh, wh.staged("stg_complaints"), batch_no, pending)
 
-    ns = [c for c in options.null_safe if c in ("sub_product",)]
-    wh.write(
-        "core",
-        "dim_product",
-        extend_dimension(wh.table("dim_product"), valid, ["product", "sub_product"], "product_id", wh.rows("dim_product"), ns, options.fold),
-        pending,
-    )
-    ns = [c for c in options.null_safe if c in ("sub_issue",)]
-    wh.write(
-        "core",
-        "dim_issue",
-        extend_dimension(wh.table("dim_issue"), valid, ["issue", "sub_issue"], "issue_id", wh.rows("dim_issue"), ns, options.fold),
-        pending,
-    )
-    wh.write("core", "dim_date", cal.extend_calendar(wh.table("dim_date"), valid), pending)
+    with _step(batch_no, "dim_product"):
+        ns = [c for c in options.null_safe if c in ("sub_product",)]
+        added = extend_dimension(wh.table("dim_product"), valid, ["product", "sub_product"], "product_id", wh.rows("dim_product"), ns, options.fold)
+        wh.write("core", "dim_product", added, pending)
+    with _step(batch_no, "dim_issue"):
+        ns = [c for c in options.null_safe if c in ("sub_issue",)]
+        added = extend_dimension(wh.table("dim_issue"), valid, ["issue", "sub_issue"], "issue_id", wh.rows("dim_issue"), ns, options.fold)
+        wh.write("core", "dim_issue", added, pending)
+    with _step(batch_no, "dim_date"):
+        wh.write("core", "dim_date", cal.extend_calendar(wh.table("dim_date"), valid), pending)
     _stop(stop_at, batch_no, "dimensions")
 
     stats: dict[str, int] = {}
@@ -340,9 +336,11 @@ def apply_delta_batch(
     _stop(stop_at, batch_no, "facts")
     with _step(batch_no, "verify"):
         _verify(wh, pending)
-    wh.commit("load", pending, batch_no=batch_no)
+    with _step(batch_no, "commit"):
+        # Staging is emptied by the same commit that publishes the batch.
+        pending.folders["stg_complaints"] = ""
+        wh.commit("load", pending, batch_no=batch_no)
     _stop(stop_at, batch_no, "committed")
-    wh.truncate(["stg_complaints"])
     stats.update({t: int(pending.added.get(t, 0)) for t in CORE_SCHEMAS})
     return stats
 

@@ -17,14 +17,30 @@ from starweave.sources.warehouse import with_identity
 BATCHED_SCHEMA = T.StructType(list(STAGING_SCHEMA.fields) + [T.StructField("batch_no", T.IntegerType())])
 
 
-def read_complaints(spark: SparkSession, path: str, batched: bool = False, identity: bool = False) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when it has fewer partitions.
+
+    A landed file that Spark cannot split (a single row group) is read by one task, and every
+    per-row step after it would run in that task too.  Input that already has enough
+    partitions (many files, splittable row groups) is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_complaints(
+    spark: SparkSession, path: str, batched: bool = False, identity: bool = False, spread_out: bool = True
+) -> DataFrame:
     """A landed Parquet complaint file with the declared staging schema.
 
     ``batched`` also reads ``batch_no`` (the delta file).  ``identity`` adds the stable row
-    identity ``_src_file`` / ``_src_row``.
+    identity ``_src_file`` / ``_src_row`` (taken from the scan, before any spreading).
+    ``spread_out`` spreads an unsplittable file over the cluster (see :func:`spread`).
     """
     df = spark.read.schema(BATCHED_SCHEMA if batched else STAGING_SCHEMA).parquet(path)
-    return with_identity(df) if identity else df
+    df = with_identity(df) if identity else df
+    return spread(df) if spread_out else df
 
 
 def read_zip_list(spark: SparkSession, path: str, identity: bool = False) -> DataFrame:

@@ -186,7 +186,7 @@ class Warehouse:
         """Committed core folders of ``table`` in commit order."""
         out = []
         for r in self.records():
-            if r["kind"] == "staging" or (upto_seq is not None and r["seq"] > upto_seq):
+            if r["kind"] != "load" or (upto_seq is not None and r["seq"] > upto_seq):
                 continue
             f = (r["folders"] or {}).get(table)
             if f:
@@ -214,14 +214,14 @@ class Warehouse:
 
     def rows(self, table: str, pending: Pending | None = None) -> int:
         """Committed row count of a core table (from the log), plus pending rows if given."""
-        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.records() if r["kind"] != "staging")
+        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.records() if r["kind"] == "load")
         if pending:
             n += int(pending.added.get(table, 0))
         return n
 
     def loads(self) -> list[dict]:
         """Committed load records."""
-        return [r for r in self.records() if r["kind"] != "staging"]
+        return [r for r in self.records() if r["kind"] == "load"]
 
     def completed_batches(self) -> set[int]:
         return {r["batch_no"] for r in self.loads() if r["batch_no"] is not None}
@@ -256,7 +256,7 @@ class Warehouse:
         """
         current = ""
         for r in self.records():
-            if r["kind"] == "staging" and table in (r["folders"] or {}):
+            if table in (r["folders"] or {}):
                 current = r["folders"][table]
         schema = self.schemas[table]
         if not current:
