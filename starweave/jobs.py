@@ -520,3 +520,8 @@ def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_by_state(report_input(spark, data_dir, identity=True))
+
+
+def valid_rows_of_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows of the delta batches (with ``batch_no`` and parsed days)."""
+    return valid_rows(delta_rows(spark, data_dir))

@@ -21,11 +21,12 @@ from starweave.sources.staging import BATCHED_SCHEMA
 from starweave.sources.warehouse import scratch_folder
 from starweave.streaming.sink import EpochSink, complaint_stream
 
-DELTA_FILE = "complaints_delta.parquet"
+DELTA_GLOB = "complaints_delta*"
 
 
-def _delta_stream(spark: SparkSession, data_dir: str, file_glob: str = DELTA_FILE) -> DataFrame:
-    return complaint_stream(spark, data_dir.rstrip("/"), file_glob)
+def _delta_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """The delta table of ``data_dir`` (one file, or a folder of files) as a stream."""
+    return complaint_stream(spark, f"{data_dir.rstrip('/')}/{DELTA_GLOB}", max_files=max_files)
 
 
 def _run(stream: DataFrame, sink_fn, checkpoint: str, mode: str = "update") -> None:
@@ -59,10 +60,10 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, file_glob: str = DELTA_FILE) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     root = scratch_folder(spark, "stream_daily_counts")
     sink = EpochSink(spark, f"{root}/out", DAILY_SCHEMA)
-    _run(daily_counts_stream(_delta_stream(spark, data_dir, file_glob)), lambda df, e: sink.write(df, e), f"{root}/checkpoint")
+    _run(daily_counts_stream(_delta_stream(spark, data_dir, max_files)), lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     latest = sink.latest(["day", "_k_product"])
     # Show each product group by its smallest spelling over the whole stream.
     names = latest.groupBy("_k_product").agg(F.min("product").alias("_name"))
@@ -75,14 +76,14 @@ DEDUPE_SCHEMA = T.StructType(
 )
 
 
-def stream_dedupe_complaints(spark: SparkSession, data_dir: str, file_glob: str = DELTA_FILE) -> DataFrame:
+def stream_dedupe_complaints(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Each streamed complaint id once, unless the initial batch already loaded it.
 
     The history is a static anti-join side (ids of valid initial rows); seen ids are the keys of
     the streaming aggregation state, kept in the checkpoint."""
     base = data_dir.rstrip("/")
     history = valid_rows(stg.read_complaints(spark, f"{base}/complaints_initial.parquet")).select("complaint_id").distinct()
-    valid = valid_rows(_delta_stream(spark, data_dir, file_glob))
+    valid = valid_rows(_delta_stream(spark, data_dir, max_files))
     fresh = valid.join(history, "complaint_id", "left_anti")
     agg = fresh.groupBy("complaint_id").agg(F.min("batch_no").cast("int").alias("first_batch"), F.count(F.lit(1)).alias("copies"))
     root = scratch_folder(spark, "stream_dedupe")
@@ -104,13 +105,13 @@ NEW_MEMBER_SCHEMA = T.StructType(
 )
 
 
-def stream_new_members(spark: SparkSession, data_dir: str, file_glob: str = DELTA_FILE) -> DataFrame:
+def stream_new_members(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Product pairs the stream shows that the initial batch never had (NULL sub-products
     match each other here), with their first batch and row count."""
     base = data_dir.rstrip("/")
     initial = valid_rows(stg.read_complaints(spark, f"{base}/complaints_initial.parquet"))
     history = initial.select(match_key("product").alias("_h_p"), match_key("sub_product").alias("_h_sp")).distinct()
-    valid = valid_rows(_delta_stream(spark, data_dir, file_glob)).select(
+    valid = valid_rows(_delta_stream(spark, data_dir, max_files)).select(
         "batch_no", "product", "sub_product", match_key("product").alias("_k_p"), match_key("sub_product").alias("_k_sp")
     )
     cond = (valid["_k_p"] == history["_h_p"]) & valid["_k_sp"].eqNullSafe(history["_h_sp"])
@@ -182,14 +183,14 @@ class StreamingDeltaLoad:
         self._apply_upto(self._seen_max())
 
 
-def stream_delta_load(spark: SparkSession, data_dir: str, file_glob: str = DELTA_FILE) -> DataFrame:
+def stream_delta_load(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Initial load, then the delta batches applied from a stream; returns the whole fact."""
     base = data_dir.rstrip("/")
     root = scratch_folder(spark, "stream_delta_load")
     wh = cp.open_warehouse(spark, f"{root}/warehouse")
     cp.initial_load(wh, stg.read_complaints(spark, f"{base}/complaints_initial.parquet"), stg.read_zip_list(spark, f"{base}/zip_directory.parquet"))
     loader = StreamingDeltaLoad(cp.open_warehouse(spark, wh.root), f"{root}/landing")
-    _run(_delta_stream(spark, data_dir, file_glob), loader.on_batch, f"{root}/checkpoint", mode="append")
+    _run(_delta_stream(spark, data_dir, max_files), loader.on_batch, f"{root}/checkpoint", mode="append")
     loader.finish()
     return cp.open_warehouse(spark, wh.root).table("fact_complaint").select(*FACT_SCHEMA.fieldNames())
 

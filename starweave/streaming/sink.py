@@ -16,12 +16,15 @@ from starweave.sources.staging import BATCHED_SCHEMA
 from starweave.sources.warehouse import Pending, Warehouse
 
 
-def complaint_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Landed complaint files (staging columns plus ``batch_no``) in ``folder`` as a stream."""
-    reader = spark.readStream.schema(BATCHED_SCHEMA).option("pathGlobFilter", file_glob)
+def complaint_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landed complaint files (staging columns plus ``batch_no``) as a stream.
+
+    ``path`` may be a glob (files or folders of files); ``max_files`` caps the files per
+    micro-batch."""
+    reader = spark.readStream.schema(BATCHED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 class EpochSink:
