@@ -36,12 +36,23 @@ def grouped(
     spelled_over: DataFrame | None = None,
 ) -> DataFrame:
     """Aggregate ``df`` by the match keys of ``texts`` plus ``others``, then show each text
-    group by its smallest spelling over ``spelled_over`` (default ``df``)."""
-    source = df if spelled_over is None else spelled_over
-    out = df.groupBy(*[match_key(c, fold).alias(_k(c)) for c in texts], *others).agg(*aggs)
+    group by its smallest spelling over ``spelled_over`` (default ``df``).
+
+    By default the smallest spelling is carried through the aggregation (per group) and then
+    reduced over the aggregated rows, so the input is scanned once; the spelling tables are as
+    small as the aggregate.
+    """
+    keys = [match_key(c, fold).alias(_k(c)) for c in texts]
+    if spelled_over is not None:
+        out = df.groupBy(*keys, *others).agg(*aggs)
+        for c in texts:
+            out = out.join(spellings(spelled_over, c, fold), _k(c), "left")
+        return out.drop(*[_k(c) for c in texts])
+    out = df.groupBy(*keys, *others).agg(*aggs, *[F.min(c).alias(f"_m_{c}") for c in texts])
     for c in texts:
-        out = out.join(spellings(source, c, fold), _k(c), "left")
-    return out.drop(*[_k(c) for c in texts])
+        names = out.where(F.col(_k(c)).isNotNull()).groupBy(_k(c)).agg(F.min(f"_m_{c}").alias(c))
+        out = out.join(names, _k(c), "left")
+    return out.drop(*[_k(c) for c in texts], *[f"_m_{c}" for c in texts])
 
 
 def rows_count() -> Column:
