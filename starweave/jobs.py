@@ -82,15 +82,19 @@ def delta_batch_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ warehouse
-_BUILT: dict[tuple, str] = {}
+_BUILT: dict = {}
 _LOCK = threading.Lock()
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, options: cp.LoadOptions = cp.LoadOptions()) -> Warehouse:
-    """The star after the initial load and every delta batch of ``data_dir``.
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, options: cp.LoadOptions = cp.LoadOptions(), deltas: bool = True
+) -> Warehouse:
+    """The star of ``data_dir`` after the initial load, and after every delta batch unless
+    ``deltas`` is False.
 
     Built once per Spark application, input folder and options, in a scratch warehouse below
-    the checkpoint directory; later calls reopen it.
+    the checkpoint directory.  A later call that needs the delta batches continues the same
+    warehouse (the delta load skips batches already committed).
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), options)
     with _LOCK:
@@ -99,9 +103,13 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, options: cp.LoadOptions
             root = scratch_folder(spark, "warehouse")
             wh = cp.open_warehouse(spark, root)
             cp.initial_load(wh, initial_rows(spark, data_dir), zip_rows(spark, data_dir), options)
-            cp.delta_load(wh, delta_rows(spark, data_dir), options=options)
             _BUILT[key] = root
-    return cp.open_warehouse(spark, root)
+        wh = cp.open_warehouse(spark, root)
+        if deltas and (key, "deltas") not in _BUILT:
+            cp.delta_load(wh, delta_rows(spark, data_dir), options=options)
+            _BUILT[(key, "deltas")] = root
+            wh = cp.open_warehouse(spark, root)
+    return wh
 
 
 def as_of(wh: Warehouse, table: str, batch_no: int) -> DataFrame:
@@ -170,7 +178,7 @@ def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows of the initial batch as written by the load, with their reason."""
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return as_of(wh, "quarantine", 0).select(*STAGING_COLUMNS, "reason")
 
 
@@ -234,27 +242,27 @@ def zip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ initial star
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "dim_product", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_product", 0)
 
 
 def dim_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "dim_issue", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_issue", 0)
 
 
 def dim_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "dim_response", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_response", 0)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "dim_date", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_date", 0)
 
 
 def dim_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "dim_address", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_address", 0)
 
 
 def fact_initial(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir), "fact_complaint", 0)
+    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "fact_complaint", 0)
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,28 +275,28 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the core after the initial load."""
-    return _row_counts(loaded_warehouse(spark, data_dir), REPORT_TABLES, batch_no=0)
+    return _row_counts(loaded_warehouse(spark, data_dir, deltas=False), REPORT_TABLES, batch_no=0)
 
 
 def fact_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The initial fact when every lookup takes only its lowest matching key."""
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     facts = resolve_facts(valid_initial(spark, data_dir, identity=True), _initial_dims(wh), unique_keys=True, extra=["_src_file", "_src_row"])
     return number_facts(facts)
 
 
 def fact_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return _fact_multiplicity(valid_initial(spark, data_dir), _initial_dims(wh))
 
 
 def complaints_per_product_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return reports.complaints_per_product_year(as_of(wh, "fact_complaint", 0), as_of(wh, "dim_product", 0), as_of(wh, "dim_date", 0))
 
 
 def address_resolution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return reports.address_resolution_by_state(valid_initial(spark, data_dir), as_of(wh, "dim_address", 0))
 
 
@@ -420,7 +428,7 @@ def skip_loaded_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_safe_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after all batches when NULL sub-products match each other."""
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     dim = as_of(wh, "dim_product", 0)
     size = as_of(wh, "dim_product", 0).count()
     delta = delta_rows(spark, data_dir)
@@ -487,12 +495,12 @@ def resent_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return reports.unseen_responses(valid_rows(delta_rows(spark, data_dir)), as_of(wh, "dim_response", 0))
 
 
 def unlisted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, deltas=False)
     return reports.unlisted_addresses(report_input(spark, data_dir), as_of(wh, "dim_address", 0))
 
 

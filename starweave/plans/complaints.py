@@ -30,7 +30,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -150,6 +151,21 @@ def dim_address(zips: DataFrame, fold: bool = True, codes: Sequence[str] = STATE
 
 
 # ---------------------------------------------------------------------- load steps
+def _write_concurrently(wh: Warehouse, pending: Pending, batch_no: int, builders: dict[str, Callable[[], DataFrame]]) -> None:
+    """Build and write independent tables of one load as concurrent Spark jobs.
+
+    Each builder returns the rows to append to its table; the jobs share the cluster, so small
+    dimension jobs overlap instead of queueing one after another."""
+
+    def run(table: str) -> None:
+        with _step(batch_no, table):
+            wh.write("core", table, builders[table](), pending)
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        for future in [pool.submit(run, t) for t in builders]:
+            future.result()
+
+
 @contextmanager
 def _step(batch_no: int, name: str) -> Iterator[None]:
     """Log the wall time of one load step."""
@@ -270,16 +286,20 @@ def initial_load(
     pending = Pending()
     with _step(0, "quarantine"):
         valid = _write_valid(wh, wh.staged("stg_complaints"), 0, pending)
-    with _step(0, "dim_product"):
-        wh.write("core", "dim_product", dim_product(valid, options.fold), pending)
-    with _step(0, "dim_issue"):
-        wh.write("core", "dim_issue", dim_issue(valid, options.fold), pending)
-    with _step(0, "dim_response"):
-        wh.write("core", "dim_response", dim_response(valid, options.fold), pending)
-    with _step(0, "dim_date"):
-        wh.write("core", "dim_date", dim_date(valid), pending)
-    with _step(0, "dim_address"):
-        wh.write("core", "dim_address", dim_address(wh.staged("stg_zipcodes"), options.fold), pending)
+    zips = wh.staged("stg_zipcodes")
+    with _step(0, "dimensions"):
+        _write_concurrently(
+            wh,
+            pending,
+            0,
+            {
+                "dim_product": lambda: dim_product(valid, options.fold),
+                "dim_issue": lambda: dim_issue(valid, options.fold),
+                "dim_response": lambda: dim_response(valid, options.fold),
+                "dim_date": lambda: dim_date(valid),
+                "dim_address": lambda: dim_address(zips, options.fold),
+            },
+        )
     with _step(0, "facts"):
         _write_facts(wh, valid, pending, options)
     with _step(0, "verify"):
@@ -312,16 +332,21 @@ def apply_delta_batch(
     with _step(batch_no, "quarantine"):
         valid = _write_valid(wh, wh.staged("stg_complaints"), batch_no, pending)
 
-    with _step(batch_no, "dim_product"):
-        ns = [c for c in options.null_safe if c in ("sub_product",)]
-        added = extend_dimension(wh.table("dim_product"), valid, ["product", "sub_product"], "product_id", wh.rows("dim_product"), ns, options.fold)
-        wh.write("core", "dim_product", added, pending)
-    with _step(batch_no, "dim_issue"):
-        ns = [c for c in options.null_safe if c in ("sub_issue",)]
-        added = extend_dimension(wh.table("dim_issue"), valid, ["issue", "sub_issue"], "issue_id", wh.rows("dim_issue"), ns, options.fold)
-        wh.write("core", "dim_issue", added, pending)
-    with _step(batch_no, "dim_date"):
-        wh.write("core", "dim_date", cal.extend_calendar(wh.table("dim_date"), valid), pending)
+    product_ns = [c for c in options.null_safe if c == "sub_product"]
+    issue_ns = [c for c in options.null_safe if c == "sub_issue"]
+    product, issue, calendar = wh.table("dim_product"), wh.table("dim_issue"), wh.table("dim_date")
+    n_product, n_issue = wh.rows("dim_product"), wh.rows("dim_issue")
+    with _step(batch_no, "dimensions"):
+        _write_concurrently(
+            wh,
+            pending,
+            batch_no,
+            {
+                "dim_product": lambda: extend_dimension(product, valid, ["product", "sub_product"], "product_id", n_product, product_ns, options.fold),
+                "dim_issue": lambda: extend_dimension(issue, valid, ["issue", "sub_issue"], "issue_id", n_issue, issue_ns, options.fold),
+                "dim_date": lambda: cal.extend_calendar(calendar, valid),
+            },
+        )
     _stop(stop_at, batch_no, "dimensions")
 
     stats: dict[str, int] = {}

@@ -21,6 +21,7 @@ that no committed record names.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -70,6 +71,7 @@ class Warehouse:
         self.partitions = partitions or {}
         self._records: list[dict] | None = None
         self._frames: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
 
     # ------------------------------------------------------------------ log
     def records(self) -> list[dict]:
@@ -114,7 +116,8 @@ class Warehouse:
         """Write ``df`` into a new folder of ``table`` and note it in ``pending``.
 
         Returns the number of rows written (observed during the write, no extra pass).  A write
-        of zero rows is not recorded, so readers never list empty folders.
+        of zero rows is not recorded, so readers never list empty folders.  Writes of different
+        tables may run from several threads at once (independent Spark jobs).
         """
         seq = self._next_seq()
         prefix = "v" if area == "staging" else "load"
@@ -126,9 +129,10 @@ class Warehouse:
             writer = writer.partitionBy(partition)
         writer.parquet(folder)
         rows = int(obs.get["rows"])
-        if rows:
-            pending.folders[table] = folder
-        pending.added[table] = pending.added.get(table, 0) + rows
+        with self._lock:
+            if rows:
+                pending.folders[table] = folder
+            pending.added[table] = pending.added.get(table, 0) + rows
         return rows
 
     def write_work(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
