@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,6 +154,28 @@ def unknown_members(
     return base.select(key, *[F.col(code_col) if c == code_col else F.lit(sentinel).alias(c) for c in cols])
 
 
+def remove_first_rows(
+    df: DataFrame,
+    where: Column,
+    order: Sequence[str],
+    n: int = 1,
+    identity: Sequence[str] = ("_src_file", "_src_row"),
+) -> DataFrame:
+    """Delete at most ``n`` rows meeting ``where``: the smallest in ``order`` (NULL first).
+
+    Identical copies are told apart by the ``identity`` columns (a stable row identity such as
+    the source file and row index), so exactly the chosen copies go.  ``row_number() <= n``
+    lets every task keep only its ``n`` smallest candidates before they meet in one place, so
+    even a huge candidate group sends at most ``n`` rows per task; the chosen identities (at
+    most ``n`` rows) are removed with a broadcast anti join.
+    """
+    ident = list(identity)
+    sort = [F.col(c).asc_nulls_first() for c in [*order, *ident]]
+    ranked = df.where(where).select(*[F.col(c) for c in {*order, *ident}]).withColumn("_rank", F.row_number().over(Window.orderBy(*sort)))
+    victims = ranked.where(F.col("_rank") <= n).select(*ident)
+    return df.join(F.broadcast(victims), ident, "left_anti")
+
+
 def remove_one_row(
     df: DataFrame,
     where: Column,
@@ -162,10 +184,8 @@ def remove_one_row(
 ) -> DataFrame:
     """Delete at most one row meeting ``where``: the smallest in ``order`` (NULL first).
 
-    Identical copies are told apart by the ``identity`` columns (a stable row identity such as
-    the source file and row index), so exactly one copy goes and no group is collected into a
-    task.  The candidate is found with one aggregate and removed with a broadcast anti join of
-    a single row.
+    The candidate is found with one aggregate (the minimum of the rows as structs, identity
+    last) and removed with a broadcast anti join of that single row.
     """
     ident = list(identity)
     victim = df.where(where).agg(F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in ident])).alias("r"))

@@ -50,12 +50,21 @@ def read_zip_list(spark: SparkSession, path: str, identity: bool = False) -> Dat
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHEMA) -> DataFrame:
-    """A landed CSV file with a header, read with the declared schema (text stays text)."""
+    """A landed CSV file with a header, read with the declared schema (text stays text).
+
+    Blanks around values are kept, an unquoted empty field is NULL and a quoted empty field
+    ("") is the empty text."""
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", "")
+        # Only an unquoted empty field is NULL: the parser hands it over as this marker, which
+        # then reads as NULL, while a quoted "" stays the empty text.
+        .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -89,6 +89,17 @@ class Warehouse:
                 self._records = []
         return self._records
 
+    def active(self) -> list[dict]:
+        """Records after the last reset: the ones that define the current tables."""
+        recs = self.records()
+        last = max((i for i, r in enumerate(recs) if r["kind"] == "reset"), default=-1)
+        return recs[last + 1 :]
+
+    def reset(self) -> None:
+        """Empty every staging and core table, keeping their schemas (one commit).  Running it
+        twice leaves the same empty tables; no file is deleted."""
+        self.commit("reset", Pending())
+
     def _next_seq(self) -> int:
         recs = self.records()
         return (recs[-1]["seq"] + 1) if recs else 1
@@ -189,7 +200,7 @@ class Warehouse:
     def folders(self, table: str, upto_seq: int | None = None) -> list[str]:
         """Committed core folders of ``table`` in commit order."""
         out = []
-        for r in self.records():
+        for r in self.active():
             if r["kind"] != "load" or (upto_seq is not None and r["seq"] > upto_seq):
                 continue
             f = (r["folders"] or {}).get(table)
@@ -218,14 +229,14 @@ class Warehouse:
 
     def rows(self, table: str, pending: Pending | None = None) -> int:
         """Committed row count of a core table (from the log), plus pending rows if given."""
-        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.records() if r["kind"] == "load")
+        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.active() if r["kind"] == "load")
         if pending:
             n += int(pending.added.get(table, 0))
         return n
 
     def loads(self) -> list[dict]:
         """Committed load records."""
-        return [r for r in self.records() if r["kind"] == "load"]
+        return [r for r in self.active() if r["kind"] == "load"]
 
     def completed_batches(self) -> set[int]:
         return {r["batch_no"] for r in self.loads() if r["batch_no"] is not None}
@@ -259,7 +270,7 @@ class Warehouse:
         apart.
         """
         current = ""
-        for r in self.records():
+        for r in self.active():
             if table in (r["folders"] or {}):
                 current = r["folders"][table]
         schema = self.schemas[table]
