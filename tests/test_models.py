@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -67,3 +68,40 @@ def test_distinct_zips_per_state_include_missing_state(spark, data_root):
     est = {(r.state.lower().rstrip(" ") if r.state is not None else None): r.distinct_zips for r in jobs.approx_distinct_zips_by_state(spark, folder).collect()}
     assert set(est) == set(exact) and None in est
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_volume_anomalies_match_a_brute_force_scan(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    valid = jobs.report_input(spark, folder)
+    daily: dict[tuple, int] = {}
+    for r in valid.select(match_key("company").alias("k"), "received").collect():
+        daily[(r.k, r.received)] = daily.get((r.k, r.received), 0) + 1
+    first: dict[str, object] = {}
+    for (k, day) in daily:
+        first[k] = min(first.get(k, day), day)
+    want = set()
+    for (k, day), n in daily.items():
+        history = [daily.get((k, day - dt.timedelta(days=i)), 0) for i in range(1, models.BASELINE_DAYS + 1)]
+        mean = sum(history) / models.BASELINE_DAYS
+        std = math.sqrt(max(sum(h * h for h in history) / models.BASELINE_DAYS - mean * mean, 0.0))
+        z = (n - mean) / max(std, 1.0)
+        if n >= models.MIN_COMPLAINTS and (day - first[k]).days >= models.BASELINE_DAYS and z >= models.Z_THRESHOLD:
+            want.add((k, day, n))
+    got = {(r.company.lower().rstrip(" "), r.day, r.complaints) for r in models.volume_anomalies(spark, folder).collect()}
+    assert got == want and want
+
+
+def test_forecast_covers_the_delta_period_with_actual_counts(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    out = models.forecast_monthly_volume(spark, folder).collect()
+    assert out and all(r.forecast >= 0 for r in out)
+    delta = jobs.valid_rows_of_delta(spark, folder)
+    actual: dict[tuple, int] = {}
+    for r in delta.select(match_key("product").alias("k"), F.trunc("received", "month").alias("m")).collect():
+        actual[(r.k, r.m)] = actual.get((r.k, r.m), 0) + 1
+    for r in out:
+        assert r.actual == actual.get((r.product.lower().rstrip(" "), r.month), 0)
+    months = {r.month for r in out}
+    last = jobs.valid_initial(spark, folder).agg(F.max(F.trunc("received", "month"))).first()[0]
+    first = dt.date(last.year + last.month // 12, last.month % 12 + 1, 1)
+    assert min(months) == first and len({r.product for r in out}) * len(months) == len(out)
