@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     row, so they can be split over tasks.  Loops, repeated edges and an empty table are fine.
     """
     spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "components")
-    current = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct().write.parquet(f"{folder}/edges")
+    current = spark.read.schema("a long, b long").parquet(f"{folder}/edges")
     seen, step = None, 0
     while True:
         both = current.union(current.select("b", "a"))

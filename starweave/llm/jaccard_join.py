@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,38 +20,59 @@ from starweave.sources.warehouse import scratch_folder
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * common >= 75 * union, that is 7 * common >= 3 * (size + other size).
 #: Shingles that one tree holds at most, but for a single larger text.
-TREE_SHINGLES = 1 << 20
+TREE_SHINGLES = 1 << 22
 #: Nodes below one node of a tree, and pairs of nodes that are compared at once.
 FANOUT, PAIRS = 8, 1 << 15
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+#: Base of the word hashes and its inverse, modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of the base and of its inverse."""
+    steps = [np.full(1 << bits, x, "u8") for x in (_BASE, _INVERSE)]
+    return tuple(np.cumprod(np.append(np.uint64(1), x[:-1]), dtype="u8") for x in steps)
 
-def shingle_set(text: bytes | None, hashes: dict[bytes, int]) -> np.ndarray:
+
+def shingle_set(text: bytes | None) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's five-word shingles.
 
     Words are separated by white space and A-Z count as a-z.  A text with fewer words has one
-    shingle, all of them; a text without words has none.
+    shingle, all of them; a text without words has none.  A word's hash is a polynomial of its
+    bytes, taken from sums over the whole text.
     """
-    words = (text or b"").lower().split()
-    h = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
-    k = min(SHINGLE_WORDS, len(words))
-    mixed = np.full(max(0, len(words) - k + 1) if k else 0, k, "u8")
+    letters = np.frombuffer((text or b"").lower(), "u1")
+    space = np.concatenate([[True], _SPACE[letters], [True]])
+    borders = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = borders[::2], borders[1::2]
+    if not len(starts):
+        return np.zeros(0, "u8")
+    powers, inverse = _powers(max(12, len(letters).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum((letters + np.uint64(1)) * powers[: len(letters)], dtype="u8"))
+    h = (sums[ends] - sums[starts]) * inverse[starts]
+    h = (h ^ (h >> np.uint64(32))) * _ODD[4]
+    h ^= h >> np.uint64(29)
+    k = min(SHINGLE_WORDS, len(h))
+    mixed = np.full(len(h) - k + 1, k, "u8")
     for i in range(k):
         mixed += h[i : i + len(mixed)] * _ODD[i]
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= _ODD[0]
-    return np.unique(mixed ^ (mixed >> np.uint64(29)))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD[0]
+    mixed ^= mixed >> np.uint64(29)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many hashes two sorted sets share; a stable sort merges them."""
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
 def signature(own: np.ndarray) -> np.ndarray:
@@ -76,14 +98,14 @@ def _signatures(docs: DataFrame, parts: int) -> DataFrame:
     schema = "doc long, n_shingles long, set_id long, part int, hashes binary, owners binary, counts binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = _WordHashes(), set()
+        seen = set()
         names = [f.split()[0] for f in schema.split(", ")]
         types = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3
         for batch in batches:
             rows, found, owners = [], [], []
             for part, texts in slices(batch, "text"):
                 for doc, text in zip(part.column("doc").to_pylist(), texts):
-                    own = shingle_set(text, words)
+                    own = shingle_set(text)
                     set_id = int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())))) if len(own) else None
                     rows.append((doc, len(own), set_id, None, None, None, None))
                     if len(own) and set_id not in seen:
@@ -183,8 +205,7 @@ def tree_links(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]
             if label[x] == label[y]:
                 continue
             i, j = int(order[x]), int(order[y])
-            common = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
-            if 7 * common >= 3 * (len(sets[i]) + len(sets[j])):
+            if 7 * _common(sets[i], sets[j]) >= 3 * (len(sets[i]) + len(sets[j])):
                 links.append((i, j))
                 label[label == label[y]] = label[x]
     return links
@@ -192,12 +213,12 @@ def tree_links(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]
 
 def _links(table: pa.Table) -> pa.Table:
     """The links of all trees in a group of rows (unit, side, set_id, text)."""
-    words, found = _WordHashes(), []
+    found = []
     rows = table.select(["unit", "side", "set_id"]).to_pandas()
     texts = table.column("text").cast(pa.binary())
     for _, unit in rows.groupby("unit"):
         if len(unit) > 1:
-            sets = [shingle_set(texts[i].as_py(), words) for i in unit.index]
+            sets = [shingle_set(texts[i].as_py()) for i in unit.index]
             ids = unit["set_id"].to_numpy()
             found += [(ids[i], ids[j]) for i, j in tree_links(sets, unit["side"].to_numpy())]
     a, b = zip(*found) if found else ((), ())
