@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starweave.llm.batches import slices
 from starweave.llm.components import connected_components
+from starweave.operators.lookups import small_side
 from starweave.sources.warehouse import scratch_folder
 
 SHINGLE_WORDS = 5
+_SETS = "doc long, n_shingles long, set_id long"
 #: Two sets link when 100 * common >= 75 * union, that is 7 * common >= 3 * (size + other size).
 #: Shingles that one tree holds at most, but for a single larger text.
 TREE_SHINGLES = 1 << 22
@@ -92,41 +94,46 @@ def signature(own: np.ndarray) -> np.ndarray:
     return np.partition(pairs, n // 2)[: n // 2 + 1]
 
 
+def _set_id(own: np.ndarray) -> int | None:
+    return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype("i8")) if len(own) else None
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc, n_shingles and set_id of every document; equal sets have one id, empty ones none."""
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            own = [shingle_set(t) for t in texts]
+            columns = [part.column("doc"), pa.array([len(s) for s in own], pa.int64()), pa.array(map(_set_id, own), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_shingles", "set_id"])
+
+
 def _signatures(docs: DataFrame, parts: int) -> DataFrame:
-    """Two kinds of rows: one per document (doc, n_shingles, set_id), and the signatures of distinct
-    sets, gathered by ``part`` of the hash range (hashes, owners and hashes of each owner)."""
-    schema = "doc long, n_shingles long, set_id long, part int, hashes binary, owners binary, counts binary"
+    """The signatures of all sets, gathered by ``part`` of the hash range: 32 bits of each hash, and
+    the set_id that owns it.  A task passes on each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        names = [f.split()[0] for f in schema.split(", ")]
-        types = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3
+        seen: set[int] = set()
         for batch in batches:
-            rows, found, owners = [], [], []
-            for part, texts in slices(batch, "text"):
-                for doc, text in zip(part.column("doc").to_pylist(), texts):
+            found, owners = [np.zeros(0, "u8")], []
+            for _, texts in slices(batch, "text"):
+                for text in texts:
                     own = shingle_set(text)
-                    set_id = int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())))) if len(own) else None
-                    rows.append((doc, len(own), set_id, None, None, None, None))
-                    if len(own) and set_id not in seen:
+                    set_id = _set_id(own)
+                    if set_id is not None and set_id not in seen:
                         seen.add(set_id)
                         found.append(signature(own))
                         owners.append(set_id)
-            if found:
-                hashes = np.concatenate(found)
-                owner = np.repeat(np.array(owners, "i8"), [len(s) for s in found])
-                part = (hashes % np.uint64(parts)).astype("i8")
-                order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in np.flatnonzero(np.diff(ends)):
-                    at = order[ends[p] : ends[p + 1]]
-                    first = np.flatnonzero(np.append(True, owner[at][1:] != owner[at][:-1]))
-                    counts = np.diff(np.append(first, len(at))).astype("u4")
-                    top = (hashes[at] >> np.uint64(32)).astype("u4")
-                    rows.append((None, None, None, int(p), top.tobytes(), owner[at][first].tobytes(), counts.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types], names=names)
-
-    return docs.mapInArrow(run, schema)
+            hashes = np.concatenate(found)
+            owner = np.repeat(np.array(owners, "i8"), [len(s) for s in found[1:]])
+            part = (hashes % np.uint64(parts)).astype("i8")
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            full = np.flatnonzero(np.diff(ends))
+            top, owner = (hashes[order] >> np.uint64(32)).astype("u4"), owner[order]
+            columns = [pa.array(full, pa.int32()), *(pa.array([x[ends[p] : ends[p + 1]].tobytes() for p in full], pa.binary()) for x in (top, owner))]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "hashes", "owners"])
+
+    return docs.select("text").mapInArrow(run, "part int, hashes binary, owners binary")
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +142,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             keys.append(np.frombuffer(row["hashes"], "u4").astype("i8") | row["part"] << 32)
-            owners.append(np.repeat(np.frombuffer(row["owners"], "i8"), np.frombuffer(row["counts"], "u4")))
+            owners.append(np.frombuffer(row["owners"], "i8"))
     key, owner = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(key)
     key, owner = key[order], owner[order]
@@ -217,10 +224,11 @@ def _links(table: pa.Table) -> pa.Table:
     rows = table.select(["unit", "side", "set_id"]).to_pandas()
     texts = table.column("text").cast(pa.binary())
     for _, unit in rows.groupby("unit"):
+        own = {i: shingle_set(texts[i].as_py()) for i in unit.index}
+        unit = unit.loc[[i for i in own if _set_id(own[i]) == unit["set_id"][i]]]  # ids may repeat
         if len(unit) > 1:
-            sets = [shingle_set(texts[i].as_py()) for i in unit.index]
             ids = unit["set_id"].to_numpy()
-            found += [(ids[i], ids[j]) for i, j in tree_links(sets, unit["side"].to_numpy())]
+            found += [(ids[i], ids[j]) for i, j in tree_links([own[i] for i in unit.index], unit["side"].to_numpy())]
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -254,27 +262,25 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     which find its links exactly (up to equal 64-bit hashes of different shingles or sets).
 
     Returns id_col, n_shingles and component_id, the smallest id that links reach from the document.
-    Null and empty texts have no shingles and only their own id; ids may repeat, and a null id never
-    names a component if another id can.
+    Null and empty texts have no shingles and only their own id.  Ids may repeat.  Documents without an
+    id only link with equal texts.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near_duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    made = _signatures(source, parts)
-    made.write.parquet(f"{folder}/sets")
-    stored = spark.read.schema(made.schema).parquet(f"{folder}/sets")
-    rows = stored.where("part IS NULL").select("doc", "n_shingles", "set_id")
-    blocks = stored.where("part IS NOT NULL").select("part", "hashes", "owners", "counts")
-    meetings = blocks.repartition(parts // 4, "part").mapInArrow(_meetings, "a long, b long")
+    source.mapInArrow(_sets, _SETS).write.parquet(f"{folder}/sets")
+    rows = spark.read.schema(_SETS).parquet(f"{folder}/sets")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _signatures(source, 4 * partitions)
+    meetings = blocks.repartition(partitions, "part").mapInArrow(_meetings, "a long, b long")
     candidates = connected_components(meetings)
 
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
     trees = _trees(candidates.join(sets, candidates["node"] == sets["set_id"]).drop("node"))
     trees.write.parquet(f"{folder}/trees")
     trees = spark.read.schema(trees.schema).parquet(f"{folder}/trees")
-    weight = trees.agg(F.sum("n_shingles")).first()[0] or 0
-    bundles = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-weight // TREE_SHINGLES))
-    work = trees.join(source, "doc").select(F.expr(f"pmod(unit, {bundles}L)").alias("bundle"), "unit", "side", "set_id", "text")
+    weight, n = trees.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
+    bundles = max(partitions, -(-weight // TREE_SHINGLES))
+    work = source.join(small_side(trees, n), "doc").select(F.expr(f"pmod(unit, {bundles}L)").alias("bundle"), "unit", "side", "set_id", "text")
     links = work.groupBy("bundle").applyInArrow(_links, "a long, b long")
     roots = connected_components(links)
 
