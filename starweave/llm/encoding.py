@@ -12,7 +12,7 @@ import numpy as np
 #: Token ids as they are stored and hashed: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 #: Most pieces whose ids an encoder remembers, and the longest piece that it remembers.
-MEMO_PIECES, MEMO_CHARS = 600_000, 64
+MEMO_PIECES, MEMO_CHARS = 1_500_000, 32
 
 
 def load_tokenizer(path: str) -> str:
@@ -21,16 +21,25 @@ def load_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: visible Latin-1 characters stand for
+    themselves, the others for the characters from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(others)) for b in range(256)}
+
+
 class Encoder:
     """Encodes texts to ids, the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer that splits words by itself never joins a character and a white space
     after it into one token.  Texts are therefore cut at such places and each distinct piece is
-    encoded once.  Texts that hold a special token, and all texts of other tokenizers, are encoded
-    whole.
+    encoded once, and so is each distinct word in the pieces.  Texts that hold a special token, and
+    all texts of other tokenizers, are encoded whole.
     """
 
     _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    _LETTERS = _byte_letters()
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -45,33 +54,37 @@ class Encoder:
             and not split.get("add_prefix_space")
             and not spec.get("normalizer")
         )
+        self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.memo: dict[str, bytes] = {}
 
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
-
     def __call__(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """The ids of each text as bytes of ``ID_TYPE``; a null text gives none."""
-        decoded = [(t or b"").decode("utf-8", "replace") for t in texts]
-        return [self._one(t) for t in decoded]
+        return [self._one((t or b"").decode("utf-8", "replace")) for t in texts]
 
     def _one(self, text: str) -> bytes:
         if not self.cuts or any(s in text for s in self.special):
-            return self._whole([text])[0]
-        pieces = self._PIECES.findall(text)
-        memo = self.memo
-        try:
-            return b"".join([memo[p] for p in pieces])
-        except KeyError:
-            pass
-        new = list({p for p in pieces if p not in memo})
-        found = dict(zip(new, self._whole(new), strict=True))
-        if len(memo) < MEMO_PIECES:
-            memo.update((p, ids) for p, ids in found.items() if len(p) <= MEMO_CHARS)
-        return b"".join([found[p] if p in found else memo[p] for p in pieces])
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
+        memo, new = self.memo, self._piece
+        return b"".join([memo.get(p) or new(p) for p in self._PIECES.findall(text)])
+
+    def _remember(self, piece: str, ids: bytes) -> bytes:
+        if len(self.memo) < MEMO_PIECES and len(piece) <= MEMO_CHARS:
+            self.memo[piece] = ids
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[1:].isalpha():  # one word
+            return self._remember(piece, self._word(piece.encode().decode("latin-1").translate(self._LETTERS)))
+        words = [w for w, _ in self.splitter.pre_tokenize_str(piece)]
+        return self._remember(piece, b"".join([self.memo.get(_AS_LETTERS + w) or self._remember(_AS_LETTERS + w, self._word(w)) for w in words]))
+
+    def _word(self, letters: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+
 
+#: Marks words in the memo that are written in byte letters; no piece starts with it.
+_AS_LETTERS = "\n\n "
 
 _ENCODERS: dict[int, Encoder] = {}
 
