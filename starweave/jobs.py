@@ -86,17 +86,25 @@ _BUILT: dict = {}
 _LOCK = threading.Lock()
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever an input file is written, added or removed; reads no file's content."""
+    paths = [_path(data_dir, t) for t in ("complaints_initial", "complaints_delta", "zip_directory")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", F.col("modificationTime").cast("double"))
+    return tuple(files.agg(F.count("*"), F.bit_xor(state)).first())
+
+
 def loaded_warehouse(
     spark: SparkSession, data_dir: str, options: cp.LoadOptions = cp.LoadOptions(), deltas: bool = True
 ) -> Warehouse:
     """The star of ``data_dir`` after the initial load, and after every delta batch unless
     ``deltas`` is False.
 
-    Built once per Spark application, input folder and options, in a scratch warehouse below
+    Built once per Spark application, state of the input files and options, in a scratch warehouse below
     the checkpoint directory.  A later call that needs the delta batches continues the same
     warehouse (the delta load skips batches already committed).
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), options)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_state(spark, data_dir), options)
     with _LOCK:
         root = _BUILT.get(key)
         if root is None:
@@ -533,3 +541,14 @@ def sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_rows_of_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of the delta batches (with ``batch_no`` and parsed days)."""
     return valid_rows(delta_rows(spark, data_dir))
+
+
+def ingest_complaint_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the complaint staging table from landed CSV lines and set malformed records aside in a
+    quarantine table with their original text; returns the rows of both."""
+    folder = scratch_folder(spark, "csv")
+    parsed = stg.parse_lines(spark.read.parquet(_path(data_dir, "complaint_lines")))
+    parsed.where("malformed IS NULL").drop("malformed").write.parquet(f"{folder}/staging_complaints")
+    parsed.where("malformed IS NOT NULL").select("line_id", "malformed").write.parquet(f"{folder}/quarantined_lines")
+    staged, broken = (spark.read.parquet(f"{folder}/{t}") for t in ("staging_complaints", "quarantined_lines"))
+    return staged.unionByName(broken, allowMissingColumns=True)

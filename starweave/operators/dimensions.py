@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 from starweave.functions.text import encode_flag, match_key
 from starweave.operators.keys import assign_surrogate_keys
 
-# Largest junk dimension built without complaint: the product of its domain sizes.
-MAX_JUNK_MEMBERS = 10_000_000
 
 
 def _keys(cols: Sequence[str], fold: bool) -> list[Column]:
@@ -95,7 +93,6 @@ def build_junk_dimension(
     key: str,
     names: dict[str, str] | None = None,
     fold: bool = True,
-    max_members: int = MAX_JUNK_MEMBERS,
 ) -> DataFrame:
     """Every combination of the distinct values of ``cols``, observed together or not.
 
@@ -103,34 +100,12 @@ def build_junk_dimension(
     stored by smallest spelling.  Columns in ``flags`` are encoded to booleans (matches 'Yes').
     Members are numbered in the ascending order of the stored source values, NULL first.
 
-    The domains are gathered in one pass into a single row of small arrays (bounded by the
-    domain sizes, and the product is checked against ``max_members`` before anything is
-    generated); the combinations are produced by exploding those arrays, not by joining.
+    Each domain is a small table of its own, so nothing is gathered into one row or task and no size
+    is refused: the result has as many rows as there are combinations.
     """
     names = names or {}
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("col"), match_key(c, fold).alias("k"), F.col(c).alias("v"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("e")
-    ).select("e.*")
-    domains = stacked.groupBy("col", "k").agg(F.min("v").alias("v"))
-    arrays = domains.groupBy().agg(
-        *[F.collect_list(F.when(F.col("col") == i, F.struct(F.col("v").alias("v")))).alias(f"d{i}") for i in range(len(cols))]
-    )
-    size = reduce(lambda a, b: a * b, [F.size(f"d{i}").cast("long") for i in range(len(cols))])
-    arrays = arrays.where(
-        F.when(size > max_members, F.raise_error(F.lit(f"junk dimension would exceed {max_members} members")))
-        .otherwise(F.lit(True))
-    )
-    combos = arrays
-    for i, c in enumerate(cols):
-        combos = combos.select("*", F.explode(f"d{i}").alias(f"_e{i}"))
-        combos = combos.select(*[x for x in combos.columns if x not in (f"d{i}", f"_e{i}")], F.col(f"_e{i}.v").alias(c))
+    domains = [df.groupBy(match_key(c, fold).alias("_k")).agg(F.min(c).alias(c)).select(c) for c in cols]
+    combos = reduce(DataFrame.crossJoin, domains)
     numbered = assign_surrogate_keys(combos, key, list(cols), 0, key_type="int")
     out = [F.col(key)]
     for c in cols:

@@ -479,60 +479,6 @@ DIM_ADDRESS_SQL = (
 )
 
 
-def _fact_rows(valid: str, product: str, issue: str, response: str, calendar: str, address: str, unique: bool = False) -> str:
-    """SQL: fact rows (without complaint_id) of ``valid`` resolved against the given relations.
-
-    ``calendar`` has date, date_key and the batch that added the day (``_from``); a row of
-    batch b only sees days added up to b.  With ``unique`` each lookup keeps its lowest key."""
-
-    def lowest(rel: str, key: str, by: list[str]) -> str:
-        if not unique:
-            return rel
-        return f"(SELECT min({key}) AS {key}, {', '.join(by)} FROM {rel} GROUP BY ALL)"
-
-    p = lowest(f"(SELECT product_id, {sql_key('product')} AS _a, {sql_key('sub_product')} AS _b FROM {product})", "product_id", ["_a", "_b"])
-    i = lowest(f"(SELECT issue_id, {sql_key('issue')} AS _a, {sql_key('sub_issue')} AS _b FROM {issue})", "issue_id", ["_a", "_b"])
-    r = lowest(
-        f"(SELECT response_id, {sql_key('response')} AS _a, CASE WHEN public_response THEN 'yes' ELSE 'no' END AS _p, "
-        f"CASE WHEN on_time THEN 'yes' ELSE 'no' END AS _o, {sql_key('consumer_disputed')} AS _d FROM {response})",
-        "response_id",
-        ["_a", "_p", "_o", "_d"],
-    )
-    a = lowest(f"(SELECT zip_code_id, {sql_key('zip_code')} AS _z, {sql_key('state')} AS _s FROM {address})", "zip_code_id", ["_z", "_s"])
-    return (
-        "SELECT s.complaint_id AS original_id, d1.date_key AS received_date_key, d2.date_key AS sent_to_company_date_key, "
-        "s.company, s.submitted_via, s.consumer_consent_status, p.product_id, i.issue_id, r.response_id, a.zip_code_id, s.batch_no "
-        f"FROM {valid} s "
-        f"LEFT JOIN {i} i ON {sql_key('s.issue')} = i._a AND {sql_key('s.sub_issue')} = i._b "
-        f"LEFT JOIN {p} p ON {sql_key('s.product')} = p._a AND {sql_key('s.sub_product')} = p._b "
-        f"LEFT JOIN {r} r ON {sql_key('s.company_response')} = r._a AND {sql_key('s.public_response')} = r._p "
-        f"AND {sql_key('s.on_time')} = r._o AND {sql_key('s.consumer_disputed')} = r._d "
-        f"LEFT JOIN {calendar} d1 ON s.received = d1.date AND d1._from <= s.batch_no "
-        f"LEFT JOIN {calendar} d2 ON s.sent = d2.date AND d2._from <= s.batch_no "
-        f"LEFT JOIN {a} a ON {sql_key('s.zip_code')} = a._z AND {sql_key('s.state')} = a._s"
-    )
-
-
-
-_FACT_COLUMNS = [c for c in CORE_SCHEMAS["fact_complaint"].fieldNames() if c != "complaint_id"]
-
-
-def _numbered_facts(rows: str) -> str:
-    over = ", ".join(["batch_no"] + [f"{c} NULLS FIRST" for c in _FACT_COLUMNS])
-    return f"SELECT CAST(row_number() OVER (ORDER BY {over}) AS BIGINT) AS complaint_id, {', '.join(_FACT_COLUMNS)}, batch_no FROM ({rows})"
-
-
-def _initial_fact(unique: bool) -> str:
-    calendar = f"(SELECT date, date_key, 0 AS _from FROM ({DIM_DATE_SQL}))"
-    valid = "(SELECT *, 0 AS batch_no FROM v)"
-    rows = _fact_rows(valid, f"({DIM_PRODUCT_SQL})", f"({DIM_ISSUE_SQL})", f"({DIM_RESPONSE_SQL})", calendar, f"({DIM_ADDRESS_SQL})", unique)
-    return _with_valid(f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_numbered_facts(rows)})")
-
-
-FACT_INITIAL_SQL = _initial_fact(unique=False)
-FACT_UNIQUE_KEYS_SQL = _initial_fact(unique=True)
-
-
 def _members_by_batch(a: str, b: str, null_safe: bool) -> str:
     """SQL: members of a two-level dimension after all batches, with the batch that added
     them (``_from``): per batch the groups of its valid rows; a group joins in the first batch
@@ -574,112 +520,7 @@ _CALENDAR_AFTER_ALL = (
 )
 DIM_DATE_DELTA_SQL = _with_report_input(f"SELECT * EXCLUDE (_from) FROM ({_CALENDAR_AFTER_ALL})")
 
-# The whole fact after the initial load and every delta batch, with the batch of each row.
-_FACT_AFTER_ALL = (
-    "WITH r AS ("
-    + SQL_REPORT_INPUT
-    + "), v AS (SELECT * FROM r WHERE batch_no = 0) "
-    + _numbered_facts(
-        _fact_rows(
-            "r",
-            f"({_dimension_after_all('product_id', 'product', 'sub_product')})",
-            f"({_dimension_after_all('issue_id', 'issue', 'sub_issue')})",
-            f"({DIM_RESPONSE_SQL})",
-            f"({_CALENDAR_AFTER_ALL})",
-            f"({DIM_ADDRESS_SQL})",
-        )
-    )
-)
-
-FACT_DELTA_SQL = f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_FACT_AFTER_ALL}) WHERE batch_no >= 1"
-FACT_AFTER_ALL_SQL = f"SELECT {', '.join(['complaint_id'] + _FACT_COLUMNS)} FROM ({_FACT_AFTER_ALL})"
-
-# Dimensions after all batches with the batch that added each member (``_from``).
-_DIMS_AFTER_ALL = {
-    "dim_product": _dimension_after_all("product_id", "product", "sub_product"),
-    "dim_issue": _dimension_after_all("issue_id", "issue", "sub_issue"),
-    "dim_date": _CALENDAR_AFTER_ALL,
-}
-
-
-def _with_all(body: str) -> str:
-    """SQL with CTEs r (report input), v (valid initial rows), the final dimensions and the
-    whole fact (f, with batch_no)."""
-    return (
-        f"WITH r AS ({SQL_REPORT_INPUT}), v AS (SELECT * FROM r WHERE batch_no = 0), "
-        f"dp AS ({_DIMS_AFTER_ALL['dim_product']}), di AS ({_DIMS_AFTER_ALL['dim_issue']}), dd AS ({_CALENDAR_AFTER_ALL}), "
-        f"dr AS ({DIM_RESPONSE_SQL}), da AS ({DIM_ADDRESS_SQL}), "
-        f"f AS ({_numbered_facts(_fact_rows('r', 'dp', 'di', 'dr', 'dd', 'da'))}) {body}"
-    )
-
 
-STAR_REPORT_SQL = _with_all(
-    "SELECT CAST(f.received_date_key // 10000 AS SMALLINT) AS year, p.product, s.response, count(*) FROM f "
-    "LEFT JOIN dp p ON f.product_id = p.product_id LEFT JOIN dr s ON f.response_id = s.response_id GROUP BY ALL"
-)
-UNRESOLVED_FACT_KEYS_SQL = _with_all(
-    " UNION ALL ".join(
-        f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FROM f"
-        for c in ["received_date_key", "sent_to_company_date_key", "product_id", "issue_id", "response_id", "zip_code_id"]
-    )
-)
-PARTITION_FACT_BY_YEAR_SQL = _with_all("SELECT CAST(received_date_key // 10000 AS INT), count(*) FROM f GROUP BY 1")
-_QUARANTINED = f"(SELECT * FROM ({sql_checked(f'({SQL_ALL_BATCHES})')}) WHERE reason IS NOT NULL)"
-DELTA_LOAD_SQL = _with_all(
-    "SELECT 'dim_product', count(*) FROM dp UNION ALL SELECT 'dim_issue', count(*) FROM di UNION ALL "
-    "SELECT 'dim_response', count(*) FROM dr UNION ALL SELECT 'dim_date', count(*) FROM dd UNION ALL "
-    "SELECT 'dim_address', count(*) FROM da UNION ALL SELECT 'fact_complaint', count(*) FROM f UNION ALL "
-    f"SELECT 'quarantine', count(*) FROM {_QUARANTINED}"
-)
-RESUME_DELTA_LOAD_SQL = f"SELECT *, 8 AS last_batch FROM ({DELTA_LOAD_SQL})"
-INITIAL_LOAD_SQL = _with_all(
-    "SELECT 'dim_product', count(*) FROM dp WHERE _from = 0 UNION ALL SELECT 'dim_issue', count(*) FROM di WHERE _from = 0 UNION ALL "
-    "SELECT 'dim_response', count(*) FROM dr UNION ALL SELECT 'dim_date', count(*) FROM dd WHERE _from = 0 UNION ALL "
-    "SELECT 'dim_address', count(*) FROM da UNION ALL SELECT 'fact_complaint', count(*) FROM f WHERE batch_no = 0 UNION ALL "
-    f"SELECT 'quarantine', count(*) FROM {_QUARANTINED} WHERE batch_no = 0"
-)
-NEW_MEMBERS_PER_BATCH_SQL = _with_all(
-    "SELECT b.batch_no, d.name, (SELECT count(*) FROM dp WHERE _from = b.batch_no) * (d.name = 'product')::INT "
-    "+ (SELECT count(*) FROM di WHERE _from = b.batch_no) * (d.name = 'issue')::INT "
-    "+ (SELECT count(*) FROM dd WHERE _from = b.batch_no) * (d.name = 'date')::INT "
-    "FROM (SELECT DISTINCT batch_no FROM complaints_delta UNION SELECT 0) b, (SELECT unnest(['product', 'issue', 'date']) AS name) d"
-)
-CALENDAR_GAPS_SQL = _with_all(
-    "SELECT CAST(date + 1 AS DATE), CAST(nxt - 1 AS DATE), CAST(nxt - date - 1 AS INT) FROM "
-    "(SELECT date, lead(date) OVER (ORDER BY date) AS nxt FROM dd) WHERE nxt - date > 1"
-)
-CHECK_FOREIGN_KEY_SQL = _with_all(
-    " UNION ALL ".join(
-        f"SELECT '{c}', {c}, count(*) FROM f WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {k} FROM {t}) GROUP BY ALL"
-        for c, t, k in [
-            ("received_date_key", "dd", "date_key"),
-            ("sent_to_company_date_key", "dd", "date_key"),
-            ("product_id", "dp", "product_id"),
-            ("issue_id", "di", "issue_id"),
-            ("response_id", "dr", "response_id"),
-            ("zip_code_id", "da", "zip_code_id"),
-        ]
-    )
-)
-_TABLE_ALIASES = {"dim_product": "dp", "dim_issue": "di", "dim_response": "dr", "dim_date": "dd", "dim_address": "da", "fact_complaint": "f"}
-CHECK_NOT_NULL_SQL = _with_all(
-    " UNION ALL ".join(
-        f"SELECT '{t}', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {_TABLE_ALIASES[t]}"
-        for t, cols in NOT_NULL_COLUMNS.items()
-        for c in cols
-    )
-)
-CHECK_WIDTH_SQL = _with_all(
-    " UNION ALL ".join(
-        f"SELECT '{t}', '{c}', {w}, max(length(rtrim({c}, ' '))), count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {w}) FROM {_TABLE_ALIASES[t]}"
-        for t, cols in CORE_WIDTHS.items()
-        for c, w in cols.items()
-    )
-)
-COMPLAINTS_PER_PRODUCT_YEAR_SQL = _with_all(
-    "SELECT d.year, p.product, count(*) FROM f LEFT JOIN dd d ON f.received_date_key = d.date_key "
-    "LEFT JOIN dp p ON f.product_id = p.product_id WHERE f.batch_no = 0 GROUP BY ALL"
-)
 STAGE_COMPLAINTS_SQL = f"SELECT {', '.join(STAGING_COLUMNS)} FROM complaints_initial"
 STAGE_ZIP_LIST_SQL = f"SELECT {', '.join(ZIP_COLUMNS)} FROM zip_directory"
 FILL_UNKNOWN_SQL = (
@@ -706,14 +547,6 @@ CURRENT_COMPLAINTS_SQL = (
     + ", ".join(f"{c} NULLS FIRST" for c in STAGING_COLUMNS[1:])
     + ") AS _rank, count(DISTINCT batch_no) OVER (PARTITION BY complaint_id) AS versions FROM r WHERE complaint_id IS NOT NULL) WHERE _rank = 1"
 )
-UNSEEN_RESPONSES_SQL = _with_all(
-    f"SELECT CAST(batch_no AS INT), min(company_response), count(*) FROM r WHERE batch_no >= 1 AND {sql_key('company_response')} "
-    f"NOT IN (SELECT {sql_key('response')} FROM dr) GROUP BY batch_no, {sql_key('company_response')}"
-)
-UNLISTED_ADDRESSES_SQL = _with_all(
-    f"SELECT min(zip_code), min(state), count(*) FROM r WHERE NOT EXISTS (SELECT 1 FROM da WHERE {sql_key('da.zip_code')} = "
-    f"{sql_key('r.zip_code')} AND {sql_key('da.state')} = {sql_key('r.state')}) GROUP BY {sql_key('zip_code')}, {sql_key('state')}"
-)
 ADDRESS_RESOLUTION_BY_STATE_SQL = _with_valid(
     f"SELECT s.state, a.n, a.l, a.p, a.u FROM (SELECT {sql_key('v.state')} AS _k, count(*) AS n, count(*) FILTER (WHERE m.listed) AS l, "
     "count(*) FILTER (WHERE NOT m.listed) AS p, count(*) FILTER (WHERE m.listed IS NULL) AS u FROM v LEFT JOIN "
@@ -721,28 +554,4 @@ ADDRESS_RESOLUTION_BY_STATE_SQL = _with_valid(
     f"ON {sql_key('v.zip_code')} = m._z AND {sql_key('v.state')} = m._s GROUP BY 1) a LEFT JOIN "
     f"(SELECT {sql_key('state')} AS _k, min(state) AS state FROM v WHERE state IS NOT NULL GROUP BY 1) s ON a._k = s._k"
 )
-FACT_MULTIPLICITY_SQL = _with_valid(
-    "SELECT CAST(m AS INT), count(*), sum(m) FROM (SELECT coalesce(p.n, 1) * coalesce(i.n, 1) * coalesce(r.n, 1) * coalesce(a.n, 1) AS m FROM v "
-    f"LEFT JOIN (SELECT {sql_key('product')} AS _a, {sql_key('sub_product')} AS _b, count(*) AS n FROM ({DIM_PRODUCT_SQL}) GROUP BY 1, 2) p "
-    f"ON {sql_key('v.product')} = p._a AND {sql_key('v.sub_product')} = p._b "
-    f"LEFT JOIN (SELECT {sql_key('issue')} AS _a, {sql_key('sub_issue')} AS _b, count(*) AS n FROM ({DIM_ISSUE_SQL}) GROUP BY 1, 2) i "
-    f"ON {sql_key('v.issue')} = i._a AND {sql_key('v.sub_issue')} = i._b "
-    f"LEFT JOIN (SELECT {sql_key('response')} AS _a, CASE WHEN public_response THEN 'yes' ELSE 'no' END AS _p, "
-    f"CASE WHEN on_time THEN 'yes' ELSE 'no' END AS _o, {sql_key('consumer_disputed')} AS _d, count(*) AS n FROM ({DIM_RESPONSE_SQL}) GROUP BY ALL) r "
-    f"ON {sql_key('v.company_response')} = r._a AND {sql_key('v.public_response')} = r._p AND {sql_key('v.on_time')} = r._o "
-    f"AND {sql_key('v.consumer_disputed')} = r._d "
-    f"LEFT JOIN (SELECT {sql_key('zip_code')} AS _z, {sql_key('state')} AS _s, count(*) AS n FROM ({DIM_ADDRESS_SQL}) GROUP BY 1, 2) a "
-    f"ON {sql_key('v.zip_code')} = a._z AND {sql_key('v.state')} = a._s) GROUP BY 1"
-)
 
-# Skip-loaded variant: a valid row is skipped when its id was in valid rows of any earlier batch
-# (its first appearance was appended); facts come only from the other rows.
-SKIP_LOADED_COMPLAINTS_SQL = (
-    f"WITH r AS ({SQL_REPORT_INPUT}), v AS (SELECT * FROM r WHERE batch_no = 0), "
-    "k AS (SELECT r.*, EXISTS (SELECT 1 FROM r e WHERE e.complaint_id = r.complaint_id AND e.batch_no < r.batch_no) AS _skip FROM r), "
-    f"dp AS ({_DIMS_AFTER_ALL['dim_product']}), di AS ({_DIMS_AFTER_ALL['dim_issue']}), dd AS ({_CALENDAR_AFTER_ALL}), "
-    f"dr AS ({DIM_RESPONSE_SQL}), da AS ({DIM_ADDRESS_SQL}), "
-    f"f AS ({_fact_rows('(SELECT * FROM k WHERE NOT _skip)', 'dp', 'di', 'dr', 'dd', 'da')}) "
-    "SELECT CAST(b.batch_no AS INT), (SELECT count(*) FROM k WHERE k.batch_no = b.batch_no AND _skip), "
-    "(SELECT count(*) FROM f WHERE f.batch_no = b.batch_no) FROM (SELECT DISTINCT batch_no FROM complaints_delta) b"
-)

@@ -72,9 +72,9 @@ def zip_form(c: str) -> F.Column:
     return (
         F.when(F.col(c).isNull() | (t == ""), "missing")
         .when(F.lower(t) == SENTINEL.lower(), "sentinel")
-        .when(t.rlike(r"^[0-9]{5}$"), "five_digit")
-        .when(t.rlike(r"^[0-9]{5}-[0-9]{4}$"), "zip_plus4")
-        .when(t.rlike(r"^[0-9]{1,4}[Xx]{1,4}$") & (F.length(t) == 5), "masked")
+        .when(t.rlike(r"^[0-9]{5}\z"), "five_digit")
+        .when(t.rlike(r"^[0-9]{5}-[0-9]{4}\z"), "zip_plus4")
+        .when(t.rlike(r"^[0-9]{1,4}[Xx]{1,4}\z") & (F.length(t) == 5), "masked")
         .otherwise("other")
     )
 

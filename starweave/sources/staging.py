@@ -70,6 +70,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHE
     )
 
 
+_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse CSV lines (line_id, line_no, line) into staging columns and ``malformed``.
+
+    Headers and empty lines are left out, and a final carriage return is no part of a line.  Quoted
+    fields may hold commas and doubled quotes; an empty field is NULL and a quoted empty one ''.  A
+    record without exactly one field per column, with a broken quote or with an id that is no 64-bit
+    number keeps its original line in ``malformed``, and its other columns are NULL.
+    """
+    n = len(STAGING_COLUMNS)
+    records = lines.withColumn("_text", F.concat(F.lit(","), F.regexp_replace("line", r"\r\z", ""))).where("line_no > 1 AND _text != ','")
+    whole = F.col("_text").rlike(rf"\A(?:,(?:{_FIELD})){{{n}}}\z")
+    parts = F.when(whole, F.regexp_extract_all("_text", F.lit(f",({_FIELD})"), F.lit(1)))
+    quoted = F.expr("""transform(_parts, p -> if(startswith(p, '"'), replace(substring(p, 2, length(p) - 2), '""', '"'), nullif(p, '')))""")
+    fields = records.withColumn("_parts", parts).withColumn("_fields", quoted)
+    number = F.col("_fields")[0]
+    good = F.col("_fields").isNotNull() & (number.isNull() | F.coalesce(number.rlike(r"\A[0-9]+\z") & number.try_cast("long").isNotNull(), F.lit(False)))
+    types = {f.name: f.dataType for f in STAGING_SCHEMA}
+    staged = [F.when(F.col("_good"), F.col("_fields")[i]).try_cast(types[c]).alias(c) for i, c in enumerate(STAGING_COLUMNS)]
+    return fields.withColumn("_good", good).select("line_id", *staged, F.when(~F.col("_good"), F.col("line")).alias("malformed"))
+
+
 def batch_rows(delta: DataFrame, batch_no: int) -> DataFrame:
     """The rows of one delta batch, as staging columns (the batch filter reaches the scan)."""
     extra = [c for c in delta.columns if c.startswith("_src_")]

@@ -85,7 +85,9 @@ class Warehouse:
                     .collect()
                 )
                 self._records = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable log is no empty core
+                    raise
                 self._records = []
         return self._records
 

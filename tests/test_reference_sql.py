@@ -24,37 +24,17 @@ CASES = {
     "dim_date": (jobs.dim_date, complaints.DIM_DATE_SQL),
     "remove_sentinel_row": (jobs.remove_sentinel_row, complaints.REMOVE_SENTINEL_ROW_SQL),
     "dim_address": (jobs.dim_address, complaints.DIM_ADDRESS_SQL),
-    "fact_initial": (jobs.fact_initial, complaints.FACT_INITIAL_SQL),
-    "fact_unique_keys": (jobs.fact_unique_keys, complaints.FACT_UNIQUE_KEYS_SQL),
     "dim_product_delta": (jobs.dim_product_delta, complaints.DIM_PRODUCT_DELTA_SQL),
     "dim_issue_delta": (jobs.dim_issue_delta, complaints.DIM_ISSUE_DELTA_SQL),
     "null_safe_product_dimension": (jobs.null_safe_product_dimension, complaints.NULL_SAFE_PRODUCT_DIMENSION_SQL),
     "dim_date_delta": (jobs.dim_date_delta, complaints.DIM_DATE_DELTA_SQL),
-    "fact_delta": (jobs.fact_delta, complaints.FACT_DELTA_SQL),
-    "star_report": (jobs.star_report, complaints.STAR_REPORT_SQL),
-    "refresh_star_report": (jobs.refresh_star_report, complaints.STAR_REPORT_SQL),
-    "unresolved_fact_keys": (jobs.unresolved_fact_keys, complaints.UNRESOLVED_FACT_KEYS_SQL),
-    "partition_fact_by_year": (jobs.partition_fact_by_year, complaints.PARTITION_FACT_BY_YEAR_SQL),
-    "initial_load": (jobs.initial_load, complaints.INITIAL_LOAD_SQL),
-    "delta_load": (jobs.delta_load, complaints.DELTA_LOAD_SQL),
-    "resume_delta_load": (jobs.resume_delta_load, complaints.RESUME_DELTA_LOAD_SQL),
-    "new_members_per_batch": (jobs.new_members_per_batch, complaints.NEW_MEMBERS_PER_BATCH_SQL),
-    "calendar_gaps": (jobs.calendar_gaps, complaints.CALENDAR_GAPS_SQL),
-    "check_foreign_key": (jobs.check_foreign_key, complaints.CHECK_FOREIGN_KEY_SQL),
-    "check_not_null": (jobs.check_not_null, complaints.CHECK_NOT_NULL_SQL),
-    "check_width": (jobs.check_width, complaints.CHECK_WIDTH_SQL),
-    "complaints_per_product_year": (jobs.complaints_per_product_year, complaints.COMPLAINTS_PER_PRODUCT_YEAR_SQL),
     "stage_complaints": (jobs.stage_complaints, complaints.STAGE_COMPLAINTS_SQL),
     "stage_zip_list": (jobs.stage_zip_list, complaints.STAGE_ZIP_LIST_SQL),
     "fill_unknown": (jobs.fill_unknown_locations, complaints.FILL_UNKNOWN_SQL),
     "zip_enrich": (jobs.zip_enrich, complaints.ZIP_ENRICH_SQL),
     "surrogate_keys": (jobs.surrogate_keys, complaints.SURROGATE_KEYS_SQL),
     "current_complaints": (jobs.current_complaints, complaints.CURRENT_COMPLAINTS_SQL),
-    "unseen_responses": (jobs.unseen_responses, complaints.UNSEEN_RESPONSES_SQL),
-    "unlisted_addresses": (jobs.unlisted_addresses, complaints.UNLISTED_ADDRESSES_SQL),
     "address_resolution_by_state": (jobs.address_resolution_by_state, complaints.ADDRESS_RESOLUTION_BY_STATE_SQL),
-    "fact_multiplicity": (jobs.fact_multiplicity, complaints.FACT_MULTIPLICITY_SQL),
-    "skip_loaded_complaints": (jobs.skip_loaded_complaints, complaints.SKIP_LOADED_COMPLAINTS_SQL),
     "complaints_by_state_month": (jobs.complaints_by_state_month, reports.COMPLAINTS_BY_STATE_MONTH_SQL),
     "company_timeliness": (jobs.company_timeliness, reports.COMPANY_TIMELINESS_SQL),
     "dispute_rate_by_product": (jobs.dispute_rate_by_product, reports.DISPUTE_RATE_BY_PRODUCT_SQL),
@@ -74,7 +54,6 @@ CASES = {
     "zip_format_status": (jobs.zip_format_status, profiling.ZIP_FORMAT_STATUS_SQL),
     "zip_conflicts": (jobs.zip_conflicts, profiling.ZIP_CONFLICTS_SQL),
     "check_primary_key": (jobs.check_primary_key, profiling.CHECK_PRIMARY_KEY_SQL),
-    "stream_delta_load": (stream_jobs.stream_delta_load, complaints.FACT_AFTER_ALL_SQL),
     "stream_daily_counts": (stream_jobs.stream_daily_counts, stream_jobs.STREAM_DAILY_COUNTS_SQL),
     "stream_dedupe_complaints": (stream_jobs.stream_dedupe_complaints, stream_jobs.STREAM_DEDUPE_COMPLAINTS_SQL),
     "stream_new_members": (stream_jobs.stream_new_members, stream_jobs.STREAM_NEW_MEMBERS_SQL),

@@ -49,3 +49,23 @@ def test_remove_first_rows_takes_exactly_n_copies(spark, scratch):
     left = remove_first_rows(df, F.col("zip") == U, ["zip", "city", "county", "state", "longitude", "latitude"], n=2)
     assert left.count() == 2 and left.where(F.col("zip") == U).count() == 1
     assert cp.remove_sentinel_row(df).where(F.col("zip") == U).count() == 2
+
+
+def test_csv_lines_keep_every_record(spark):
+    from starweave.schemas import STAGING_COLUMNS
+    from starweave.sources.staging import parse_lines
+
+    rest = len(STAGING_COLUMNS) - 2
+    good = ['7,' + '"a ""b"", c"' + "," * rest + "\r", ',""' + "," * rest]
+    bad = ["8,a", "x1,a" + "," * rest, '9,"open' + "," * rest, '9,"a"b' + "," * rest, "9" * 20 + ",a" + "," * rest]
+    rows = [(i, i + 1, line) for i, line in enumerate(["header", *good, *bad, "", "\r"])]
+    got = parse_lines(spark.createDataFrame(rows, "line_id long, line_no int, line string")).orderBy("line_id").collect()
+    assert [(r.complaint_id, r.date_received, r.malformed) for r in got[:2]] == [(7, 'a "b", c', None), (None, "", None)]
+    assert [r.malformed for r in got[2:]] == bad and all(r[c] is None for r in got[2:] for c in STAGING_COLUMNS)
+
+
+def test_zip_form_takes_no_line_break(spark):
+    from starweave.plans.profiling import zip_form
+
+    rows = spark.createDataFrame([("12345",), ("12345\n",), ("12345-6789\n",)], "z string")
+    assert [r[0] for r in rows.select(zip_form("z")).collect()] == ["five_digit", "other", "other"]
