@@ -466,6 +466,14 @@ def dispute_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dispute_rate_by_product(report_input(spark, data_dir))
 
 
+def dispute_rate_by_company_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dispute_rate_by_company_response(report_input(spark, data_dir))
+
+
+def complaints_by_channel_and_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.complaints_by_channel_and_response(report_input(spark, data_dir))
+
+
 def response_mix_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.response_mix_by_company(report_input(spark, data_dir))
 

@@ -39,8 +39,7 @@ def grouped(
     group by its smallest spelling over ``spelled_over`` (default ``df``).
 
     By default the smallest spelling is carried through the aggregation (per group) and then
-    reduced over the aggregated rows, so the input is scanned once; the spelling tables are as
-    small as the aggregate.
+    taken from a window over the aggregated rows, so the input is scanned once.
     """
     keys = [match_key(c, fold).alias(_k(c)) for c in texts]
     if spelled_over is not None:
@@ -50,8 +49,7 @@ def grouped(
         return out.drop(*[_k(c) for c in texts])
     out = df.groupBy(*keys, *others).agg(*aggs, *[F.min(c).alias(f"_m_{c}") for c in texts])
     for c in texts:
-        names = out.where(F.col(_k(c)).isNotNull()).groupBy(_k(c)).agg(F.min(f"_m_{c}").alias(c))
-        out = out.join(names, _k(c), "left")
+        out = out.withColumn(c, F.min(f"_m_{c}").over(Window.partitionBy(_k(c))))
     return out.drop(*[_k(c) for c in texts], *[f"_m_{c}" for c in texts])
 
 
@@ -135,6 +133,24 @@ def dispute_rate_by_product(valid: DataFrame) -> DataFrame:
     return out.select("product", "sub_product", "complaints", "disputed_yes", "disputed_no", rate.cast("double").alias("dispute_rate"))
 
 
+def dispute_rate_by_company_response(valid: DataFrame) -> DataFrame:
+    """Per company response, the share of Yes among the Yes and No dispute answers."""
+    d = match_key("consumer_disputed")
+    counts = [rows_count().alias("complaints"), F.count_if(d == "yes").alias("disputed_yes"), F.count_if(d == "no").alias("disputed_no")]
+    rate = F.try_divide("disputed_yes", F.col("disputed_yes") + F.col("disputed_no"))
+    out = grouped(valid, ["company_response"], [], counts)
+    return out.select("company_response", "complaints", "disputed_yes", "disputed_no", rate.cast("double").alias("dispute_rate"))
+
+
+def complaints_by_channel_and_response(valid: DataFrame) -> DataFrame:
+    """Per submission channel and company response, the complaints and the share answered on time
+    among those that say Yes or No."""
+    t = match_key("on_time")
+    share = F.try_divide(F.count_if(t == "yes"), F.count_if(t.isin("yes", "no"))).cast("double")
+    out = grouped(valid, ["submitted_via", "company_response"], [], [rows_count().alias("complaints"), share.alias("on_time_share")])
+    return out.select("submitted_via", "company_response", "complaints", "on_time_share")
+
+
 def response_mix_by_company(valid: DataFrame) -> DataFrame:
     out = grouped(valid, ["company", "company_response"], [], [rows_count().alias("complaints")])
     total = F.sum("complaints").over(Window.partitionBy("company"))

@@ -97,3 +97,14 @@ def test_sample_keeps_only_k_per_task_before_shuffle(spark, data_root):
     df = sample_by_state(jobs.report_input(spark, f"{data_root}/sf0.001", identity=True))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_reports_by_response(spark):
+    from starweave.plans import reports
+
+    rows = [("Web", "Closed", "Yes", "No"), ("web ", "closed", "no", "yes"), ("WEB", "Closed", None, "N/A"), (None, "Closed", "Yes", "Yes"), (None, None, None, None)]
+    valid = spark.createDataFrame(rows, "submitted_via string, company_response string, on_time string, consumer_disputed string")
+    got = {tuple(r) for r in reports.complaints_by_channel_and_response(valid).collect()}
+    assert got == {("WEB", "Closed", 3, 0.5), (None, "Closed", 1, 1.0), (None, None, 1, None)}
+    got = {tuple(r) for r in reports.dispute_rate_by_company_response(valid).collect()}
+    assert got == {("Closed", 4, 2, 1, 2 / 3), (None, 1, 0, 0, None)}
