@@ -12,9 +12,12 @@ state after the initial load is read from the same warehouse through its commit
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.functions.text import fill_unknown, match_key
 from starweave.operators import calendar as cal
@@ -30,7 +33,6 @@ from starweave.operators.quality import quarantined_rows, rule_violations, valid
 from starweave.plans import complaints as cp
 from starweave.plans import approx, profiling, reports
 from starweave.schemas import (
-    CORE_SCHEMAS,
     CORE_WIDTHS,
     FOREIGN_KEYS,
     NOT_NULL_COLUMNS,
@@ -185,9 +187,8 @@ def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows of the initial batch as written by the load, with their reason."""
-    wh = loaded_warehouse(spark, data_dir, deltas=False)
-    return as_of(wh, "quarantine", 0).select(*STAGING_COLUMNS, "reason")
+    """Rows of the initial batch that the loads set aside, with the first rule each breaks."""
+    return quarantined_rows(initial_rows(spark, data_dir)).select(*STAGING_COLUMNS, "reason")
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,23 +251,23 @@ def zip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ initial star
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_product", 0)
+    return cp.dim_product(valid_initial(spark, data_dir))
 
 
 def dim_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_issue", 0)
+    return cp.dim_issue(valid_initial(spark, data_dir))
 
 
 def dim_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_response", 0)
+    return cp.dim_response(valid_initial(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_date", 0)
+    return cp.dim_date(valid_initial(spark, data_dir))
 
 
 def dim_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_of(loaded_warehouse(spark, data_dir, deltas=False), "dim_address", 0)
+    return cp.dim_address(zip_rows(spark, data_dir, identity=True))
 
 
 def fact_initial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,8 +305,7 @@ def complaints_per_product_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def address_resolution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir, deltas=False)
-    return reports.address_resolution_by_state(valid_initial(spark, data_dir), as_of(wh, "dim_address", 0))
+    return reports.address_resolution_by_state(valid_initial(spark, data_dir), dim_address(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,16 +322,57 @@ def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(loaded_warehouse(spark, data_dir), REPORT_TABLES)
 
 
+def _grown(
+    spark: SparkSession,
+    data_dir: str,
+    cols: list[str],
+    build: Callable[[DataFrame], DataFrame],
+    extend: Callable[[DataFrame, DataFrame, int], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """A dimension grown batch by batch from the complaint tables alone.
+
+    ``build`` makes it from the first batch; ``extend`` gives the rows to append for a later batch,
+    from the dimension so far, the batch's values and the dimension's size.  Each batch's rows are
+    stored before the next one is compared with them.  Returns the dimension and the distinct
+    values of ``cols`` in valid rows, both with ``batch_no``.
+    """
+    folder = scratch_folder(spark, "dimension")
+    values = report_input(spark, data_dir).select(*cols, F.col("batch_no").cast("int")).distinct()
+    values.write.partitionBy("batch_no").parquet(f"{folder}/values")
+    values = spark.read.schema(values.schema).parquet(f"{folder}/values")
+    later = sorted(r[0] for r in values.select("batch_no").distinct().collect() if r[0] != 0)
+    first = build(values.where("batch_no = 0"))
+    schema = T.StructType([*first.schema, T.StructField("batch_no", T.IntegerType())])
+    first.write.parquet(f"{folder}/members/batch_no=0")
+    for b in later:
+        stored = spark.read.schema(schema).parquet(f"{folder}/members")
+        added = extend(stored, values.where(F.col("batch_no") == b), stored.count())
+        added.write.parquet(f"{folder}/members/batch_no={b}")
+    return spark.read.schema(schema).parquet(f"{folder}/members"), values
+
+
+def _grown_pairs(spark: SparkSession, data_dir: str, name: str, null_safe: tuple[str, ...] = ()) -> DataFrame:
+    """The product or issue dimension after every batch, with ``batch_no``."""
+    cols, key = [name, f"sub_{name}"], f"{name}_id"
+    build = {"product": cp.dim_product, "issue": cp.dim_issue}[name]
+    return _grown(spark, data_dir, cols, build, lambda dim, rows, size: extend_dimension(dim, rows, cols, key, size, null_safe))[0]
+
+
+def _grown_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The calendar after every batch, and the days that each batch's rows name."""
+    return _grown(spark, data_dir, ["received", "sent"], cp.dim_date, lambda dim, rows, size: cal.extend_calendar(dim, rows))
+
+
 def dim_product_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_warehouse(spark, data_dir).table("dim_product")
+    return _grown_pairs(spark, data_dir, "product").drop("batch_no")
 
 
 def dim_issue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_warehouse(spark, data_dir).table("dim_issue")
+    return _grown_pairs(spark, data_dir, "issue").drop("batch_no")
 
 
 def dim_date_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_warehouse(spark, data_dir).table("dim_date")
+    return _grown_calendar(spark, data_dir)[0].drop("batch_no")
 
 
 def fact_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,25 +381,38 @@ def fact_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh._read_folders("fact_complaint", folders)
 
 
+def _all_batch_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of all batches; 0 is the first."""
+    return delta_batch_numbers(spark, data_dir).union(spark.range(1).select(F.col("id").cast("int"))).distinct()
+
+
 def new_members_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each batch added to the product, issue and calendar dimensions, counted from the
-    stored tables (every load writes its own folder, named in the commit log)."""
-    wh = loaded_warehouse(spark, data_dir)
-    batches = spark.createDataFrame([(r["batch_no"],) for r in wh.loads()], "batch_no int")
-    parts = []
-    for name, table in (("product", "dim_product"), ("issue", "dim_issue"), ("date", "dim_date")):
-        counted = wh.table(table, with_load=True).groupBy("load").agg(F.count(F.lit(1)).alias("added"))
-        per_batch = counted.join(wh.load_batches(table), "load").groupBy("batch_no").agg(F.sum("added").alias("added"))
-        parts.append(
-            batches.join(per_batch, "batch_no", "left").select(
-                "batch_no", F.lit(name).alias("dimension"), F.coalesce("added", F.lit(0)).cast("long").alias("added")
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Rows that each batch added to the product, issue and calendar dimensions."""
+    grown = {
+        "product": _grown_pairs(spark, data_dir, "product"),
+        "issue": _grown_pairs(spark, data_dir, "issue"),
+        "date": _grown_calendar(spark, data_dir)[0],
+    }
+    parts = [d.groupBy("batch_no").agg(F.count("*").alias("added")).withColumn("dimension", F.lit(name)) for name, d in grown.items()]
+    names = F.explode(F.array(*[F.lit(name) for name in grown])).alias("dimension")
+    every = _all_batch_numbers(spark, data_dir).select("batch_no", names)
+    return every.join(reduce(DataFrame.unionByName, parts), ["batch_no", "dimension"], "left").fillna(0, ["added"])
+
+
+def calendar_coverage_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the days it added to the calendar and the days of its rows that the calendar still
+    lacked afterwards, so that its facts got no date key."""
+    calendar, values = _grown_calendar(spark, data_dir)
+    added = calendar.groupBy("batch_no").agg(F.count("*").alias("days_added"))
+    days = values.select("batch_no", F.explode(F.array("received", "sent")).alias("date")).where("date IS NOT NULL").distinct()
+    known = calendar.select("date", F.col("batch_no").alias("since"))
+    missing = days.join(known, "date", "left").where("since IS NULL OR since > batch_no").groupBy("batch_no").agg(F.count("*").alias("days_missing"))
+    every = _all_batch_numbers(spark, data_dir)
+    return every.join(added, "batch_no", "left").join(missing, "batch_no", "left").fillna(0, ["days_added", "days_missing"])
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cal.calendar_gaps(loaded_warehouse(spark, data_dir).table("dim_date"))
+    return cal.calendar_gaps(dim_date_delta(spark, data_dir))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +441,20 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.star_report(wh.table("fact_complaint"), wh.table("dim_product"), wh.table("dim_response"))
 
 
+def report_by_attributes(spark: SparkSession, data_dir: str, by: Sequence[str] = ("sent_year", "issue", "state", "submitted_via")) -> DataFrame:
+    """Facts counted by any attributes of the star (see :func:`reports.count_by`)."""
+    wh = loaded_warehouse(spark, data_dir)
+    return reports.count_by(wh.table("fact_complaint"), {t: wh.table(t) for t in cp.DIMENSION_TABLES}, by)
+
+
+def publish_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star as one table, each fact with the attributes behind its keys, and read it back."""
+    wh = loaded_warehouse(spark, data_dir)
+    folder = scratch_folder(spark, "wide_complaints")
+    reports.wide_table(wh.table("fact_complaint"), {t: wh.table(t) for t in cp.DIMENSION_TABLES}).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def partition_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per stored year partition (the fact is written partitioned by received year)."""
     fact = loaded_warehouse(spark, data_dir).table("fact_complaint", with_partitions=True)
@@ -411,17 +479,18 @@ def refresh_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A delta load interrupted twice (inside a batch, and between a commit and the staging
-    cleanup), then restarted until done; reports the final core and the last completed batch."""
+    """A delta load that ended early, with one batch staged but not committed, and was started again;
+    reports the final core and the last completed batch."""
     wh = cp.open_warehouse(spark, scratch_folder(spark, "resume"))
     cp.initial_load(wh, initial_rows(spark, data_dir), zip_rows(spark, data_dir))
     delta = delta_rows(spark, data_dir)
-    for stop in ((3, "dimensions"), (5, "committed"), None):
-        try:
-            cp.delta_load(wh, delta, stop_at=stop)
-        except cp.LoadInterrupted:
-            pass
-        wh = cp.open_warehouse(spark, wh.root)
+    batches = sorted(r[0] for r in delta_batch_numbers(spark, data_dir).collect())
+    half = len(batches) // 2
+    cp.delta_load(wh, delta, batches[:half])
+    for b in batches[half : half + 1]:
+        wh.stage("stg_complaints", stg.batch_rows(delta, b))
+    wh = cp.open_warehouse(spark, wh.root)
+    cp.delta_load(wh, delta)
     last = max(wh.completed_batches())
     return _row_counts(wh, REPORT_TABLES).withColumn("last_batch", F.lit(last).cast("int"))
 
@@ -436,21 +505,7 @@ def skip_loaded_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_safe_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after all batches when NULL sub-products match each other."""
-    wh = loaded_warehouse(spark, data_dir, deltas=False)
-    dim = as_of(wh, "dim_product", 0)
-    size = as_of(wh, "dim_product", 0).count()
-    delta = delta_rows(spark, data_dir)
-    batches = [r[0] for r in delta.select("batch_no").distinct().orderBy("batch_no").collect()]
-    root = scratch_folder(spark, "null_safe_product")
-    for b in batches:
-        valid = valid_rows(delta.where(F.col("batch_no") == b))
-        added = extend_dimension(dim, valid, ["product", "sub_product"], "product_id", size, null_safe=["sub_product"])
-        path = f"{root}/batch={b}"
-        added.write.mode("errorifexists").parquet(path)
-        added = spark.read.schema(CORE_SCHEMAS["dim_product"]).parquet(path)
-        size += added.count()
-        dim = dim.unionByName(added)
-    return dim
+    return _grown_pairs(spark, data_dir, "product", ("sub_product",)).drop("batch_no")
 
 
 # ------------------------------------------------------------------ staged reports
@@ -511,13 +566,15 @@ def resent_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir, deltas=False)
-    return reports.unseen_responses(valid_rows(delta_rows(spark, data_dir)), as_of(wh, "dim_response", 0))
+    return reports.unseen_responses(valid_rows(delta_rows(spark, data_dir)), dim_response(spark, data_dir))
 
 
 def unlisted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loaded_warehouse(spark, data_dir, deltas=False)
-    return reports.unlisted_addresses(report_input(spark, data_dir), as_of(wh, "dim_address", 0))
+    return reports.unlisted_addresses(report_input(spark, data_dir), dim_address(spark, data_dir))
+
+
+def issue_excess_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.issue_excess_by_company(report_input(spark, data_dir))
 
 
 def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

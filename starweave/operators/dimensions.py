@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from starweave.functions.text import encode_flag, match_key
 from starweave.operators.keys import assign_surrogate_keys
-
+from starweave.operators.lookups import small_side
 
 
 def _keys(cols: Sequence[str], fold: bool) -> list[Column]:
@@ -56,11 +56,13 @@ def new_members(
     cols: Sequence[str],
     null_safe: Sequence[str] = (),
     fold: bool = True,
+    rows: int | None = None,
 ) -> DataFrame:
     """Groups of ``df`` that no member of ``dim`` matches on every column.
 
     By default a NULL part never matches, so a group with a NULL part is always new; columns in
-    ``null_safe`` let NULL match NULL.  The dimension side is small and is broadcast.
+    ``null_safe`` let NULL match NULL.  The dimension side is broadcast while
+    it is small; ``rows`` is its size, if known.
     """
     groups = group_members(df, cols, fold)
     existing = dim.select(*_keys(cols, fold)).distinct()
@@ -68,7 +70,7 @@ def new_members(
         groups[f"_k_{c}"].eqNullSafe(existing[f"_k_{c}"]) if c in null_safe else groups[f"_k_{c}"] == existing[f"_k_{c}"]
         for c in cols
     ]
-    return groups.join(F.broadcast(existing), cond, "left_anti").select(*cols)
+    return groups.join(small_side(existing, rows), cond, "left_anti").select(*cols)
 
 
 def extend_dimension(
@@ -82,7 +84,7 @@ def extend_dimension(
 ) -> DataFrame:
     """The members to append for a new batch, keyed from ``start`` + 1 (``start`` is the
     largest existing key).  Existing members and keys are never changed."""
-    fresh = new_members(dim, df, cols, null_safe, fold)
+    fresh = new_members(dim, df, cols, null_safe, fold, rows=start)
     return assign_surrogate_keys(fresh, key, list(cols), start, key_type="int").select(key, *cols)
 
 

@@ -7,14 +7,13 @@
    tie-breaker, so even a group of identical copies is spread over many tasks),
 2. sort within each partition and read each row's partition and position from
    ``monotonically_increasing_id`` (partition index in the upper bits, position below),
-3. write that positioned frame to the checkpoint directory, so the positions are fixed even if
-   executors are lost and tasks rerun,
+3. write those rows to a Parquet folder below the checkpoint directory, so the positions are fixed
+   even if executors are lost and tasks rerun, and later steps read only the columns they need,
 4. count rows per partition (one row per partition), take a running sum of those counts
    (a table whose size is bounded by the partition count, so it is broadcast), and
 5. key = start + rows in earlier partitions + position + 1.
 
 The result is the same as a global ``row_number`` in that order, continuing after ``start``.
-Small inputs (see ``SMALL_INPUT_ROWS``) skip steps 1-5 and use that ``row_number`` directly.
 """
 
 from __future__ import annotations
@@ -24,10 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.sources.warehouse import scratch_folder
+
 _POSITION_BITS = 33
-# Inputs of at most this many rows (counted first) are numbered by one window in one task: a
-# bounded amount of work, cheaper than sampling and checkpointing for small dimensions.
-SMALL_INPUT_ROWS = 100_000
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -56,14 +54,11 @@ def assign_surrogate_keys(
     sort = _order(order)
     cols = df.columns
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if partitions is None and df.count() <= SMALL_INPUT_ROWS:
-        numbered = df.withColumn("_sk_n", F.row_number().over(Window.orderBy(*sort)))
-        return numbered.select(*cols, (start_col + F.col("_sk_n")).cast(key_type).alias(key))
     parted = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
-    positioned = parted.sortWithinPartitions(*sort).withColumn(
-        "_sk_rid", F.monotonically_increasing_id()
-    )
-    positioned = positioned.checkpoint(eager=True)
+    placed = parted.sortWithinPartitions(*sort).withColumn("_sk_rid", F.monotonically_increasing_id())
+    folder = scratch_folder(df.sparkSession, "keys")
+    placed.write.parquet(folder)
+    positioned = df.sparkSession.read.schema(placed.schema).parquet(folder)
 
     part = F.shiftright(F.col("_sk_rid"), _POSITION_BITS)
     pos = F.col("_sk_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

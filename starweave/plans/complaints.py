@@ -34,6 +34,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ from starweave.operators.dimensions import (
     unknown_members,
 )
 from starweave.operators.facts import Dimensions, number_facts, resolve_facts
+from starweave.operators.lookups import small_side
 from starweave.operators.quality import SQL_ALL_BATCHES, SQL_REPORT_INPUT, SQL_VALID_INITIAL, check_staging, sql_checked
 from starweave.schemas import (
     CORE_SCHEMAS,
@@ -79,10 +81,6 @@ class LoadRejected(RuntimeError):
     """A load broke a constraint or its preconditions; nothing was committed."""
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised on purpose by ``stop_at`` to simulate a crash inside a load."""
-
-
 @dataclass(frozen=True)
 class LoadOptions:
     fold: bool = True
@@ -205,9 +203,11 @@ def _write_facts(wh: Warehouse, valid: DataFrame, pending: Pending, options: Loa
         unique_keys=options.unique_keys,
         extra=["_src_file", "_src_row"],
     )
-    numbered = number_facts(facts, start=wh.rows("fact_complaint"))
+    # Numbering reads its input more than once; stored, the lookups run once.
+    numbered = number_facts(wh.write_work("facts", facts), start=wh.rows("fact_complaint"))
     stored = numbered.withColumn(FACT_PARTITION, F.floor(F.col("received_date_key") / 10000).cast("int"))
-    wh.write("core", "fact_complaint", stored, pending)
+    # Each year's rows meet in evenly sized tasks, so a year gets few files, not one from every task.
+    wh.write("core", "fact_complaint", stored.hint("rebalance", F.col(FACT_PARTITION)), pending)
 
 
 def _verify(wh: Warehouse, pending: Pending) -> None:
@@ -215,16 +215,17 @@ def _verify(wh: Warehouse, pending: Pending) -> None:
 
     Per new table, one aggregate computes the key range, NULL counts of required columns and
     width violations; the foreign keys of the new facts are checked with one anti join per key
-    against the (small) dimension key sets; calendar keys are checked for duplicates.  All of
-    it runs as one job over the new rows, never rescanning the existing fact:
+    against the (small) dimension key sets.  All of it runs as one job over the new rows, never
+    rescanning the existing fact:
 
-    * surrogate keys of new rows are dense right after the existing ones (so unique, and
-      distinct from every existing key);
+    * surrogate keys of new rows are unique and lie right after the existing ones (so distinct
+      from every existing key), and no day of the whole calendar appears twice;
     * required columns hold no NULL, and no text exceeds its declared width (trailing spaces
       not counted);
     * every non-NULL foreign key of the new facts has a parent.
     """
     checks: list[DataFrame] = []
+    keys: list[DataFrame] = []
     for t, key in PRIMARY_KEYS.items():
         if not pending.folders.get(t):
             continue
@@ -235,6 +236,8 @@ def _verify(wh: Warehouse, pending: Pending) -> None:
             start, n = wh.rows(t), int(pending.added.get(t, 0))
             dense = (F.col("_lo") == start + 1) & (F.col("_hi") == start + n) & (F.col("_n") == n)
             tests.append((f"{t}.{key} is not dense after {start}", ~dense))
+        stored = wh.table(t, pending) if t == "dim_date" else rows
+        keys.append(stored.select(F.lit(f"{t}.{key} is not unique").alias("problem"), F.col(key).cast("long").alias("key")))
         for c in NOT_NULL_COLUMNS.get(t, []):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null_{c}"))
             tests.append((f"{t}.{c} holds NULL", F.col(f"_null_{c}") > 0))
@@ -244,28 +247,21 @@ def _verify(wh: Warehouse, pending: Pending) -> None:
         summary = rows.agg(*aggs)
         failed = F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for msg, cond in tests]))
         checks.append(summary.select(F.explode(failed).alias("problem")))
-    calendar = wh.table("dim_date", pending)
-    dup = calendar.groupBy("date_key").count().where(F.col("count") > 1)
-    checks.append(dup.limit(1).select(F.lit("dim_date.date_key is not unique").alias("problem")))
+    if keys:  # one shuffle for the keys of all tables
+        checks.append(reduce(DataFrame.unionByName, keys).groupBy("problem", "key").count().where("count > 1").select("problem"))
     if pending.folders.get("fact_complaint"):
         facts = wh._read_folders("fact_complaint", [pending.folders["fact_complaint"]])
         refs = {c: (wh.table(d, pending), k) for c, (d, k) in FOREIGN_KEYS.items()}
         sizes = {c: wh.rows(d, pending) for c, (d, _) in FOREIGN_KEYS.items()}
         orphans = check_foreign_key(facts, refs, sizes)
         checks.append(orphans.select(F.concat(F.lit("fact_complaint."), "fk_column", F.lit(" has no parent")).alias("problem")))
-    union = checks[0]
-    for c in checks[1:]:
-        union = union.unionByName(c)
-    problems = sorted({r.problem for r in union.limit(50).collect()})
+    if not checks:
+        return
+    problems = sorted(r.problem for r in reduce(DataFrame.unionByName, checks).distinct().collect())  # at most one per check
     if problems:
         raise LoadRejected("; ".join(problems))
 
 
-def _stop(stop_at: tuple[int, str] | None, batch_no: int, step: str) -> None:
-    if stop_at is not None and stop_at == (batch_no, step):
-        raise LoadInterrupted(f"stopped in batch {batch_no} at {step}")
-
-
 # ---------------------------------------------------------------------- loads
 def initial_load(
     wh: Warehouse,
@@ -316,19 +312,20 @@ def apply_delta_batch(
     batch: DataFrame,
     batch_no: int,
     options: LoadOptions = LoadOptions(),
-    stop_at: tuple[int, str] | None = None,
+    late: bool = False,
+    notes: dict[str, int] | None = None,
 ) -> dict[str, int]:
     """Stage one delta batch and append it to the core (all tables in one commit).
 
-    Returns per-batch statistics: rows added per table, plus ``skipped_rows`` when
-    ``options.skip_loaded`` is set.
+    A batch is loaded once; ``late`` appends rows that arrived after their batch was loaded.
+    ``notes`` are numbers to keep in the commit's record.  Returns per-batch statistics: rows added
+    per table, plus ``skipped_rows`` when ``options.skip_loaded`` is set.
     """
-    if batch_no in wh.completed_batches():
+    if not late and batch_no in wh.completed_batches():
         raise LoadRejected(f"batch {batch_no} is already loaded")
     with _step(batch_no, "stage"):
         wh.stage("stg_complaints", batch)
-    _stop(stop_at, batch_no, "staged")
-    pending = Pending()
+    pending = Pending(added=dict(notes or {}))
     with _step(batch_no, "quarantine"):
         valid = _write_valid(wh, wh.staged("stg_complaints"), batch_no, pending)
 
@@ -347,25 +344,24 @@ def apply_delta_batch(
                 "dim_date": lambda: cal.extend_calendar(calendar, valid),
             },
         )
-    _stop(stop_at, batch_no, "dimensions")
 
     stats: dict[str, int] = {}
     to_load = valid
     if options.skip_loaded:
-        loaded = wh.table("fact_complaint").select(F.col("original_id").alias("complaint_id")).distinct()
+        # The stored fact is cut down to the batch's ids before anything is shuffled by id.
+        ids = small_side(valid.select(F.col("complaint_id").alias("original_id")).distinct())
+        loaded = wh.table("fact_complaint").join(ids, "original_id", "left_semi").select(F.col("original_id").alias("complaint_id")).distinct()
         to_load = wh.write_work("unloaded", valid.join(loaded, "complaint_id", "left_anti"))
         stats["skipped_rows"] = valid.count() - to_load.count()
         pending.added["skipped"] = stats["skipped_rows"]
     with _step(batch_no, "facts"):
         _write_facts(wh, to_load, pending, options)
-    _stop(stop_at, batch_no, "facts")
     with _step(batch_no, "verify"):
         _verify(wh, pending)
     with _step(batch_no, "commit"):
         # Staging is emptied by the same commit that publishes the batch.
         pending.folders["stg_complaints"] = ""
         wh.commit("load", pending, batch_no=batch_no)
-    _stop(stop_at, batch_no, "committed")
     stats.update({t: int(pending.added.get(t, 0)) for t in CORE_SCHEMAS})
     return stats
 
@@ -375,7 +371,6 @@ def delta_load(
     delta: DataFrame,
     batches: Sequence[int] | None = None,
     options: LoadOptions = LoadOptions(),
-    stop_at: tuple[int, str] | None = None,
 ) -> dict[int, dict[str, int]]:
     """Apply the delta batches in ``batch_no`` order, skipping batches already committed.
 
@@ -393,7 +388,7 @@ def delta_load(
         if b in done:
             continue
         rows = delta.where(F.col("batch_no") == b).drop("batch_no")
-        out[b] = apply_delta_batch(wh, rows, b, options, stop_at)
+        out[b] = apply_delta_batch(wh, rows, b, options)
     return out
 
 

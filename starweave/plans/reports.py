@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.functions.text import match_key
 from starweave.operators.lookups import small_side
+from starweave.schemas import CORE_SCHEMAS, FOREIGN_KEYS
 
 
 def _k(c: str) -> str:
@@ -87,6 +89,59 @@ def complaints_per_product_year(fact: DataFrame, product: DataFrame, calendar: D
     return j.groupBy("year", "product").agg(F.sum("n").cast("long").alias("complaints"))
 
 
+#: Fact columns that are attributes of their own.
+FACT_ATTRIBUTES = ["company", "submitted_via", "consumer_consent_status"]
+#: The calendar's two roles: fact key and prefix of its attributes.
+DATE_ROLES = {"received_date_key": "received_", "sent_to_company_date_key": "sent_"}
+
+
+def star_attributes() -> dict[str, tuple[str, str, str]]:
+    """Every dimension attribute by its report name: (fact key, dimension, column)."""
+    out = {}
+    for fk, (dim, key) in FOREIGN_KEYS.items():
+        for c in CORE_SCHEMAS[dim].fieldNames():
+            if c != key:
+                out[DATE_ROLES.get(fk, "") + c] = (fk, dim, c)
+    return out
+
+
+def _with_attributes(fact: DataFrame, dims: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """``fact`` with the dimension attributes ``names``; each key names one member at most, so no row
+    is lost or multiplied, and a NULL key gives NULL."""
+    known = star_attributes()
+    for fk, (dim, key) in FOREIGN_KEYS.items():
+        cols = [F.col(known[n][2]).alias(n) for n in names if known[n][0] == fk]
+        if cols:
+            fact = fact.join(small_side(dims[dim].select(F.col(key).alias(fk), *cols)), fk, "left")
+    return fact
+
+
+def count_by(fact: DataFrame, dims: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """Fact rows counted by any attributes: ``FACT_ATTRIBUTES`` and those of :func:`star_attributes`.
+
+    The fact is reduced to counts per key before the dimensions are joined.  Texts group by the match
+    rule and show their smallest spelling.  Refuses an unknown attribute or an empty list.
+    """
+    known = star_attributes()
+    if not by or (unknown := [a for a in by if a not in known and a not in FACT_ATTRIBUTES]):
+        raise ValueError(f"unknown attributes: {', '.join(unknown)}" if by else "name at least one attribute")
+    by = list(dict.fromkeys(by))
+    looked_up = [a for a in by if a in known]
+    keys = sorted({known[a][0] for a in looked_up}) + [a for a in by if a not in known]
+    rows = _with_attributes(fact.groupBy(*keys).agg(rows_count().alias("n")), dims, looked_up)
+    texts = [a for a in by if rows.schema[a].dataType == T.StringType()]
+    others = [F.col(a) for a in by if a not in texts]
+    return grouped(rows, texts, others, [F.sum("n").alias("complaints")]).select(*by, "complaints")
+
+
+def wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Each fact row with its two days and the attributes of the members that its keys name."""
+    names = [n for n, (fk, _, _) in star_attributes().items() if fk not in DATE_ROLES]
+    wide = _with_attributes(fact, dims, ["received_date", "sent_date", *names])
+    days = ["received_date", F.col("sent_date").alias("sent_to_company_date")]
+    return wide.select("complaint_id", "original_id", *days, *FACT_ATTRIBUTES, *names)
+
+
 def unresolved_fact_keys(fact: DataFrame) -> DataFrame:
     """Per foreign key column, fact rows where it is NULL, and the total fact rows."""
     cols = ["received_date_key", "sent_to_company_date_key", "product_id", "issue_id", "response_id", "zip_code_id"]
@@ -120,6 +175,27 @@ def company_timeliness(valid: DataFrame) -> DataFrame:
     return out.select("company", "complaints", "on_time_yes", "on_time_no", rate.cast("double").alias("timely_rate"))
 
 
+def issue_excess_by_company(valid: DataFrame) -> DataFrame:
+    """Complaints per company and issue against the number its mix of products explains.
+
+    A product's usual share of an issue is taken over all companies; the expected number sums that
+    share over all rows of the company.
+    """
+    cols = ["company", "product", "issue"]
+    counts = valid.groupBy(*[match_key(c).alias(_k(c)) for c in cols]).agg(rows_count().alias("n"), F.min("company").alias("company"), F.min("issue").alias("issue"))
+    product = Window.partitionBy("_k_product")
+    usual = counts.groupBy("_k_product", "_k_issue").agg(F.sum("n").alias("n")).select(
+        F.col("_k_product").alias("_p"), F.col("_k_issue").alias("_i"), (F.col("n") / F.sum("n").over(product)).alias("share")
+    )
+    mix = counts.groupBy("_k_company", "_k_product").agg(F.sum("n").alias("rows")).withColumnRenamed("_k_company", "_c")
+    names = [F.min(c).over(Window.partitionBy(_k(c))).alias(c) for c in ("company", "issue")]
+    pairs = counts.groupBy("_k_company", "_k_issue").agg(F.sum("n").alias("complaints"), F.min("company").alias("company"), F.min("issue").alias("issue"))
+    pairs = pairs.select("_k_company", "_k_issue", "complaints", *names)
+    explained = pairs.join(mix, F.expr("_k_company <=> _c")).join(usual, F.expr("_k_product <=> _p AND _k_issue <=> _i"))
+    out = explained.groupBy("_k_company", "_k_issue", "company", "issue", "complaints").agg(F.sum(F.col("rows") * F.col("share")).alias("expected"))
+    return out.select("company", "issue", "complaints", "expected", (F.col("complaints") / F.col("expected")).alias("ratio"))
+
+
 def dispute_rate_by_product(valid: DataFrame) -> DataFrame:
     d = match_key("consumer_disputed")
     out = grouped(

@@ -53,9 +53,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHE
     """A landed CSV file with a header, read with the declared schema (text stays text).
 
     Blanks around values are kept, an unquoted empty field is NULL and a quoted empty field
-    ("") is the empty text."""
-    return (
-        spark.read.schema(schema)
+    ("") is the empty text.  A record that does not fit the schema (too few or too many fields, an id
+    that is no number) keeps its original text in ``malformed``, and its other columns are NULL."""
+    landed = (
+        spark.read.schema(T.StructType([*schema, T.StructField("malformed", T.StringType())]))
+        .option("columnNameOfCorruptRecord", "malformed")
         .option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
@@ -68,6 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHE
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return landed.select(*[F.when(F.col("malformed").isNull(), F.col(c)).alias(c) for c in schema.names], "malformed")
 
 
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'

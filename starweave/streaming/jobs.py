@@ -2,8 +2,9 @@
 
 Each job reads ``complaints_delta.parquet`` of a data folder as a file stream, runs until all
 available input is processed (``availableNow``), and returns the final result read back from
-its sink.  Running state (aggregates, seen ids) lives in the streaming checkpoint below
-``spark.checkpoint.dir``.
+its sink.  Running state (aggregates, seen ids), outputs and the streaming checkpoint live in the
+folder ``root``.  Called again with the same ``root``, a job goes on where it stopped and reads only
+new input; without one it starts afresh below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from starweave.schemas import FACT_SCHEMA, STAGING_COLUMNS
 from starweave.sources import staging as stg
 from starweave.sources.staging import BATCHED_SCHEMA
 from starweave.sources.warehouse import scratch_folder
-from starweave.streaming.sink import EpochSink, complaint_stream
+from starweave.streaming.sink import EpochSink, complaint_stream, store_once
 
-DELTA_GLOB = "complaints_delta*"
+# A stream reads a folder or a glob; this one matches the table alone, be it a file or a folder.
+DELTA_GLOB = "complaints_delta.parque[t]"
 
 
 def _delta_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -60,8 +62,8 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    root = scratch_folder(spark, "stream_daily_counts")
+def stream_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, root: str | None = None) -> DataFrame:
+    root = root or scratch_folder(spark, "stream_daily_counts")
     sink = EpochSink(spark, f"{root}/out", DAILY_SCHEMA)
     _run(daily_counts_stream(_delta_stream(spark, data_dir, max_files)), lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     latest = sink.latest(["day", "_k_product"])
@@ -76,17 +78,17 @@ DEDUPE_SCHEMA = T.StructType(
 )
 
 
-def stream_dedupe_complaints(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_dedupe_complaints(spark: SparkSession, data_dir: str, max_files: int | None = None, root: str | None = None) -> DataFrame:
     """Each streamed complaint id once, unless the initial batch already loaded it.
 
-    The history is a static anti-join side (ids of valid initial rows); seen ids are the keys of
+    The history is a static anti-join side (ids of valid initial rows, stored once); seen ids are the keys of
     the streaming aggregation state, kept in the checkpoint."""
-    base = data_dir.rstrip("/")
-    history = valid_rows(stg.read_complaints(spark, f"{base}/complaints_initial.parquet")).select("complaint_id").distinct()
+    root = root or scratch_folder(spark, "stream_dedupe")
+    initial = valid_rows(stg.read_complaints(spark, f"{data_dir.rstrip('/')}/complaints_initial.parquet"))
+    history = store_once(initial.select("complaint_id").distinct(), f"{root}/history")
     valid = valid_rows(_delta_stream(spark, data_dir, max_files))
     fresh = valid.join(history, "complaint_id", "left_anti")
     agg = fresh.groupBy("complaint_id").agg(F.min("batch_no").cast("int").alias("first_batch"), F.count(F.lit(1)).alias("copies"))
-    root = scratch_folder(spark, "stream_dedupe")
     sink = EpochSink(spark, f"{root}/out", DEDUPE_SCHEMA)
     _run(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     return sink.latest(["complaint_id"])
@@ -105,12 +107,12 @@ NEW_MEMBER_SCHEMA = T.StructType(
 )
 
 
-def stream_new_members(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_new_members(spark: SparkSession, data_dir: str, max_files: int | None = None, root: str | None = None) -> DataFrame:
     """Product pairs the stream shows that the initial batch never had (NULL sub-products
     match each other here), with their first batch and row count."""
-    base = data_dir.rstrip("/")
-    initial = valid_rows(stg.read_complaints(spark, f"{base}/complaints_initial.parquet"))
-    history = initial.select(match_key("product").alias("_h_p"), match_key("sub_product").alias("_h_sp")).distinct()
+    root = root or scratch_folder(spark, "stream_new_members")
+    initial = valid_rows(stg.read_complaints(spark, f"{data_dir.rstrip('/')}/complaints_initial.parquet"))
+    history = store_once(initial.select(match_key("product").alias("_h_p"), match_key("sub_product").alias("_h_sp")).distinct(), f"{root}/history")
     valid = valid_rows(_delta_stream(spark, data_dir, max_files)).select(
         "batch_no", "product", "sub_product", match_key("product").alias("_k_p"), match_key("sub_product").alias("_k_sp")
     )
@@ -122,7 +124,6 @@ def stream_new_members(spark: SparkSession, data_dir: str, max_files: int | None
         F.min("batch_no").cast("int").alias("first_batch"),
         F.count(F.lit(1)).alias("rows"),
     )
-    root = scratch_folder(spark, "stream_new_members")
     sink = EpochSink(spark, f"{root}/out", NEW_MEMBER_SCHEMA)
     _run(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     return sink.latest(["_k_p", "_k_sp"]).select("product", "sub_product", "first_batch", "rows")
@@ -136,10 +137,13 @@ class StreamingDeltaLoad:
     """Applies delta batches to a warehouse as their rows stream in.
 
     Every micro-batch is first landed (committed per epoch).  A batch is complete once a later
-    batch number has been seen; complete batches that the warehouse has not committed yet are
-    then applied, in order, exactly as the batch delta load applies them.  When the stream has
-    no more input, :meth:`finish` applies the remaining batches.  Progress is the streaming
-    checkpoint plus the warehouse's own commit log, so a restart never applies a batch twice.
+    batch number has been seen; complete batches are then applied, in order, exactly as the batch
+    delta load applies them.  When the stream has no more input, :meth:`finish` applies the remaining
+    batches.  Rows that arrive after their batch was applied are appended by a further load of that
+    batch, so none is lost.
+
+    Progress is the streaming checkpoint plus the warehouse's own commit log: each load's record
+    holds the last landed epoch it covers, so a restart applies no row twice.
     """
 
     def __init__(self, wh, landing_root: str, options: cp.LoadOptions = cp.LoadOptions()) -> None:
@@ -147,48 +151,38 @@ class StreamingDeltaLoad:
         self.options = options
         self.landing = EpochSink(wh.spark, landing_root, LANDING_SCHEMA)
 
-    def _seen_max(self) -> int | None:
-        values = [int((r["added"] or {}).get("max_batch", -1)) for r in self.landing.epochs()]
-        values = [v for v in values if v >= 0]
-        return max(values) if values else None
-
-    def _landed_batches(self) -> set[int]:
-        out: set[int] = set()
-        for r in self.landing.epochs():
-            out.update(int(k[4:]) for k in (r["added"] or {}) if k.startswith("has_"))
-        return out
-
-    def _apply_upto(self, last: int | None) -> None:
-        """Apply every landed batch up to ``last`` that the warehouse has not committed."""
-        if last is None:
-            return
-        todo = sorted(b for b in self._landed_batches() if b <= last and b not in self.wh.completed_batches())
-        if not todo:
-            return
-        landed = self.landing.read()
-        for b in todo:
-            cp.apply_delta_batch(self.wh, landed.where(F.col("batch_no") == b).select(*STAGING_COLUMNS), b, self.options)
+    def _landed(self) -> dict[int, int]:
+        """The last landed epoch with rows of each batch."""
+        return {int(k[4:]): r["batch_no"] for r in self.landing.epochs() for k in (r["added"] or {}) if k.startswith("has_")}
+
+    def _covered(self) -> dict[int, int]:
+        """The last landed epoch that each batch's loads cover."""
+        return {r["batch_no"]: int((r["added"] or {}).get("landed_epoch", -1)) for r in self.wh.loads()}
+
+    def _apply_upto(self, last: int) -> None:
+        """Apply the landed rows of every batch up to ``last`` that no load covers yet."""
+        landed, covered = self._landed(), self._covered()
+        for b in sorted(b for b in landed if b <= last and landed[b] > covered.get(b, -1)):
+            rows = self.landing.read(after=covered.get(b, -1)).where(F.col("batch_no") == b).select(*STAGING_COLUMNS)
+            cp.apply_delta_batch(self.wh, rows, b, self.options, late=b in covered, notes={"landed_epoch": landed[b]})
             self.wh = cp.open_warehouse(self.wh.spark, self.wh.root)
 
     def on_batch(self, df: DataFrame, epoch_id: int) -> None:
         batches = [r[0] for r in df.select("batch_no").distinct().collect()]
-        extra = {"max_batch": max(batches) if batches else -1}
-        extra.update({f"has_{b}": 1 for b in batches})
-        self.landing.write(df, epoch_id, extra)
-        seen = self._seen_max()
-        if seen is not None:
-            self._apply_upto(seen - 1)
+        self.landing.write(df, epoch_id, {f"has_{b}": 1 for b in batches})
+        self._apply_upto(max(self._landed(), default=0) - 1)
 
     def finish(self) -> None:
-        self._apply_upto(self._seen_max())
+        self._apply_upto(max(self._landed(), default=0))
 
 
-def stream_delta_load(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_delta_load(spark: SparkSession, data_dir: str, max_files: int | None = None, root: str | None = None) -> DataFrame:
     """Initial load, then the delta batches applied from a stream; returns the whole fact."""
     base = data_dir.rstrip("/")
-    root = scratch_folder(spark, "stream_delta_load")
+    root = root or scratch_folder(spark, "stream_delta_load")
     wh = cp.open_warehouse(spark, f"{root}/warehouse")
-    cp.initial_load(wh, stg.read_complaints(spark, f"{base}/complaints_initial.parquet"), stg.read_zip_list(spark, f"{base}/zip_directory.parquet"))
+    if not wh.loads():
+        cp.initial_load(wh, stg.read_complaints(spark, f"{base}/complaints_initial.parquet"), stg.read_zip_list(spark, f"{base}/zip_directory.parquet"))
     loader = StreamingDeltaLoad(cp.open_warehouse(spark, wh.root), f"{root}/landing")
     _run(_delta_stream(spark, data_dir, max_files), loader.on_batch, f"{root}/checkpoint", mode="append")
     loader.finish()

@@ -27,6 +27,15 @@ def complaint_stream(spark: SparkSession, path: str, max_files: int | None = Non
     return reader.parquet(path)
 
 
+def store_once(df: DataFrame, root: str) -> DataFrame:
+    """``df`` as stored under ``root``; written only if no earlier run has committed it there, so a
+    stream and its restarts read one fixed table instead of computing ``df`` in every micro-batch."""
+    sink = EpochSink(df.sparkSession, root, df.schema)
+    if not sink.epochs():
+        sink.write(df, 0)
+    return sink.read()
+
+
 class EpochSink:
     """Micro-batch outputs of one stream, committed per epoch under ``root``."""
 
@@ -49,9 +58,10 @@ class EpochSink:
             last[r["batch_no"]] = r
         return [last[e] for e in sorted(last)]
 
-    def read(self, with_epoch: bool = False) -> DataFrame:
-        """All committed outputs; with ``with_epoch`` each row carries its ``epoch``."""
-        recs = [r for r in self.epochs() if (r["folders"] or {}).get("out")]
+    def read(self, with_epoch: bool = False, after: int = -1) -> DataFrame:
+        """The committed outputs of epochs later than ``after``; with ``with_epoch`` each row carries
+        its ``epoch``."""
+        recs = [r for r in self.epochs() if r["batch_no"] > after and (r["folders"] or {}).get("out")]
         df = self.store._read_folders("out", [r["folders"]["out"] for r in recs], with_load=with_epoch)
         if not with_epoch:
             return df

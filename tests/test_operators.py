@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from golden import land
 from starweave import jobs
 from starweave.functions.dates import date_form, parse_day
 from starweave.functions.text import encode_flag, match_key
@@ -35,12 +37,31 @@ def test_distributed_keys_equal_row_number(spark):
         assert keys == list(range(11, 11 + df.count()))
 
 
-def test_small_path_matches_distributed_path(spark):
-    df = _skewed(spark, 3)
-    order = ["a", "b", "c", "ident"]
-    small = assign_surrogate_keys(df, "k", order)
-    big = assign_surrogate_keys(df, "k", order, partitions=6)
-    assert sorted(small.collect(), key=repr) == sorted(big.collect(), key=repr)
+def test_report_by_any_attributes(spark, scratch):
+    folder = land(spark, scratch)
+    facts = jobs.publish_wide_table(spark, folder)
+    assert facts.count() == facts.select("complaint_id").distinct().count() == jobs.loaded_warehouse(spark, folder).rows("fact_complaint")
+    got = {tuple(r) for r in jobs.report_by_attributes(spark, folder, ["sent_year", "product", "company"]).collect()}
+    rows = facts.groupBy(F.year("sent_to_company_date"), "product", "company").count().collect()
+    assert got == {tuple(r) for r in rows}
+    for by in ([], ["product", "price"]):
+        with pytest.raises(ValueError):
+            jobs.report_by_attributes(spark, folder, by)
+
+
+def test_issue_excess(spark):
+    from starweave.plans import reports
+
+    rows = [("A", "card", "fee"), ("a ", "Card", "fee"), ("B", "card", "fraud"), ("B", "card", None), ("C", None, "fee")]
+    got = {(r.company, r.issue): (r.complaints, r.expected, r.ratio) for r in reports.issue_excess_by_company(spark.createDataFrame(rows, "company string, product string, issue string")).collect()}
+    assert got == {("A", "fee"): (2, 1.0, 2.0), ("B", "fraud"): (1, 0.5, 2.0), ("B", None): (1, 0.5, 2.0), ("C", "fee"): (1, 1.0, 1.0)}
+
+
+def test_calendar_coverage(spark, scratch):
+    # The first batch covers 25 February to 1 March; the delta rows of 5 and 6 March add two days.
+    folder = land(spark, scratch)
+    got = {tuple(r) for r in jobs.calendar_coverage_by_batch(spark, folder).select("batch_no", "days_added", "days_missing").collect()}
+    assert got == {(0, 4, 1), (1, 2, 0)}
 
 
 def test_date_forms(spark):

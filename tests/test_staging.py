@@ -19,12 +19,21 @@ def test_csv_landing_keeps_text_exactly(spark, scratch):
     writer = spark.createDataFrame(rows, STAGING_SCHEMA).coalesce(1).write.option("header", "true")
     writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(f"{scratch}/landed.csv")
     back = stg.read_csv(spark, f"{scratch}/landed.csv")
-    assert back.schema == STAGING_SCHEMA
+    assert back.columns == [*STAGING_COLUMNS, "malformed"] and back.drop("malformed").schema == STAGING_SCHEMA
     got = {r.complaint_id: (r.zip_code, r.company, r.city) for r in back.collect()}
     assert got[1][0] == "01234" and got[2][1] == " Acme "
     assert got[2][0] == "" and got[2][2] is None
 
 
+def test_csv_records_that_do_not_fit_keep_their_text(spark, scratch):
+    # Made-up landed file: a good record, one cut short, one with a field too many, one without a number.
+    rest = "," * (len(STAGING_COLUMNS) - 2)
+    lines = [",".join(STAGING_COLUMNS), f"1,a{rest}", "2,a", f"3,a{rest},b", f"x,a{rest}"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{scratch}/landed.csv")
+    got = {(r.complaint_id, r.date_received, r.malformed) for r in stg.read_csv(spark, f"{scratch}/landed.csv").collect()}
+    assert got == {(1, "a", None), *((None, None, line) for line in lines[2:])}
+
+
 def test_reset_twice_leaves_empty_tables(spark, scratch):
     folder = land(spark, scratch)
     wh = cp.open_warehouse(spark, scratch_folder(spark, "reset"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import DELTA, land
 from starweave import jobs
@@ -29,19 +30,29 @@ def three_batches(spark, scratch):
     return land(spark, scratch, delta=DELTA, delta_batches=BATCHES)
 
 
-def test_interrupted_batch_leaves_core_unchanged_and_resumes(spark, three_batches):
+class Stopped(Exception):
+    """Stands for a crash inside a load."""
+
+
+def test_interrupted_batch_leaves_core_unchanged_and_resumes(spark, three_batches, monkeypatch):
     reference = _fresh(spark, three_batches)
     cp.delta_load(reference, jobs.delta_rows(spark, three_batches))
 
     wh = _fresh(spark, three_batches)
     delta = jobs.delta_rows(spark, three_batches)
-    with pytest.raises(cp.LoadInterrupted):
-        cp.delta_load(wh, delta, stop_at=(2, "facts"))
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        cp.delta_load(wh, delta, [1])
+        patch.setattr(cp, "_verify", stop)  # the facts of batch 2 are written, but not committed
+        cp.delta_load(wh, delta)
     reopened = cp.open_warehouse(spark, wh.root)
     assert reopened.completed_batches() == {0, 1}
     assert reopened.table("fact_complaint").count() == 7  # batch 2 is invisible
-    with pytest.raises(cp.LoadInterrupted):
-        cp.delta_load(reopened, delta, stop_at=(3, "committed"))
+    cp.delta_load(reopened, delta, [2])
+    reopened.stage("stg_complaints", delta.where("batch_no = 3"))  # staged, then stopped
     again = cp.open_warehouse(spark, wh.root)
     cp.delta_load(again, delta)
     final = cp.open_warehouse(spark, wh.root)
@@ -50,6 +61,26 @@ def test_interrupted_batch_leaves_core_unchanged_and_resumes(spark, three_batche
     assert cp.core_row_counts(final) == cp.core_row_counts(reference)
 
 
+@pytest.mark.parametrize(
+    ("problem", "change"),
+    [
+        ("is not unique", lambda df: df.withColumn("complaint_id", F.when(F.col("complaint_id") == 8, 7).otherwise(F.col("complaint_id")))),
+        ("company holds NULL", lambda df: df.withColumn("company", F.lit(None).cast("string"))),
+        ("is wider than", lambda df: df.withColumn("company", F.repeat(F.lit("x"), 500))),
+        ("product_id has no parent", lambda df: df.withColumn("product_id", F.lit(99))),
+    ],
+)
+def test_broken_facts_reject_a_load(spark, three_batches, monkeypatch, problem, change):
+    wh = _fresh(spark, three_batches)
+    before = _fact(wh)
+    number = cp.number_facts
+    monkeypatch.setattr(cp, "number_facts", lambda *a, **b: change(number(*a, **b)))
+    delta = jobs.delta_rows(spark, three_batches).drop("batch_no")
+    with pytest.raises(cp.LoadRejected, match=problem):
+        cp.apply_delta_batch(wh, delta, 1)
+    assert _fact(cp.open_warehouse(spark, wh.root)) == before
+
+
 def test_batches_are_not_applied_twice(spark, three_batches):
     wh = _fresh(spark, three_batches)
     cp.delta_load(wh, jobs.delta_rows(spark, three_batches))

@@ -38,6 +38,19 @@ def test_streamed_delta_load_equals_batch_load(spark, scratch):
     assert got == want
 
 
+def test_rows_after_their_batch_was_applied_are_appended(spark, scratch):
+    folder = land(spark, f"{scratch}/landed", delta=DELTA[:1])
+    late = land(spark, f"{scratch}/late", delta=DELTA[1:])
+    root = f"{scratch}/stream"
+    more = spark.read.schema(BATCHED_SCHEMA).parquet(f"{late}/complaints_delta.parquet")
+    assert stream_jobs.stream_delta_load(spark, folder, root=root).where("original_id > 5").count() == 0
+    more.write.mode("append").parquet(f"{folder}/complaints_delta.parquet")
+    once = stream_jobs.stream_delta_load(spark, folder, root=root)
+    assert sorted(r.original_id for r in once.where("original_id > 5").collect()) == [6, 7]
+    again = stream_jobs.stream_delta_load(spark, folder, root=root)  # nothing new: nothing is applied twice
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
 def test_stream_counts_match_batch_counts(spark, data_root):
     folder = f"{data_root}/sf0.001"
     streamed = sorted(tuple(r) for r in stream_jobs.stream_daily_counts(spark, folder).collect())
