@@ -6,8 +6,8 @@ scale with the data and run inside Spark's code-generated stages:
 * dispute scoring is a categorical naive Bayes model: per feature value, smoothed counts of
   disputed and undisputed training rows (one aggregation per feature), turned into log-odds
   weights and summed per scored row through small broadcast lookups;
-* the monthly forecast fits a least-squares trend per product (closed form from sums) times a
-  month-of-year seasonal index;
+* the monthly forecast is a faded mean of each product's months (closed form from sums) times a
+  month-of-year index;
 * anomalies compare each company-day with the mean and spread of the company's previous
   28 days (a range window over per-day counts, days without complaints counting as zero).
 """
@@ -106,50 +106,44 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "p_disp
 
 
 # ------------------------------------------------------------------ forecast
-HISTORY_MONTHS = 36
+# Months after which a month of history weighs half as much in a product's level.
+HALF_LIFE_MONTHS = 12
 
 
 def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast complaints per product and month over the delta period.
 
-    History: valid rows of the first batch, counted per product group and received month.  Per
-    product, a linear trend is fitted over the last ``HISTORY_MONTHS`` months of history and
-    scaled by a month-of-year seasonal index (mean of that calendar month over the mean of all
-    months).  The delta period runs from the month after the last history month to the last
-    received month of the delta batches.  Output also carries the actual count of delta rows
-    received in that month, so the forecast can be scored.
+    History: valid rows of the first batch, counted per product group and received month.  A
+    product's level is the mean of all its months since its first complaint, recent ones weighing
+    more and months without complaints counting as zero.  It is scaled by a month-of-year index over
+    all products (mean of that calendar month over the mean of all months).  The delta period runs
+    from the month after the last history month to the last received month of the delta batches.
+    Output also carries the actual count of delta rows received in that month, so the forecast can
+    be scored.
     """
     base = data_dir.rstrip("/")
     hist = valid_rows(stg.read_complaints(spark, f"{base}/complaints_initial.parquet"))
     delta = valid_rows(stg.read_complaints(spark, f"{base}/complaints_delta.parquet", batched=True))
     monthly = hist.groupBy(match_key("product").alias("_k_product"), month_of("received").alias("month")).agg(rows_count().alias("n"))
-    t = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("double")
     last = monthly.agg(F.max("month")).first()[0]
     end = delta.agg(F.max(month_of("received"))).first()[0]
     if last is None or end is None:
         return spark.createDataFrame([], "product string, month date, forecast double, actual long")
-    recent = monthly.where(F.col("month") > F.add_months(F.lit(last), -HISTORY_MONTHS))
-    fit = recent.withColumn("t", t).groupBy("_k_product").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.sum("t").alias("st"),
-        F.sum("n").alias("sn"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("n")).alias("stn"),
-    )
-    denom = F.col("m") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("m") * F.col("stn") - F.col("st") * F.col("sn")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("b", slope).withColumn("a", (F.col("sn") - F.col("b") * F.col("st")) / F.col("m"))
-    season = monthly.withColumn("moy", F.month("month")).groupBy("_k_product", "moy").agg(F.avg("n").alias("moy_avg"))
-    level = monthly.groupBy("_k_product").agg(F.avg("n").alias("all_avg"))
-    season = season.join(level, "_k_product").select("_k_product", "moy", (F.col("moy_avg") / F.col("all_avg")).alias("index"))
+    fade = 0.5 ** (1 / HALF_LIFE_MONTHS)
+    age = F.months_between(F.lit(last), "month")
+    # The weights of a product's months, with or without complaints, add up to a geometric series.
+    weights = (1 - F.pow(F.lit(fade), F.max(age) + 1)) / (1 - fade)
+    level = monthly.groupBy("_k_product").agg((F.sum(F.col("n") * F.pow(F.lit(fade), age)) / weights).alias("level"))
+    totals = monthly.groupBy("month").agg(F.sum("n").alias("n"))
+    season = totals.groupBy(F.month("month").alias("moy")).agg(F.avg("n").alias("moy_avg"))
+    season = season.crossJoin(totals.agg(F.avg("n").alias("all_avg"))).select("moy", (F.col("moy_avg") / F.col("all_avg")).alias("index"))
 
     actual = delta.groupBy(match_key("product").alias("_k_product"), month_of("received").alias("month")).agg(rows_count().alias("actual"))
-    # One row per (product, forecast month): the product's fit with the months as an array.
+    # One row per (product, forecast month): the product's level with the months as an array.
     months = F.sequence(F.add_months(F.lit(last), 1), F.lit(end), F.expr("INTERVAL 1 MONTH"))
-    grid = fit.select("_k_product", "a", "b", F.explode(months).alias("month"))
-    grid = grid.withColumn("moy", F.month("month")).join(season, ["_k_product", "moy"], "left")
-    value = (F.col("a") + F.col("b") * t) * F.coalesce(F.col("index"), F.lit(1.0))
-    out = grid.select("_k_product", "month", F.greatest(value, F.lit(0.0)).alias("forecast"))
+    grid = level.select("_k_product", "level", F.explode(months).alias("month"))
+    grid = grid.withColumn("moy", F.month("month")).join(season, "moy", "left")
+    out = grid.select("_k_product", "month", (F.col("level") * F.coalesce("index", F.lit(1.0))).alias("forecast"))
     out = out.join(actual, ["_k_product", "month"], "left").withColumn("actual", F.coalesce("actual", F.lit(0)).cast("long"))
     names = spellings(hist.unionByName(delta, allowMissingColumns=True), "product")
     return out.join(names, "_k_product", "left").select("product", "month", F.col("forecast").cast("double"), "actual")

@@ -105,3 +105,10 @@ def test_forecast_covers_the_delta_period_with_actual_counts(spark, data_root):
     last = jobs.valid_initial(spark, folder).agg(F.max(F.trunc("received", "month"))).first()[0]
     first = dt.date(last.year + last.month // 12, last.month % 12 + 1, 1)
     assert min(months) == first and len({r.product for r in out}) * len(months) == len(out)
+
+    # Closer than last year's count of the same month.
+    past: dict[tuple, int] = {}
+    for r in jobs.valid_initial(spark, folder).select(match_key("product").alias("k"), F.trunc("received", "month").alias("m")).collect():
+        past[(r.k, r.m)] = past.get((r.k, r.m), 0) + 1
+    known = [(r.forecast, r.actual, past.get((r.product.lower().rstrip(" "), r.month.replace(year=last.year)), 0)) for r in out]
+    assert sum(abs(f - n) for f, n, _ in known) < sum(abs(p - n) for _, n, p in known)
