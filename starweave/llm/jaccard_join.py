@@ -78,16 +78,17 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def signature(own: np.ndarray) -> np.ndarray:
-    """Hashes of which any two linked sets have one in common.
+    """Hashes of which any two different linked sets have one in common.
 
     A signature is built from pairs of shingles that are neighbours in hash order.  With c common
     shingles, a single one of a set breaks two of its pairs, and one of the other set breaks one.  Of
     n - 1 pairs at least n - 1 - n / 2 remain in linked sets, so the smallest n / 2 + 1 of them hold a
     common one.  Pairs are much rarer than shingles, of which boilerplate gives many texts the same.
+    Sets of one or two shingles only link with equal sets and need no signature.
     """
     n = len(own)
-    if n < 8:  # the smallest shingles, by the same argument
-        return own[: n - math.ceil(0.75 * n) + 1]
+    if n < 3:
+        return own[:0]
     pairs = own[:-1] * _ODD[1] + own[1:]
     pairs ^= pairs >> np.uint64(31)
     pairs *= _ODD[2]

@@ -181,6 +181,17 @@ def brute_components(rows):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_linked_sets_share_a_signature_hash():
+    draw = np.random.default_rng(8)
+    for common in range(3, 40):
+        for more in range(1, common // 3 + 1):
+            for first in range(more + 1):
+                for _ in range(5):
+                    hashes = draw.integers(0, 1 << 63, common + more, "u8")
+                    a, b = np.sort(hashes[: common + first]), np.sort(np.delete(hashes, np.s_[common : common + first]))
+                    assert np.intersect1d(jaccard_join.signature(a), jaccard_join.signature(b)).size, (len(a), len(b))
+
+
 @pytest.mark.parametrize("tree", [1 << 22, 300])
 def test_near_duplicates_by_brute_force(spark, texts, monkeypatch, tree):
     monkeypatch.setattr(jaccard_join, "TREE_SHINGLES", tree)  # the small one cuts groups into many trees
@@ -192,6 +203,10 @@ def test_near_duplicates_by_brute_force(spark, texts, monkeypatch, tree):
             for _ in range(draw.randrange(9)):
                 own[draw.randrange(len(own))] = f"w{draw.random()}"
             rows.append((len(rows), " ".join(own[draw.randrange(12) :])))
+    for size in range(1, 13):  # short texts and the same with words appended
+        for longer in range(size, 13):
+            words = [f"s{size}-{longer}-{k}" for k in range(longer + 4)]
+            rows += [(len(rows), " ".join(words[: size + 4])), (len(rows) + 1, " ".join(words))]
     got = jaccard_join.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_components(rows)
 
