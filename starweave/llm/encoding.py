@@ -74,7 +74,7 @@ class Encoder:
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        if piece[1:].isalpha():  # one word
+        if piece.removeprefix(" ").isalpha():  # one word; after other characters, as in 'the, the splitter may cut
             return self._remember(piece, self._word(piece.encode().decode("latin-1").translate(self._LETTERS)))
         words = [w for w, _ in self.splitter.pre_tokenize_str(piece)]
         return self._remember(piece, b"".join([self.memo.get(_AS_LETTERS + w) or self._remember(_AS_LETTERS + w, self._word(w)) for w in words]))

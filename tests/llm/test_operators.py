@@ -68,6 +68,14 @@ def ids_of(data: bytes) -> list[int]:
     return np.frombuffer(data, encoding.ID_TYPE).tolist()
 
 
+@pytest.mark.parametrize("text", ["'the", "'secret", "a line\n'result of", "\t'many", "'s", "'ll", "(word", "1st", "\"quoted", "one 'two", "é", " x"])
+def test_words_after_other_characters_encode_as_the_tokenizer_does(definition, text):
+    from tokenizers import Tokenizer
+
+    want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert ids_of(encoding.Encoder(definition)([text.encode()])[0]) == want
+
+
 def test_token_files_round_trip(spark, docs, encoded, definition, scratch):
     token_files.write_token_files(docs, f"{scratch}/t", definition, end_id=2)
     start, want = 0, []
