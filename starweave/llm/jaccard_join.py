@@ -19,7 +19,7 @@ from starweave.operators.lookups import small_side
 from starweave.sources.warehouse import scratch_folder
 
 SHINGLE_WORDS = 5
-_SETS = "doc long, n_shingles long, set_id long"
+_SETS = "doc long, place long, n_shingles long, set_id long"
 #: Two sets link when 100 * common >= 75 * union, that is 7 * common >= 3 * (size + other size).
 #: Shingles that one tree holds at most, but for a single larger text.
 TREE_SHINGLES = 1 << 22
@@ -100,12 +100,12 @@ def _set_id(own: np.ndarray) -> int | None:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, n_shingles and set_id of every document; equal sets have one id, empty ones none."""
+    """doc, place, n_shingles and set_id of every document; equal sets have one id, empty ones none."""
     for batch in batches:
         for part, texts in slices(batch, "text"):
             own = [shingle_set(t) for t in texts]
-            columns = [part.column("doc"), pa.array([len(s) for s in own], pa.int64()), pa.array(map(_set_id, own), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_shingles", "set_id"])
+            columns = [part.column("doc"), part.column("place"), pa.array([len(s) for s in own], pa.int64()), pa.array(map(_set_id, own), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "place", "n_shingles", "set_id"])
 
 
 def _signatures(docs: DataFrame, parts: int) -> DataFrame:
@@ -235,10 +235,11 @@ def _links(table: pa.Table) -> pa.Table:
 
 
 def _trees(groups: DataFrame) -> DataFrame:
-    """Divide candidate groups (root, set_id, doc, n_shingles) into trees of bounded size.
+    """Divide candidate groups (root, set_id, place, n_shingles) into trees of bounded size.
 
     A group that fits is one tree.  A larger one is cut by size of set, then by hash, and each two
-    parts whose sizes can link make a tree with two sides.  Returns unit, side, set_id and doc.
+    parts whose sizes can link make a tree with two sides.  Returns unit, side, set_id, place
+    and n_shingles.
     """
     size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(1.34)).cast("long")  # linked: at most 1 apart
     total = groups.groupBy("root").agg(F.sum("n_shingles").alias("total"))
@@ -252,7 +253,7 @@ def _trees(groups: DataFrame) -> DataFrame:
     sides = pairs.select("unit", "root", "size", "part", F.lit(0).alias("side")).union(
         pairs.where("size != size2 OR part != part2").select("unit", "root", "size2", "part2", F.lit(1))
     )
-    return placed.join(sides, ["root", "size", "part"]).select("unit", "side", "set_id", "doc", "n_shingles")
+    return placed.join(sides, ["root", "size", "part"]).select("unit", "side", "set_id", "place", "n_shingles")
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,10 +265,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns id_col, n_shingles and component_id, the smallest id that links reach from the document.
     Null and empty texts have no shingles and only their own id.  Ids may repeat.  Documents without an
-    id only link with equal texts.
+    id link like others; a group in which none has an id has no component_id.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near_duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    source = source.withColumn("place", F.coalesce("doc", F.xxhash64("text")))  # finds a set's text again
     source.mapInArrow(_sets, _SETS).write.parquet(f"{folder}/sets")
     rows = spark.read.schema(_SETS).parquet(f"{folder}/sets")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -275,14 +277,15 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     meetings = blocks.repartition(partitions, "part").mapInArrow(_meetings, "a long, b long")
     candidates = connected_components(meetings)
 
-    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
+    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.coalesce(F.min("doc"), F.min("place")).alias("place"), F.first("n_shingles").alias("n_shingles"))
     trees = _trees(candidates.join(sets, candidates["node"] == sets["set_id"]).drop("node"))
     trees.write.parquet(f"{folder}/trees")
     trees = spark.read.schema(trees.schema).parquet(f"{folder}/trees")
     weight, n = trees.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
     bundles = max(partitions, -(-weight // TREE_SHINGLES))
-    work = source.join(small_side(trees, n), "doc").select(F.expr(f"pmod(unit, {bundles}L)").alias("bundle"), "unit", "side", "set_id", "text")
-    links = work.groupBy("bundle").applyInArrow(_links, "a long, b long")
+    work = source.join(small_side(trees, n), "place").select("doc", F.expr(f"pmod(unit, {bundles}L)").alias("bundle"), "unit", "side", "set_id", "text")
+    copies = work.where("doc IS NULL").dropDuplicates(["unit", "side", "set_id"])  # equal texts without an id share a place
+    links = work.where("doc IS NOT NULL").union(copies).drop("doc").groupBy("bundle").applyInArrow(_links, "a long, b long")
     roots = connected_components(links)
 
     grouped = rows.join(roots, rows["set_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -219,6 +219,14 @@ def test_near_duplicates_by_brute_force(spark, texts, monkeypatch, tree):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_components(rows)
 
 
+def test_near_duplicates_link_through_a_text_without_id(spark):
+    words = [f"w{k}" for k in range(28)]
+    first, between, last = (" ".join(words[k : k + 24]) for k in (0, 2, 4))  # only neighbours are similar enough
+    rows = [(4, first), (None, between), (None, between), (9, last), (None, "something else")]
+    got = jaccard_join.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 1, 0), (0, 20, 4), (0, 20, 4), (4, 20, 4), (9, 20, 4)]
+
+
 def test_components_of_a_chain_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90), (70, 70)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
