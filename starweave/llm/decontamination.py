@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starweave.operators.lookups import small_side
 
 #: Words in a shingle; least weighted similarity of a leak; most fingerprint bits that may differ.
-SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.75, 15
-#: Fingerprints have 64 bits in 8 blocks.  If at most 15 bits differ, some block differs in 0 or 1.
-BLOCKS, BLOCK_BITS = 8, 8
+SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.75, 23
+#: Fingerprints have 64 bits in 8 blocks.  If at most 23 bits differ, some block differs in 2 or fewer.
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
 
 
 def _shingles(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,45 +40,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     """Pairs of a document and a benchmark item that it holds, in whole or nearly so.
 
     Every window of a document that is as long as an item and shares a shingle with it in place is
-    fingerprinted.  Windows without a common shingle have similarity 0 and can't be leaks.  Block
-    tables find all fingerprints of items within ``RADIUS`` bits, and the weighted similarity of the
-    shingles decides: it must reach ``SIMILARITY``.
+    compared with this item.  Such a window can also hold an item of another length, so it is
+    fingerprinted too, and block tables find all items within ``RADIUS`` bits.  The weighted
+    similarity of the shingles decides: it must reach ``SIMILARITY``.
 
     Returns id_col, item_col, similarity (of the best window) and first_word (where it starts).
     Null texts, texts and items of under five words, and empty tables give no pairs; repeated
     documents and items each give theirs.
     """
-    items = _shingles(benchmark, item_col, text_col).withColumn("print", _fingerprint("shingles"))
-    places = items.select(F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("offset", "shingle")).distinct()
+    items = _shingles(benchmark, item_col, text_col).withColumnsRenamed({"id": "item", "shingles": "item_shingles"})
+    items = items.withColumn("item_hash", F.xxhash64("item_shingles")).withColumn("print", _fingerprint("item_shingles"))
+    places = items.select("item_hash", F.size("item_shingles").alias("length"), F.posexplode_outer("item_shingles").alias("offset", "shingle")).distinct()
     # The outer form keeps Spark from computing the shingles once more to filter empty lists.
     at = _shingles(docs, id_col, text_col).select("id", "shingles", F.posexplode_outer("shingles").alias("position", "shingle"))
     start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
     windows = (
         at.join(small_side(places), "shingle")
-        .select("id", start.alias("start"), "length", F.slice("shingles", start + 1, F.col("length")).alias("window"))
+        .select("id", start.alias("start"), "length", "item_hash", F.slice("shingles", start + 1, F.col("length")).alias("window"))
         .groupBy("id", "start", "length")
-        .agg(F.first("window").alias("window"))
+        .agg(F.first("window").alias("window"), F.collect_set("item_hash").alias("sharing"))
         .withColumn("print", _fingerprint("window"))
     )
 
-    def block(k: int | str) -> str:
-        return f"int(shiftrightunsigned(print, {BLOCK_BITS} * {k}) & {(1 << BLOCK_BITS) - 1}L)"
+    # Keys are a block's number and value, or BLOCKS and the hash of an item that shares a shingle in place.
+    def keys(flips: str, hashes: str) -> Column:
+        value = f"shiftrightunsigned(print, {BLOCK_BITS} * k) & {(1 << BLOCK_BITS) - 1}L"
+        blocks = f"flatten(transform(sequence(0, {BLOCKS - 1}), k -> transform({flips}, flip -> struct(k AS block, ({value}) ^ flip AS value))))"
+        return F.inline(F.expr(f"concat({blocks}, transform({hashes}, h -> struct({BLOCKS} AS block, h AS value)))"))
 
-    near = f"concat(array(0), transform(sequence(0, {BLOCK_BITS - 1}), b -> shiftleft(1, b)))"
-    index = (
-        items.withColumnsRenamed({"id": "item", "print": "item_print", "shingles": "item_shingles"})
-        .withColumn("print", F.col("item_print"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-        .withColumn("flip", F.explode(F.expr(near)))
-        .select("item", "item_print", "item_shingles", "block", F.expr(f"{block('block')} ^ flip").alias("value"))
-    )
-    keyed = windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn("value", F.expr(block("block")))
-    differ = "print ^ item_print"
+    near = f"filter(sequence(0L, {(1 << BLOCK_BITS) - 1}L), x -> bit_count(x) <= {BLOCK_RADIUS})"
+    index = items.select("item", "item_hash", F.col("print").alias("item_print"), keys(near, "array(item_hash)"))
     pairs = (
-        keyed.join(small_side(index), ["block", "value"])
-        .where(F.expr(f"bit_count({differ}) <= {RADIUS}"))
-        .groupBy("id", "start", "length", "item", "item_print")  # a pair can agree in several blocks
-        .agg(F.first("window").alias("window"), F.first("item_shingles").alias("item_shingles"))
+        windows.select("id", "start", "length", "window", "print", keys("array(0L)", "sharing"))
+        .join(small_side(index), ["block", "value"])
+        .where(F.expr(f"block = {BLOCKS} OR bit_count(print ^ item_print) <= {RADIUS}"))
+        .groupBy("id", "start", "length", "item", "item_hash")  # a pair can agree in several keys
+        .agg(F.first("window").alias("window"))
+        .join(small_side(items.select("item_hash", "item_shingles").dropDuplicates(["item_hash"])), "item_hash")
     )
     return (
         pairs.withColumn("similarity", _similarity("item_shingles", "window"))

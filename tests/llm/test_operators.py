@@ -175,6 +175,14 @@ def test_leaks(spark, texts):
     assert {r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()} == {i for i, _ in rows} - {100, 101, 103}
 
 
+def test_every_item_with_a_changed_word_is_a_leak(spark):
+    items = [(i, sentence(1000 + i, 60).split()[:40]) for i in range(300)]
+    docs = [(i, " ".join(["before", *words[:20], "changed", *words[21:], "after"])) for i, words in items]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i, _ in items}
+
+
 def brute_components(rows):
     sets = {}
     for i, text in rows:
