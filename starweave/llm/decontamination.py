@@ -57,7 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     windows = (
         at.join(small_side(places), "shingle")
         .select("id", start.alias("start"), "length", "item_hash", F.slice("shingles", start + 1, F.col("length")).alias("window"))
-        .groupBy("id", "start", "length")
+        .groupBy("id", "start", "length", F.xxhash64("window").alias("window_hash"))  # rows of one id can differ
         .agg(F.first("window").alias("window"), F.collect_set("item_hash").alias("sharing"))
         .withColumn("print", _fingerprint("window"))
     )
@@ -71,10 +71,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     near = f"filter(sequence(0L, {(1 << BLOCK_BITS) - 1}L), x -> bit_count(x) <= {BLOCK_RADIUS})"
     index = items.select("item", "item_hash", F.col("print").alias("item_print"), keys(near, "array(item_hash)"))
     pairs = (
-        windows.select("id", "start", "length", "window", "print", keys("array(0L)", "sharing"))
+        windows.select("id", "start", "length", "window_hash", "window", "print", keys("array(0L)", "sharing"))
         .join(small_side(index), ["block", "value"])
         .where(F.expr(f"block = {BLOCKS} OR bit_count(print ^ item_print) <= {RADIUS}"))
-        .groupBy("id", "start", "length", "item", "item_hash")  # a pair can agree in several keys
+        .groupBy("id", "start", "length", "window_hash", "item", "item_hash")  # a pair can agree in several keys
         .agg(F.first("window").alias("window"))
         .join(small_side(items.select("item_hash", "item_shingles").dropDuplicates(["item_hash"])), "item_hash")
     )

@@ -183,6 +183,15 @@ def test_every_item_with_a_changed_word_is_a_leak(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i, _ in items}
 
 
+def test_leaks_in_rows_that_share_an_id(spark):
+    words = sentence(77, 60).split()[:40]
+    whole, part = " ".join(words), " ".join(words[:12] + [f"other{k}" for k in range(28)])
+    rows = [(i, text) for i in range(8) for text in ((whole, part) if i % 2 else (part, whole))] + [(None, part), (None, whole), (90, part)]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, whole)], "item_id long, text string")
+    got = decontamination.find_leaks(docs.coalesce(1), items).collect()
+    assert {(r.doc_id, r.similarity, r.first_word) for r in got} == {(i, 1.0, 0) for i in [*range(8), None]}
+
+
 def brute_components(rows):
     sets = {}
     for i, text in rows:
