@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import cleaning, decontamination, jaccard_join, licenses, packing, repetition, sharding, surrogates, token_files, token_trees
+from starweave.llm import (
+    cleaning,
+    collocations,
+    decontamination,
+    jaccard_join,
+    languages,
+    licenses,
+    packing,
+    repetition,
+    sharding,
+    surrogates,
+    token_files,
+    token_trees,
+)
 from starweave.llm.encoding import load_tokenizer
 from starweave.sources.warehouse import scratch_folder
 
@@ -92,3 +105,16 @@ def recount_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     before = cleaned.withColumn("tokens_before", token_trees.token_count()).withColumn("n_edits", F.coalesce(F.size("edits"), F.lit(0)))
     after = token_trees.apply_edits(before, definition)
     return after.select("doc_id", "tokens_before", token_trees.token_count().alias("n_tokens"), "n_edits", "encoded_chars")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from labelled documents; a third of all is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", F.expr("crc32(cast(cast(doc_id AS string) AS binary)) % 3 = 1"))
+    trees = languages.fit(docs.where("NOT held_out"))
+    found = languages.predict(docs, trees, keep=["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_documents(spark, data_dir))
