@@ -19,7 +19,7 @@ from starweave.operators.lookups import small_side
 from starweave.sources.warehouse import scratch_folder
 
 SHINGLE_WORDS = 5
-_SETS = "doc long, place long, n_shingles long, set_id long"
+_SETS = "doc long, place long, n_shingles long, set_id long, lead long"
 #: Two sets link when 100 * common >= 75 * union, that is 7 * common >= 3 * (size + other size).
 #: Shingles that one tree holds at most, but for a single larger text.
 TREE_SHINGLES = 1 << 22
@@ -87,12 +87,20 @@ def signature(own: np.ndarray) -> np.ndarray:
     Sets of one or two shingles only link with equal sets and need no signature.
     """
     n = len(own)
-    if n < 3:
-        return own[:0]
+    return np.partition(_pairs(own), n // 2)[: n // 2 + 1] if n > 2 else own[:0]
+
+
+def _pairs(own: np.ndarray) -> np.ndarray:
     pairs = own[:-1] * _ODD[1] + own[1:]
     pairs ^= pairs >> np.uint64(31)
     pairs *= _ODD[2]
-    return np.partition(pairs, n // 2)[: n // 2 + 1]
+    return pairs
+
+
+def _lead(own: np.ndarray) -> int | None:
+    """The smallest hash of a set's signature.  Sets with one lead belong together from the start, so
+    the lead stands for all of them wherever the other hashes meet."""
+    return int(_pairs(own).min().astype("i8")) if len(own) > 2 else None
 
 
 def _set_id(own: np.ndarray) -> int | None:
@@ -100,17 +108,18 @@ def _set_id(own: np.ndarray) -> int | None:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, place, n_shingles and set_id of every document; equal sets have one id, empty ones none."""
+    """doc, place, n_shingles, set_id and lead of every document; equal sets have one id, empty ones
+    none."""
     for batch in batches:
         for part, texts in slices(batch, "text"):
             own = [shingle_set(t) for t in texts]
-            columns = [part.column("doc"), part.column("place"), pa.array([len(s) for s in own], pa.int64()), pa.array(map(_set_id, own), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "place", "n_shingles", "set_id"])
+            made = [pa.array(map(f, own), pa.int64()) for f in (len, _set_id, _lead)]
+            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("place"), *made], names=["doc", "place", "n_shingles", "set_id", "lead"])
 
 
 def _signatures(docs: DataFrame, parts: int) -> DataFrame:
     """The signatures of all sets, gathered by ``part`` of the hash range: 32 bits of each hash, and
-    the set_id that owns it.  A task passes on each set once."""
+    the lead of the set that owns it.  A task passes on each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -123,7 +132,7 @@ def _signatures(docs: DataFrame, parts: int) -> DataFrame:
                     if set_id is not None and set_id not in seen:
                         seen.add(set_id)
                         found.append(signature(own))
-                        owners.append(set_id)
+                        owners.append(_lead(own) or 0)
             hashes = np.concatenate(found)
             owner = np.repeat(np.array(owners, "i8"), [len(s) for s in found[1:]])
             part = (hashes % np.uint64(parts)).astype("i8")
@@ -138,7 +147,8 @@ def _signatures(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from the smallest to every other owner of a signature hash, each once per task."""
+    """Edges that connect the owners of each signature hash: from every owner in a task to the smallest
+    one that it is connected with there, so at most one edge for each owner."""
     keys, owners = [np.zeros(0, "i8")], [np.zeros(0, "i8")]
     for batch in batches:
         for row in batch.to_pylist():
@@ -151,7 +161,16 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = np.diff(np.append(first, len(key)))
     least = np.repeat(np.minimum.reduceat(owner, first), sizes) if len(key) else owner
     edges = pd.DataFrame({"a": owner[least != owner], "b": least[least != owner]}).drop_duplicates()
-    yield pa.RecordBatch.from_pandas(edges, preserve_index=False)
+    nodes, ends = np.unique(edges.to_numpy(), return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root, before = np.arange(len(nodes)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        root = root[root]
+    below = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[below], pa.int64()), pa.array(nodes[root[below]], pa.int64())], names=["a", "b"])
 
 
 def _popcount(bits: np.ndarray) -> np.ndarray:
@@ -239,13 +258,16 @@ def _trees(groups: DataFrame) -> DataFrame:
 
     A group that fits is one tree.  A larger one is cut by size of set, then by hash, and each two
     parts whose sizes can link make a tree with two sides.  Returns unit, side, set_id, place
-    and n_shingles.
+    and n_shingles.  The list of larger groups is broadcast: it has at most one row for each
+    ``TREE_SHINGLES`` shingles of the input.
     """
     size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(1.34)).cast("long")  # linked: at most 1 apart
     total = groups.groupBy("root").agg(F.sum("n_shingles").alias("total"))
-    placed = groups.join(total, "root").withColumn("size", F.when(F.col("total") > TREE_SHINGLES, size).otherwise(0))
+    large = F.broadcast(total.where(F.col("total") > TREE_SHINGLES).select("root"))
+    whole = groups.join(large, "root", "left_anti").select(F.xxhash64("root").alias("unit"), F.lit(0).alias("side"), "set_id", "place", "n_shingles")
+    placed = groups.join(large, "root").withColumn("size", size)
     parts = placed.groupBy("root", "size").agg(F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("parts"))
-    placed = placed.join(parts, ["root", "size"]).withColumn("part", F.expr("pmod(xxhash64(set_id), parts)"))
+    placed = placed.join(F.broadcast(parts), ["root", "size"]).withColumn("part", F.expr("pmod(xxhash64(set_id), parts)"))
     each = parts.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).select("root", "size", "part")
     other = each.select("root", F.col("size").alias("size2"), F.col("part").alias("part2"))
     pairs = each.join(other, "root").where("(size2 = size AND part2 >= part) OR size2 = size + 1")
@@ -253,14 +275,14 @@ def _trees(groups: DataFrame) -> DataFrame:
     sides = pairs.select("unit", "root", "size", "part", F.lit(0).alias("side")).union(
         pairs.where("size != size2 OR part != part2").select("unit", "root", "size2", "part2", F.lit(1))
     )
-    return placed.join(sides, ["root", "size", "part"]).select("unit", "side", "set_id", "place", "n_shingles")
+    return whole.union(placed.join(sides, ["root", "size", "part"]).select("unit", "side", "set_id", "place", "n_shingles"))
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group all texts that links connect; two link at a Jaccard similarity of 0.75 or more.
 
-    Equal sets of shingles are one set from the start.  Sets that share a signature hash form
-    candidate groups, which hold every link.  Each group becomes signature trees of bounded size,
+    Equal sets of shingles are one set from the start.  Sets that share their smallest signature hash,
+    and then those that share any, form candidate groups, which hold every link.  Each group becomes signature trees of bounded size,
     which find its links exactly (up to equal 64-bit hashes of different shingles or sets).
 
     Returns id_col, n_shingles and component_id, the smallest id that links reach from the document.
@@ -275,10 +297,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = _signatures(source, 4 * partitions)
     meetings = blocks.repartition(partitions, "part").mapInArrow(_meetings, "a long, b long")
-    candidates = connected_components(meetings)
+    met = connected_components(meetings)
 
-    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.coalesce(F.min("doc"), F.min("place")).alias("place"), F.first("n_shingles").alias("n_shingles"))
-    trees = _trees(candidates.join(sets, candidates["node"] == sets["set_id"]).drop("node"))
+    sets = rows.where("lead IS NOT NULL").groupBy("set_id").agg(
+        F.coalesce(F.min("doc"), F.min("place")).alias("place"), F.first("n_shingles").alias("n_shingles"), F.first("lead").alias("lead")
+    )
+    sets.write.parquet(f"{folder}/distinct")
+    sets = spark.read.schema(sets.schema).parquet(f"{folder}/distinct")
+    shared = sets.groupBy("lead").agg(F.count("*").alias("n")).where("n > 1").join(met, F.col("lead") == F.col("node"), "full")
+    leads = shared.select(F.coalesce("node", "lead").alias("lead"), F.coalesce("root", "lead").alias("root"))
+    sets.join(small_side(leads), "lead").drop("lead").write.parquet(f"{folder}/groups")
+    trees = _trees(spark.read.schema("set_id long, place long, n_shingles long, root long").parquet(f"{folder}/groups"))
     trees.write.parquet(f"{folder}/trees")
     trees = spark.read.schema(trees.schema).parquet(f"{folder}/trees")
     weight, n = trees.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
