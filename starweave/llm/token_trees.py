@@ -16,7 +16,7 @@ from starweave.llm.encoding import Encoder, encoder
 #: Characters of a leaf when a tree is built; a leaf ends before the next white space.
 LEAF_CHARS = 256
 #: The gap between a character and a white space: no token of a byte-level tokenizer spans it.
-_GAP = re.compile(r"(?<=\S)\s")
+_GAP = re.compile(r"(?<=[\S\x1c-\x1f])[^\S\x1c-\x1f]")
 
 TREE = "struct<chars:array<int>,tokens:array<int>>"
 EDITS = "array<struct<start:int,length:int,text:string>>"
