@@ -14,30 +14,35 @@ from starweave.sources.warehouse import scratch_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves; a null text is too short."""
     return repetition.score_repetition(docs, out="_repetition").where("_repetition.kept").drop("_repetition")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = jaccard_join.link_near_duplicates(docs)
-    first = groups.where("component_id <=> doc_id").select("doc_id").distinct()
-    return docs.join(first.withColumnRenamed("doc_id", "_first"), F.expr("doc_id <=> _first"), "left_semi")
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by id and text, so repeated ids and missing ones make no difference, and of
+    a repeated row one stays.  Texts without words are near-duplicates of nothing.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    first = jaccard_join.link_near_duplicates(keyed, "_row").where("component_id = _row").select("_row").distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; a null text holds none."""
     return decontamination.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data and secrets."""
+    """Put surrogates in the place of personal data and secrets; a null text stays null."""
     replaced = surrogates.replace_entities(docs, jobs.surrogate_key(), count_col="_replaced").drop("_replaced")
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 1024 tokens."""
+    """Pack the documents' tokens into sequences of at most 1024 tokens; a null text is just the token
+    that ends it."""
     return packing.pack(docs, jobs.tokenizer(), end_id=0)
 
 
