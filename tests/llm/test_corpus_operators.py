@@ -76,6 +76,16 @@ def test_words_after_other_characters_encode_as_the_tokenizer_does(definition, t
     assert ids_of(encoding.Encoder(definition)([text.encode()])[0]) == want
 
 
+def test_random_texts_with_control_characters_encode_as_the_tokenizer_does(definition, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(encoding, "MEMO_PIECES", 50)  # pieces are forgotten and met again
+    draw, tokenizer, own = random.Random(4), Tokenizer.from_str(definition), encoding.Encoder(definition)
+    for _ in range(3000):
+        text = "".join(draw.choice("ab' s!1\n\t\x1c\x1f\x85\xa0\u2003é") for _ in range(draw.randrange(12)))
+        assert ids_of(own([text.encode()])[0]) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_round_trip(spark, docs, encoded, definition, scratch):
     token_files.write_token_files(docs, f"{scratch}/t", definition, end_id=2)
     start, want = 0, []
@@ -183,6 +193,33 @@ def test_every_item_with_a_changed_word_is_a_leak(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i, _ in items}
 
 
+def test_leaks_by_brute_force(spark):
+    """Items with words changed at random, against a search over all windows of every document."""
+    draw, want, docs = random.Random(6), set(), []
+    items = {i: sentence(3000 + i, 90).lower().split()[: draw.randrange(12, 60)] for i in range(60)}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+
+    def shingles(words):
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    for i, item in items.items():
+        for changes in range(4):
+            own = list(item)
+            for _ in range(changes):
+                own[draw.randrange(len(own))] = f"new{draw.randrange(99)}"
+            docs.append((len(docs), " ".join([*sentence(i, 15).split(), *own, *sentence(i + 1, 15).split()])))
+    split = lambda text: [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    parts = {i: split(" ".join(w)) for i, w in items.items()}
+    for d, text in docs:
+        words, i = split(text), d // 4
+        for start in range(len(words) - len(parts[i]) + 1):
+            a, b = shingles(words[start : start + len(parts[i])]), shingles(parts[i])
+            if (a & b).total() >= 0.75 * (a | b).total():
+                want.add((d, i))
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert got <= want | {(d, i) for d, i in got if i != d // 4} and len(got & want) >= 0.98 * len(want) > 60
+
+
 def test_leaks_in_rows_that_share_an_id(spark):
     words = sentence(77, 60).split()[:40]
     whole, part = " ".join(words), " ".join(words[:12] + [f"other{k}" for k in range(28)])
