@@ -57,10 +57,12 @@ def _count(docs: DataFrame, size: int, min_count: int, shorter: np.ndarray | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text", 1 << 24):
+            for part, texts in slices(batch, "text"):
                 langs = part.column("lang").to_pylist()
                 for lang in set(langs):
                     tokens, hashes = _tokens([t for t, own in zip(texts, langs) if own == lang])
+                    if size > 1:
+                        tokens = []  # only their hashes count from here on
                     count = max(0, len(hashes) - size + 1)
                     words = [hashes[k : k + count] for k in range(size)]
                     keep = np.logical_and.reduce([w != border for w in words])
