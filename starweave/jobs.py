@@ -31,7 +31,8 @@ from starweave.operators.facts import fact_multiplicity as _fact_multiplicity
 from starweave.operators.keys import assign_surrogate_keys
 from starweave.operators.quality import quarantined_rows, rule_violations, valid_rows
 from starweave.plans import complaints as cp
-from starweave.plans import approx, profiling, reports
+from starweave.plans import approx, changes, delays, members, places, profiling, repairs, reports
+from starweave.plans.current import current_complaints as _current_complaints
 from starweave.schemas import (
     CORE_WIDTHS,
     FOREIGN_KEYS,
@@ -578,9 +579,8 @@ def issue_excess_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starweave.plans.current import current_complaints as _current
+    return _current_complaints(spark, report_input(spark, data_dir), scratch_folder(spark, "current"))
 
-    return _current(spark, report_input(spark, data_dir), scratch_folder(spark, "current"))
 
 # ------------------------------------------------------------------ approximate
 def approx_distinct_complaints_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,3 +617,69 @@ def ingest_complaint_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed.where("malformed IS NOT NULL").select("line_id", "malformed").write.parquet(f"{folder}/quarantined_lines")
     staged, broken = (spark.read.parquet(f"{folder}/{t}") for t in ("staging_complaints", "quarantined_lines"))
     return staged.unionByName(broken, allowMissingColumns=True)
+
+
+# ------------------------------------------------------------------ repairs, changes and names
+def repair_response_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the responses that only later batches brought and give their facts the key."""
+    return repairs.repair_response_keys(loaded_warehouse(spark, data_dir).clone(scratch_folder(spark, "repaired")))
+
+
+def repair_product_and_issue_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give facts without a sub-product or sub-issue the key of their product or issue."""
+    return repairs.repair_product_and_issue_keys(loaded_warehouse(spark, data_dir).clone(scratch_folder(spark, "repaired")))
+
+
+def address_fallback_to_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts without an address that could take the placeholder of their state."""
+    return repairs.placeholder_fallbacks(loaded_warehouse(spark, data_dir))
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the star's tables for plain SQL and describe each of their columns through these names."""
+    wh = loaded_warehouse(spark, data_dir)
+    wh.name_tables()
+    parts = []
+    for table in [*cp.DIMENSION_TABLES, "fact_complaint"]:
+        fields = spark.table(table).schema.fields
+        columns = ", ".join(
+            f"struct({i} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count(`{f.name}`) AS filled)"
+            for i, f in enumerate(fields, 1)
+        )
+        parts.append(spark.sql(f"SELECT '{table}' AS table_name, inline(found) FROM (SELECT array({columns}) AS found FROM {table})"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def drilldown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints by time and product with all subtotals."""
+    wh = loaded_warehouse(spark, data_dir)
+    return reports.drilldown(wh.table("fact_complaint"), wh.table("dim_date"), wh.table("dim_product"))
+
+
+def complaint_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log what each landed record changes about a known complaint, and return the log."""
+    folder = scratch_folder(spark, "changes")
+    parsed = stg.parse_lines(spark.read.parquet(_path(data_dir, "complaint_lines")), ["line_id", "landed_at"])
+    parsed.where("malformed IS NULL").drop("malformed").write.parquet(f"{folder}/staging_complaints")
+    landed = valid_rows(spark.read.parquet(f"{folder}/staging_complaints"))
+    return changes.log_changes(changes.find_changes(landed, current_complaints(spark, data_dir)), f"{folder}/log")
+
+
+def locate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest listed place for complaints of the feed whose ZIP isn't listed."""
+    feed = valid_rows(spark.read.parquet(_path(data_dir, "complaint_feed")))
+    return places.locate(feed, dim_address(spark, data_dir))
+
+
+def propose_member_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, issues and companies that look like misspellings of one another."""
+    cols = ["product", "sub_product", "issue", "sub_issue", "company"]
+    feed = valid_rows(spark.read.parquet(_path(data_dir, "complaint_feed")))
+    return members.propose_merges(report_input(spark, data_dir).select(*cols).unionByName(feed.select(*cols)), cols)
+
+
+def delay_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of forwarding delays for every range of batches, from stored summaries."""
+    folder = scratch_folder(spark, "delays")
+    delays.store_summaries(report_input(spark, data_dir), folder)
+    return delays.quantiles_by_period(delays.read_summaries(spark, folder))

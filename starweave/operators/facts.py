@@ -137,12 +137,15 @@ def resolve_facts(
     return j.select(*[c for c in FACT_COLUMNS if c != "complaint_id"], *extra)
 
 
-def number_facts(facts: DataFrame, start: int = 0, identity: Sequence[str] = ("_src_file", "_src_row")) -> DataFrame:
+def number_facts(
+    facts: DataFrame, start: int = 0, identity: Sequence[str] = ("_src_file", "_src_row"), keep: Sequence[str] = ()
+) -> DataFrame:
     """Give fact rows ``complaint_id`` start+1, start+2, ... ordered by original_id, then the
-    remaining fact columns, NULL first; the row identity breaks ties between copies."""
+    remaining fact columns, NULL first; the row identity breaks ties between copies.  ``keep`` names
+    further columns to return."""
     order = [c for c in FACT_COLUMNS if c != "complaint_id"] + [c for c in identity if c in facts.columns]
     numbered = assign_surrogate_keys(facts, "complaint_id", order, start)
-    return numbered.select(*FACT_COLUMNS)
+    return numbered.select(*FACT_COLUMNS, *keep)
 
 
 def fact_multiplicity(

@@ -58,6 +58,8 @@ from starweave.schemas import (
     CORE_WIDTHS,
     DIM_ADDRESS_SCHEMA,
     FOREIGN_KEYS,
+    LOOKUP_FIELDS,
+    LOOKUP_TEXTS,
     NOT_NULL_COLUMNS,
     PRIMARY_KEYS,
     SENTINEL,
@@ -195,16 +197,16 @@ def _dimensions(wh: Warehouse, pending: Pending) -> Dimensions:
 
 def _write_facts(wh: Warehouse, valid: DataFrame, pending: Pending, options: LoadOptions) -> None:
     dims = _dimensions(wh, pending)
+    kept = [f.name for f in LOOKUP_FIELDS]
     facts = resolve_facts(
-        valid,
+        valid.withColumns({name: F.col(c) for name, c in zip(kept, LOOKUP_TEXTS)}),
         dims,
         fold=options.fold,
         null_safe=options.null_safe,
         unique_keys=options.unique_keys,
-        extra=["_src_file", "_src_row"],
+        extra=["_src_file", "_src_row", *kept],
     )
-    # Numbering reads its input more than once; stored, the lookups run once.
-    numbered = number_facts(wh.write_work("facts", facts), start=wh.rows("fact_complaint"))
+    numbered = number_facts(facts, start=wh.last_key("fact_complaint"), keep=kept)
     stored = numbered.withColumn(FACT_PARTITION, F.floor(F.col("received_date_key") / 10000).cast("int"))
     # Each year's rows meet in evenly sized tasks, so a year gets few files, not one from every task.
     wh.write("core", "fact_complaint", stored.hint("rebalance", F.col(FACT_PARTITION)), pending)
@@ -233,7 +235,7 @@ def _verify(wh: Warehouse, pending: Pending) -> None:
         aggs = [F.min(key).alias("_lo"), F.max(key).alias("_hi"), F.count(F.lit(1)).alias("_n")]
         tests: list[tuple[str, F.Column]] = []
         if t != "dim_date":
-            start, n = wh.rows(t), int(pending.added.get(t, 0))
+            start, n = wh.last_key(t), int(pending.added.get(t, 0))
             dense = (F.col("_lo") == start + 1) & (F.col("_hi") == start + n) & (F.col("_n") == n)
             tests.append((f"{t}.{key} is not dense after {start}", ~dense))
         stored = wh.table(t, pending) if t == "dim_date" else rows
@@ -332,7 +334,7 @@ def apply_delta_batch(
     product_ns = [c for c in options.null_safe if c == "sub_product"]
     issue_ns = [c for c in options.null_safe if c == "sub_issue"]
     product, issue, calendar = wh.table("dim_product"), wh.table("dim_issue"), wh.table("dim_date")
-    n_product, n_issue = wh.rows("dim_product"), wh.rows("dim_issue")
+    n_product, n_issue = wh.last_key("dim_product"), wh.last_key("dim_issue")
     with _step(batch_no, "dimensions"):
         _write_concurrently(
             wh,

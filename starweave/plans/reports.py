@@ -134,6 +134,47 @@ def count_by(fact: DataFrame, dims: dict[str, DataFrame], by: Sequence[str]) ->
     return grouped(rows, texts, others, [F.sum("n").alias("complaints")]).select(*by, "complaints")
 
 
+def drilldown(fact: DataFrame, calendar: DataFrame, product: DataFrame) -> DataFrame:
+    """Facts and distinct complaints by time (all, year, quarter) and product (all, product, sub-product),
+    with every combination of the levels.
+
+    Columns below a row's level are NULL; the level columns tell that from a NULL value, which is a group
+    of its own.  Texts group by the match rule and show their smallest spelling over all facts.
+
+    Few complaints are stored in several groups.  The others are counted in their group once, and
+    only the counts go into the subtotals, so the facts are shuffled once and not once for each level.
+    """
+    days = small_side(calendar.select(F.col("date_key").alias("received_date_key"), "year", "quarter"))
+    leaves = fact.join(days, "received_date_key", "left").groupBy("original_id", "year", "quarter", "product_id").agg(rows_count().alias("n"))
+    by_id = leaves.groupBy("original_id").agg(F.collect_list(F.struct("year", "quarter", "product_id", "n")).alias("leaves"))
+    once = by_id.where(F.size("leaves") == 1).select(F.col("leaves")[0].alias("leaf")).select("leaf.*")
+    once = once.groupBy("year", "quarter", "product_id").agg(F.sum("n").alias("facts"), rows_count().alias("complaints"))
+    several = by_id.where(F.size("leaves") > 1).select("original_id", F.explode("leaves").alias("leaf")).select("original_id", "leaf.*")
+
+    texts = product.select("product_id", "product", "sub_product", match_key("product").alias("_p"), match_key("sub_product").alias("_s"))
+    levels = [["year", "quarter"], ["_p", "_s"]]
+    sets = [[*levels[0][:t], *levels[1][:p]] for t in range(3) for p in range(3)]
+    columns = [*levels[0], *levels[1]]
+    level = [F.grouping(c).alias(f"_no{c}") for c in columns]
+
+    def subtotals(df: DataFrame, ids: list[str], *aggs: Column) -> DataFrame:
+        named = df.join(small_side(texts), "product_id", "left")
+        return named.groupingSets([[F.col(c) for c in [*ids, *s]] for s in sets], *ids, *columns).agg(*level, *aggs)
+
+    single = subtotals(once, [], F.sum("facts").alias("facts"), F.sum("complaints").alias("complaints"))
+    multiple = subtotals(several, ["original_id"], F.sum("n").alias("facts")).withColumn("complaints", F.lit(1))
+    keys = [*columns, *[f"_no{c}" for c in columns]]
+    total = single.unionByName(multiple.drop("original_id")).groupBy(*keys).agg(F.sum("facts").alias("facts"), F.sum("complaints").alias("complaints"))
+
+    used = texts.join(fact.select("product_id").distinct(), "product_id", "left_semi")
+    for key, name in (("_p", "product"), ("_s", "sub_product")):
+        total = total.join(small_side(used.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(name).alias(name))), key, "left")
+    time = F.when(F.col("_noyear") == 1, "all").when(F.col("_noquarter") == 1, "year").otherwise("quarter")
+    kind = F.when(F.col("_no_p") == 1, "all").when(F.col("_no_s") == 1, "product").otherwise("sub_product")
+    shown = total.where("facts IS NOT NULL")  # the grand total of an empty table
+    return shown.select(time.alias("time_level"), "year", "quarter", kind.alias("product_level"), "product", "sub_product", "facts", "complaints")
+
+
 def wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Each fact row with its two days and the attributes of the members that its keys name."""
     names = [n for n, (fk, _, _) in star_attributes().items() if fk not in DATE_ROLES]

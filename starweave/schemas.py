@@ -141,6 +141,22 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
 
+# Staged texts by which a fact's keys are looked up.  Each stored fact keeps its own, as columns that
+# the star doesn't show, so that keys can be explained and repaired later.
+LOOKUP_TEXTS = [
+    "product",
+    "sub_product",
+    "issue",
+    "sub_issue",
+    "company_response",
+    "public_response",
+    "on_time",
+    "consumer_disputed",
+    "state",
+    "zip_code",
+]
+LOOKUP_FIELDS = [T.StructField(f"staged_{c}", T.StringType()) for c in LOOKUP_TEXTS]
+
 CORE_SCHEMAS = {
     "dim_product": DIM_PRODUCT_SCHEMA,
     "dim_issue": DIM_ISSUE_SCHEMA,

@@ -6,6 +6,8 @@ zeros, coordinates stay text and every value arrives exactly as sent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,8 +78,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHE
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse CSV lines (line_id, line_no, line) into staging columns and ``malformed``.
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Parse CSV lines (line_id, line_no, line) into staging columns and ``malformed``.  ``keep`` names the
+    columns of the lines to return with them.
 
     Headers and empty lines are left out, and a final carriage return is no part of a line.  Quoted
     fields may hold commas and doubled quotes; an empty field is NULL and a quoted empty one ''.  A
@@ -94,7 +97,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     good = F.col("_fields").isNotNull() & (number.isNull() | F.coalesce(number.rlike(r"\A[0-9]+\z") & number.try_cast("long").isNotNull(), F.lit(False)))
     types = {f.name: f.dataType for f in STAGING_SCHEMA}
     staged = [F.when(F.col("_good"), F.col("_fields")[i]).try_cast(types[c]).alias(c) for i, c in enumerate(STAGING_COLUMNS)]
-    return fields.withColumn("_good", good).select("line_id", *staged, F.when(~F.col("_good"), F.col("line")).alias("malformed"))
+    return fields.withColumn("_good", good).select(*keep, *staged, F.when(~F.col("_good"), F.col("line")).alias("malformed"))
 
 
 def batch_rows(delta: DataFrame, batch_no: int) -> DataFrame:

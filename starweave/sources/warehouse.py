@@ -12,6 +12,10 @@ table while rows are appended to it can see either version.  The store avoids bo
   is invisible, and a restarted load writes fresh folders under a new token.
 * A load record also stores how many rows each table gained, so surrogate keys continue from
   the logged totals without scanning the tables.
+* A change to stored rows is a commit too.  It names the partitions that its folder replaces, and
+  all other partitions keep their files.
+* Tables can have names in Spark's catalog.  These are views over the committed folders, renewed
+  by every commit, so plain SQL sees the last completed load.
 
 The store assumes a single writer at a time.  Old staging versions and folders of abandoned
 attempts are left in place (the store never deletes files); a retention job can remove folders
@@ -23,8 +27,9 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,16 +44,24 @@ LOG_SCHEMA = T.StructType(
         T.StructField("folders", T.MapType(T.StringType(), T.StringType())),
         T.StructField("added", T.MapType(T.StringType(), T.LongType())),
         T.StructField("created", T.StringType()),
+        T.StructField("removed", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("replaced", T.MapType(T.StringType(), T.ArrayType(T.IntegerType()))),
     ]
 )
 
 
 @dataclass
 class Pending:
-    """Folders written by a load that is not yet committed."""
+    """What a load wrote that is not yet committed: a folder and its rows for each table.
+
+    A change of stored rows also says how many it ``removed`` and which partitions of earlier
+    folders its own folder has ``replaced`` (an empty list: the whole table).
+    """
 
     folders: dict[str, str] = field(default_factory=dict)
     added: dict[str, int] = field(default_factory=dict)
+    removed: dict[str, int] = field(default_factory=dict)
+    replaced: dict[str, list[int]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -71,6 +84,7 @@ class Warehouse:
         self.partitions = partitions or {}
         self._records: list[dict] | None = None
         self._frames: dict[tuple, DataFrame] = {}
+        self._database: str | None = None
         self._lock = threading.Lock()
 
     # ------------------------------------------------------------------ log
@@ -116,14 +130,45 @@ class Warehouse:
             "folders": dict(pending.folders),
             "added": {k: int(v) for k, v in pending.added.items()},
             "created": _dt.datetime.now(_dt.timezone.utc).isoformat(),
+            "removed": dict(pending.removed),
+            "replaced": dict(pending.replaced),
         }
         path = f"{self.root}/_log/{seq:010d}-{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
         # Single writer: the committed record is appended to the cached log instead of
         # listing the log folder again.
         self._records = self.records() + [{k: record[k] for k in LOG_SCHEMA.fieldNames()}]
+        if self._database:
+            self.name_tables(self._database, self.schemas if kind == "reset" else [*pending.folders, *pending.replaced])
         return record
 
+    def clone(self, root: str) -> Warehouse:
+        """A store of its own under ``root`` that starts from this one's committed files, uncopied.
+        Later commits of either are not seen by the other."""
+        log = self.spark.createDataFrame(self.active(), LOG_SCHEMA)
+        log.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_log/{0:010d}-{uuid.uuid4().hex[:12]}")
+        return Warehouse(self.spark, root, self.schemas, self.partitions)
+
+    # ---------------------------------------------------------------- names
+    def name_tables(self, database: str = "default", tables: Iterable[str] | None = None) -> None:
+        """Name the staging and core tables in a database of Spark's catalog.  From then on every
+        commit of this store renews the names of the tables it changed."""
+        self._database = database
+        for table in dict.fromkeys(self.schemas if tables is None else tables):
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {self._select(table)}")
+
+    def _select(self, table: str) -> str:
+        """SQL for the rows of a table, over its committed folders."""
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schemas[table])
+        parts = []
+        for root, gone, folders in self._segments(table):
+            where = f" WHERE `{self.partitions[table]}` NOT IN ({', '.join(map(str, gone))})" if gone else ""
+            # Folders with partitions of their own can't be read as one.
+            for names in folders if table in self.partitions else [f"{{{','.join(folders)}}}"]:
+                parts.append(f"SELECT {columns} FROM parquet.`{root}/{names}`{where}")
+        none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schemas[table])
+        return " UNION ALL ".join(parts) or f"SELECT {none} WHERE false"
+
     # --------------------------------------------------------------- writes
     def write(self, area: str, table: str, df: DataFrame, pending: Pending, partition: str | None = None) -> int:
         """Write ``df`` into a new folder of ``table`` and note it in ``pending``.
@@ -166,75 +211,84 @@ class Warehouse:
         return T.StructType(list(self.schemas[table].fields) + list(extra))
 
     def _read_folders(
-        self, table: str, folders: Sequence[str], with_partitions: bool = False, with_load: bool = False
+        self, table: str, folders: Sequence[str], with_partitions: bool = False, hidden: Sequence[T.StructField] = (), with_load: bool = False
     ) -> DataFrame:
         """Rows of ``table`` stored in ``folders``.  ``with_partitions`` keeps the on-disk
-        partition column; ``with_load`` keeps ``load``, the token of the load folder.
+        partition column; ``hidden`` names stored columns beyond the declared ones to read too;
+        ``with_load`` keeps ``load``, the token of the load folder.
 
         Folders are immutable once written, so the frame for a folder list is built (and its
         files listed) once per store object."""
-        memo = (table, tuple(folders), with_partitions, with_load)
+        memo = (table, tuple(folders), with_partitions, tuple(f.name for f in hidden), with_load)
         if memo not in self._frames:
-            self._frames[memo] = self._build_frame(table, folders, with_partitions, with_load)
+            self._frames[memo] = self._build_frame(table, folders, with_partitions, hidden, with_load)
         return self._frames[memo]
 
-    def _build_frame(self, table: str, folders: Sequence[str], with_partitions: bool, with_load: bool) -> DataFrame:
-        schema = self.schemas[table]
+    def _build_frame(self, table: str, folders: Sequence[str], with_partitions: bool, hidden: Sequence[T.StructField], with_load: bool) -> DataFrame:
+        schema = self._schema(table, hidden)
         if not folders:
             empty = self.spark.createDataFrame([], schema)
             if with_partitions and table in self.partitions:
                 empty = empty.withColumn(self.partitions[table], F.lit(None).cast("int"))
-            if with_load:
-                empty = empty.withColumn("load", F.lit(None).cast("string"))
-            return empty
+            return empty.withColumn("load", F.lit(None).cast("string")) if with_load else empty
         area_root = folders[0].rsplit("/", 1)[0]
         fields = [T.StructField("load" if "/core/" in folders[0] else "v", T.StringType())]
         if table in self.partitions:
             fields.append(T.StructField(self.partitions[table], T.IntegerType()))
-        df = self.spark.read.schema(self._schema(table, fields)).option("basePath", area_root).parquet(*folders)
+        df = self.spark.read.schema(self._schema(table, [*hidden, *fields])).option("basePath", area_root).parquet(*folders)
         keep = list(schema.fieldNames())
         if with_partitions and table in self.partitions:
             keep.append(self.partitions[table])
-        if with_load:
-            keep.append(fields[0].name)
-        return df.select(*keep)
+        return df.select(*keep, *([fields[0].name] if with_load else []))
 
-    def folders(self, table: str, upto_seq: int | None = None) -> list[str]:
-        """Committed core folders of ``table`` in commit order."""
-        out = []
+    def _segments(self, table: str) -> list[tuple[str, tuple[int, ...], list[str]]]:
+        """Where the committed rows of a table lie, in commit order: a root, the partitions of its
+        folders that later commits replaced, and the folders' names.  Staging keeps its last folder."""
+        found: list[tuple[str, frozenset[int]]] = []
         for r in self.active():
-            if r["kind"] != "load" or (upto_seq is not None and r["seq"] > upto_seq):
-                continue
-            f = (r["folders"] or {}).get(table)
-            if f:
-                out.append(f)
-        return out
+            folder = (r["folders"] or {}).get(table)
+            parts = (r["replaced"] or {}).get(table)
+            if parts == [] or (r["kind"] == "staging" or folder == "") and table in (r["folders"] or {}):
+                found = []
+            elif parts:
+                found = [(f, gone | set(parts)) for f, gone in found]
+            if folder:
+                found.append((folder, frozenset()))
+        groups: dict[tuple, list[str]] = {}
+        for folder, gone in found:
+            root, name = folder.rsplit("/", 1)
+            groups.setdefault((root, tuple(sorted(gone))), []).append(name)
+        return [(root, gone, names) for (root, gone), names in groups.items()]
 
     def table(
-        self, table: str, pending: Pending | None = None, with_partitions: bool = False, with_load: bool = False
+        self, table: str, pending: Pending | None = None, with_partitions: bool = False, hidden: Sequence[T.StructField] = ()
     ) -> DataFrame:
-        """A core table as of the last commit, plus ``pending`` folders if given."""
-        folders = self.folders(table)
+        """A core table as of the last commit, plus ``pending`` folders if given.  ``hidden`` names
+        stored columns beyond the declared ones to read too."""
+        segments = self._segments(table)
         if pending and pending.folders.get(table):
-            folders = folders + [pending.folders[table]]
-        return self._read_folders(table, folders, with_partitions, with_load)
-
-    def load_batches(self, table: str) -> DataFrame:
-        """(load, batch_no) for every committed folder of ``table``: maps the ``load`` column
-        of :meth:`table` to the batch that wrote it (one row per load)."""
-        rows = []
-        for r in self.loads():
-            f = (r["folders"] or {}).get(table)
-            if f:
-                rows.append((f.rstrip("/").rsplit("/", 1)[1].split("=", 1)[1], r["batch_no"]))
-        return self.spark.createDataFrame(rows, "load string, batch_no int")
+            root, name = pending.folders[table].rsplit("/", 1)
+            if segments and segments[-1][:2] == (root, ()):
+                segments[-1][2].append(name)
+            else:
+                segments.append((root, (), [name]))
+        frames = []
+        for root, gone, names in segments:
+            df = self._read_folders(table, [f"{root}/{n}" for n in names], with_partitions or bool(gone), hidden)
+            if gone:
+                df = df.where(~F.col(self.partitions[table]).isin(*gone))
+                df = df if with_partitions else df.drop(self.partitions[table])
+            frames.append(df)
+        return reduce(DataFrame.unionByName, frames) if frames else self._read_folders(table, [], with_partitions, hidden)
 
     def rows(self, table: str, pending: Pending | None = None) -> int:
         """Committed row count of a core table (from the log), plus pending rows if given."""
-        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.active() if r["kind"] == "load")
-        if pending:
-            n += int(pending.added.get(table, 0))
-        return n
+        return self.last_key(table, pending) - sum(int((r["removed"] or {}).get(table, 0)) for r in self.active())
+
+    def last_key(self, table: str, pending: Pending | None = None) -> int:
+        """The largest surrogate key given so far: rows ever added, as keys are dense and never reused."""
+        n = sum(int((r["added"] or {}).get(table, 0)) for r in self.active() if r["kind"] != "staging")
+        return n + (int(pending.added.get(table, 0)) if pending else 0)
 
     def loads(self) -> list[dict]:
         """Committed load records."""
