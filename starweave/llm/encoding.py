@@ -11,9 +11,8 @@ import numpy as np
 
 #: Token ids as they are stored and hashed: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
-#: An encoder remembers the ids of twice so many pieces at most (about 60 MB), and this is the longest
-#: piece that it remembers.
-MEMO_PIECES, MEMO_CHARS = 200_000, 32
+#: Most pieces whose ids an encoder remembers (about 110 MB), and the longest piece that it remembers.
+MEMO_PIECES, MEMO_CHARS = 700_000, 32
 #: Python counts these characters as white space, tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -37,8 +36,8 @@ class Encoder:
 
     A byte-level tokenizer that splits words by itself never joins a character and a white space
     after it into one token.  Texts are therefore cut at such places and each distinct piece is
-    encoded once, and so is each distinct word in the pieces.  The ids of the pieces met last are
-    remembered.  Texts that hold a special token or a separator character, and all texts of other
+    encoded once, and so is each distinct word in the pieces, as long as the memo has room.  It starts
+    anew when far more pieces were missed than it holds, as after a change of language.  Texts that hold a special token or a separator character, and all texts of other
     tokenizers, are encoded whole.
     """
 
@@ -61,7 +60,7 @@ class Encoder:
         self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.special = [*(t["content"] for t in spec.get("added_tokens", [])), *_SEPARATORS]
         self.memo: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.missed = 0
 
     def __call__(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """The ids of each text as bytes of ``ID_TYPE``; a null text gives none."""
@@ -70,19 +69,21 @@ class Encoder:
     def _one(self, text: str) -> bytes:
         if not self.cuts or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
-        if len(self.memo) > MEMO_PIECES:
-            self.memo, self.older = {}, self.memo
         memo, new = self.memo, self._piece
         return b"".join([memo.get(p) or new(p) for p in self._PIECES.findall(text)])
 
     def _remember(self, piece: str, ids: bytes) -> bytes:
-        if len(self.memo) <= MEMO_PIECES and len(piece) <= MEMO_CHARS:
-            self.memo[piece] = ids
+        if len(piece) <= MEMO_CHARS:
+            if len(self.memo) < MEMO_PIECES:
+                self.memo[piece] = ids
+            else:
+                self.missed += 1
+                if self.missed > 8 * MEMO_PIECES:
+                    self.memo.clear()
+                    self.missed = 0
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        if ids := self.older.get(piece):
-            return self._remember(piece, ids)
         if piece.removeprefix(" ").isalpha():  # one word; after other characters, as in 'the, the splitter may cut
             return self._remember(piece, self._word(piece.encode().decode("latin-1").translate(self._LETTERS)))
         words = [w for w, _ in self.splitter.pre_tokenize_str(piece)]
