@@ -31,7 +31,7 @@ from starweave.operators.facts import fact_multiplicity as _fact_multiplicity
 from starweave.operators.keys import assign_surrogate_keys
 from starweave.operators.quality import quarantined_rows, rule_violations, valid_rows
 from starweave.plans import complaints as cp
-from starweave.plans import approx, changes, delays, members, places, profiling, repairs, reports
+from starweave.plans import approx, changes, comparison, delays, landings, members, places, profiling, repairs, reports, withdrawals
 from starweave.plans.current import current_complaints as _current_complaints
 from starweave.schemas import (
     CORE_WIDTHS,
@@ -635,6 +635,26 @@ def address_fallback_to_placeholder(spark: SparkSession, data_dir: str) -> DataF
     return repairs.placeholder_fallbacks(loaded_warehouse(spark, data_dir))
 
 
+def withdraw_batch(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
+    """Take a delta batch out of a copy of the loaded star."""
+    return withdrawals.withdraw_batch(loaded_warehouse(spark, data_dir).clone(scratch_folder(spark, "withdrawn")), batch_no)
+
+
+def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed CSV files day by day on top of the delta batches."""
+    wh = loaded_warehouse(spark, data_dir).clone(scratch_folder(spark, "landed"))
+    return landings.load_landed_files(wh, spark.read.parquet(_path(data_dir, "complaint_lines")))
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the star loaded batch by batch with one that got all complaints in a single batch."""
+    batched = loaded_warehouse(spark, data_dir)
+    rebuilt = cp.open_warehouse(spark, scratch_folder(spark, "rebuilt"))
+    cp.initial_load(rebuilt, all_batches(spark, data_dir).drop("batch_no"), zip_rows(spark, data_dir))
+    first, second = ({t: wh.table(t) for t in [*cp.DIMENSION_TABLES, "fact_complaint"]} for wh in (batched, rebuilt))
+    return comparison.compare_stars(first, second, scratch_folder(spark, "differences"))
+
+
 def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the star's tables for plain SQL and describe each of their columns through these names."""
     wh = loaded_warehouse(spark, data_dir)

@@ -58,6 +58,7 @@ from starweave.schemas import (
     CORE_WIDTHS,
     DIM_ADDRESS_SCHEMA,
     FOREIGN_KEYS,
+    LANDING_SCHEMAS,
     LOOKUP_FIELDS,
     LOOKUP_TEXTS,
     NOT_NULL_COLUMNS,
@@ -93,8 +94,7 @@ class LoadOptions:
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The complaints warehouse stored under ``root`` (created on first write)."""
-    schemas = dict(STAGING_TABLES)
-    schemas.update(CORE_SCHEMAS)
+    schemas = {**STAGING_TABLES, **CORE_SCHEMAS, **LANDING_SCHEMAS}
     return Warehouse(spark, root, schemas, partitions={"fact_complaint": FACT_PARTITION})
 
 
@@ -316,11 +316,13 @@ def apply_delta_batch(
     options: LoadOptions = LoadOptions(),
     late: bool = False,
     notes: dict[str, int] | None = None,
+    also: dict[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Stage one delta batch and append it to the core (all tables in one commit).
 
     A batch is loaded once; ``late`` appends rows that arrived after their batch was loaded.
-    ``notes`` are numbers to keep in the commit's record.  Returns per-batch statistics: rows added
+    ``notes`` are numbers to keep in the commit's record, ``also`` rows to append to further tables in the
+    same commit.  Returns per-batch statistics: rows added
     per table, plus ``skipped_rows`` when ``options.skip_loaded`` is set.
     """
     if not late and batch_no in wh.completed_batches():
@@ -328,6 +330,8 @@ def apply_delta_batch(
     with _step(batch_no, "stage"):
         wh.stage("stg_complaints", batch)
     pending = Pending(added=dict(notes or {}))
+    for table, rows in (also or {}).items():
+        wh.write("core", table, rows, pending)
     with _step(batch_no, "quarantine"):
         valid = _write_valid(wh, wh.staged("stg_complaints"), batch_no, pending)
 

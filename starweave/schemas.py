@@ -168,6 +168,26 @@ CORE_SCHEMAS = {
 }
 CORE_TABLES = list(CORE_SCHEMAS)
 
+# What is known about landed CSV files: the files already loaded, and their malformed lines.
+LANDING_SCHEMAS = {
+    "landed_files": T.StructType(
+        [
+            T.StructField("landed_on", T.DateType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("records", T.LongType()),
+            T.StructField("malformed", T.LongType()),
+        ]
+    ),
+    "malformed_lines": T.StructType(
+        [
+            T.StructField("landed_on", T.DateType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_id", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
+}
+
 # Primary key of each core table.
 PRIMARY_KEYS = {
     "dim_product": "product_id",

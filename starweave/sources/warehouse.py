@@ -295,7 +295,25 @@ class Warehouse:
         return [r for r in self.active() if r["kind"] == "load"]
 
     def completed_batches(self) -> set[int]:
-        return {r["batch_no"] for r in self.loads() if r["batch_no"] is not None}
+        """Batches that were loaded and not withdrawn since."""
+        done: set[int] = set()
+        for r in self.active():
+            if r["kind"] == "load" and r["batch_no"] is not None:
+                done.add(r["batch_no"])
+            elif r["kind"] == "withdrawal":
+                done.discard(r["batch_no"])
+        return done
+
+    def keys_added(self, batch_no: int) -> dict[str, list[tuple[int, int]]]:
+        """The first and last surrogate key that each load of a batch gave, for each table."""
+        last: dict[str, int] = {}
+        ranges: dict[str, list[tuple[int, int]]] = {}
+        for r in self.active():
+            for table, n in (r["added"] or {}).items() if r["kind"] != "staging" else ():
+                if n and r["kind"] == "load" and r["batch_no"] == batch_no:
+                    ranges.setdefault(table, []).append((last.get(table, 0) + 1, last.get(table, 0) + n))
+                last[table] = last.get(table, 0) + n
+        return ranges
 
     # -------------------------------------------------------------- staging
     def stage(self, table: str, df: DataFrame) -> int:

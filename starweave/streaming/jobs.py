@@ -31,7 +31,7 @@ def _delta_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
     return complaint_stream(spark, f"{data_dir.rstrip('/')}/{DELTA_GLOB}", max_files=max_files)
 
 
-def _run(stream: DataFrame, sink_fn, checkpoint: str, mode: str = "update") -> None:
+def run_available(stream: DataFrame, sink_fn, checkpoint: str, mode: str = "update") -> None:
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink_fn)
@@ -65,7 +65,7 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, root: str | None = None) -> DataFrame:
     root = root or scratch_folder(spark, "stream_daily_counts")
     sink = EpochSink(spark, f"{root}/out", DAILY_SCHEMA)
-    _run(daily_counts_stream(_delta_stream(spark, data_dir, max_files)), lambda df, e: sink.write(df, e), f"{root}/checkpoint")
+    run_available(daily_counts_stream(_delta_stream(spark, data_dir, max_files)), lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     latest = sink.latest(["day", "_k_product"])
     # Show each product group by its smallest spelling over the whole stream.
     names = latest.groupBy("_k_product").agg(F.min("product").alias("_name"))
@@ -90,7 +90,7 @@ def stream_dedupe_complaints(spark: SparkSession, data_dir: str, max_files: int
     fresh = valid.join(history, "complaint_id", "left_anti")
     agg = fresh.groupBy("complaint_id").agg(F.min("batch_no").cast("int").alias("first_batch"), F.count(F.lit(1)).alias("copies"))
     sink = EpochSink(spark, f"{root}/out", DEDUPE_SCHEMA)
-    _run(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
+    run_available(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     return sink.latest(["complaint_id"])
 
 
@@ -125,7 +125,7 @@ def stream_new_members(spark: SparkSession, data_dir: str, max_files: int | None
         F.count(F.lit(1)).alias("rows"),
     )
     sink = EpochSink(spark, f"{root}/out", NEW_MEMBER_SCHEMA)
-    _run(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
+    run_available(agg, lambda df, e: sink.write(df, e), f"{root}/checkpoint")
     return sink.latest(["_k_p", "_k_sp"]).select("product", "sub_product", "first_batch", "rows")
 
 
@@ -184,7 +184,7 @@ def stream_delta_load(spark: SparkSession, data_dir: str, max_files: int | None
     if not wh.loads():
         cp.initial_load(wh, stg.read_complaints(spark, f"{base}/complaints_initial.parquet"), stg.read_zip_list(spark, f"{base}/zip_directory.parquet"))
     loader = StreamingDeltaLoad(cp.open_warehouse(spark, wh.root), f"{root}/landing")
-    _run(_delta_stream(spark, data_dir, max_files), loader.on_batch, f"{root}/checkpoint", mode="append")
+    run_available(_delta_stream(spark, data_dir, max_files), loader.on_batch, f"{root}/checkpoint", mode="append")
     loader.finish()
     return cp.open_warehouse(spark, wh.root).table("fact_complaint").select(*FACT_SCHEMA.fieldNames())
 
