@@ -4,7 +4,7 @@ All three are built from DataFrame aggregates and window functions, so training
 scale with the data and run inside Spark's code-generated stages:
 
 * dispute scoring is a categorical naive Bayes model: per feature value, smoothed counts of
-  disputed and undisputed training rows (one aggregation per feature), turned into log-odds
+  disputed and undisputed training rows (one aggregation for all features), turned into log-odds
   weights and summed per scored row through small broadcast lookups;
 * the monthly forecast is a faded mean of each product's months (closed form from sums) times a
   month-of-year index;
@@ -14,8 +14,6 @@ scale with the data and run inside Spark's code-generated stages:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,40 +45,38 @@ def dispute_label() -> F.Column:
     return F.when(d == "yes", 1).when(d == "no", 0)
 
 
-def train_dispute_model(train: DataFrame, features: list[str] = DISPUTE_FEATURES) -> dict[str, DataFrame]:
-    """Per feature, a table (value key -> log-odds weight); plus ``__prior__`` (one row).
+def train_dispute_model(train: DataFrame, features: list[str] = DISPUTE_FEATURES) -> DataFrame:
+    """The log-odds weight ``w`` of every value ``v`` of every ``feature``.
 
-    ``train`` rows carry ``label`` (1 disputed, 0 not).
+    ``train`` rows carry ``label`` (1 disputed, 0 not).  The row with the feature ``""`` holds the
+    prior.  Each training row gives one entry for each feature, so one aggregation counts them all.
+    """
+    entries = [F.struct(F.lit(f).alias("feature"), match_key(f).alias("v")) for f in features]
+    entries.append(F.struct(F.lit("").alias("feature"), F.lit(None).cast("string").alias("v")))
+    counts = train.select("label", F.inline(F.array(*entries))).groupBy("feature", "v").agg(F.sum("label").alias("pos"), rows_count().alias("n"))
+    # One row per feature: its class totals, and its values plus one for unseen values.
+    totals = counts.groupBy("feature").agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"), (rows_count() + 1).alias("k"))
+    pos, neg = F.col("pos") + SMOOTHING, F.col("n") - F.col("pos") + SMOOTHING
+    all_pos = F.col("all_pos") + SMOOTHING * F.col("k")
+    all_neg = F.col("all_n") - F.col("all_pos") + SMOOTHING * F.col("k")
+    weight = F.when(F.col("feature") == "", F.log(pos / neg)).otherwise(F.log(pos / all_pos) - F.log(neg / all_neg))
+    return counts.join(F.broadcast(totals), "feature").select("feature", "v", weight.alias("w"))
+
+
+def score_disputes(model: DataFrame, rows: DataFrame, features: list[str] = DISPUTE_FEATURES) -> DataFrame:
+    """``rows`` plus ``p_disputed``: the posterior probability under the naive Bayes model.
+
+    ``model`` is read once for each feature, so pass a stored or checkpointed one.  Values that the
+    model doesn't know weigh nothing.
     """
-    n1, n = train.agg(F.sum("label"), F.count(F.lit(1))).first()
-    n1, n = int(n1 or 0), int(n or 0)
-    prior = math.log((n1 + SMOOTHING) / (n - n1 + SMOOTHING))
-    model: dict[str, DataFrame] = {"__prior__": train.sparkSession.createDataFrame([(prior, n1, n)], "prior double, n1 long, n long")}
-    for f in features:
-        counts = train.groupBy(match_key(f).alias("v")).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("cnt"))
-        # Windows over the per-value table (one row per distinct value): value count plus one
-        # for unseen values, and the class totals.
-        k = F.count(F.lit(1)).over(Window.partitionBy()) + 1
-        stats = counts.withColumn("_k", k)
-        stats = stats.withColumn("_n1", F.sum("pos").over(Window.partitionBy())).withColumn("_n", F.sum("cnt").over(Window.partitionBy()))
-        w = F.log((F.col("pos") + SMOOTHING) / (F.col("_n1") + SMOOTHING * F.col("_k"))) - F.log(
-            (F.col("cnt") - F.col("pos") + SMOOTHING) / (F.col("_n") - F.col("_n1") + SMOOTHING * F.col("_k"))
-        )
-        model[f] = stats.select("v", w.alias("w"))
-    return model
-
-
-def score_disputes(model: dict[str, DataFrame], rows: DataFrame, features: list[str] = DISPUTE_FEATURES) -> DataFrame:
-    """``rows`` plus ``p_disputed``: the posterior probability under the naive Bayes model."""
-    scored = rows.withColumn("_logit", F.lit(0.0))
+    sizes = {r["feature"]: (r["n"], r["w"]) for r in model.groupBy("feature").agg(rows_count().alias("n"), F.max("w").alias("w")).collect()}
+    scored = rows.withColumn("_logit", F.lit(sizes.get("", (0, 0.0))[1]))
     for i, f in enumerate(features):
-        weights = small_side(model[f].select(F.col("v").alias(f"_v{i}"), F.col("w").alias(f"_w{i}")))
-        scored = scored.withColumn(f"_x{i}", match_key(f))
-        scored = scored.join(weights, scored[f"_x{i}"].eqNullSafe(weights[f"_v{i}"]), "left")
-        scored = scored.withColumn("_logit", F.col("_logit") + F.coalesce(F.col(f"_w{i}"), F.lit(0.0))).drop(f"_x{i}", f"_v{i}", f"_w{i}")
-    prior = model["__prior__"].first()["prior"]
-    p = 1.0 / (1.0 + F.exp(-(F.col("_logit") + F.lit(prior))))
-    return scored.withColumn("p_disputed", p.cast("double")).drop("_logit")
+        weights = model.where(F.col("feature") == f).select(F.col("v").alias(f"_v{i}"), F.col("w").alias(f"_w{i}"))
+        weights = small_side(weights, rows=sizes.get(f, (0,))[0])
+        scored = scored.join(weights, match_key(f).eqNullSafe(F.col(f"_v{i}")), "left")
+        scored = scored.withColumn("_logit", F.col("_logit") + F.coalesce(f"_w{i}", F.lit(0.0))).drop(f"_v{i}", f"_w{i}")
+    return scored.withColumn("p_disputed", 1.0 / (1.0 + F.exp(-F.col("_logit")))).drop("_logit")
 
 
 def predict_dispute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +84,7 @@ def predict_dispute(spark: SparkSession, data_dir: str) -> DataFrame:
     delta row."""
     initial = valid_rows(stg.read_complaints(spark, f"{data_dir.rstrip('/')}/complaints_initial.parquet"))
     train = initial.withColumn("label", dispute_label()).where(F.col("label").isNotNull())
-    model = train_dispute_model(train)
+    model = train_dispute_model(train).checkpoint()
     delta = valid_rows(stg.read_complaints(spark, f"{data_dir.rstrip('/')}/complaints_delta.parquet", batched=True))
     scored = score_disputes(model, delta)
     return scored.select(F.col("batch_no").cast("int"), "complaint_id", "p_disputed")
