@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
+MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,13 +28,16 @@ def _col(c: str | Column) -> Column:
 def parse_day(c: str | Column) -> Column:
     """The calendar day a staged date text stands for, or NULL if absent or invalid.
 
-    The shape is recognised by an anchored pattern, then the matching strict pattern parses it
-    (``try_to_date`` returns NULL for days that do not exist)."""
+    An anchored pattern recognises the form.  The other two forms are put in ISO order, as a cast
+    reads dates much faster than a date pattern does; it gives NULL for days that do not exist."""
     t = F.trim(_col(c))
+    mdy = F.concat_ws("-", F.substring_index(t, "/", -1), F.substring_index(t, "/", 2))
+    compact = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
     return (
-        F.when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
-        .when(t.rlike(COMPACT_PATTERN), F.try_to_date(t, "yyyyMMdd"))
+        F.when(t.rlike(ISO_PATTERN), t)
+        .when(t.rlike(MDY_PATTERN), F.translate(mdy, "/", "-"))
+        .when(t.rlike(COMPACT_PATTERN), compact)
+        .try_cast("date")
     )
 
 

@@ -38,13 +38,15 @@ def too_wide(c: str, width: int) -> Column:
 def quarantine_reason(widths: dict[str, int] = STAGING_WIDTHS) -> Column:
     """The first rule a staged row breaks, or NULL for a loadable row."""
     received = parse_day("date_received")
-    sent_present = date_form("date_sent_to_company") != "absent"
+    # One comparison for all widths: Java doesn't compile methods of over 8000 bytes, and a comparison
+    # for each column would make the generated one longer.
+    excess = F.greatest(F.lit(0), *[trimmed_length(c) - w for c, w in widths.items()])
     return (
         F.when(F.col("complaint_id").isNull(), F.lit("missing_id"))
         .when(received.isNull(), F.lit("bad_received_date"))
-        .when(sent_present & parse_day("date_sent_to_company").isNull(), F.lit("bad_sent_date"))
+        .when(~is_blank("date_sent_to_company") & parse_day("date_sent_to_company").isNull(), F.lit("bad_sent_date"))
         .when(_any([is_blank(c) for c in REQUIRED_TEXT]), F.lit("missing_required"))
-        .when(_any([too_wide(c, w) for c, w in widths.items()]), F.lit("too_wide"))
+        .when(excess > 0, F.lit("too_wide"))
     )
 
 

@@ -129,3 +129,14 @@ def test_reports_by_response(spark):
     assert got == {("WEB", "Closed", 3, 0.5), (None, "Closed", 1, 1.0), (None, None, 1, None)}
     got = {tuple(r) for r in reports.dispute_rate_by_company_response(valid).collect()}
     assert got == {("Closed", 4, 2, 1, 2 / 3), (None, 1, 0, 0, None)}
+
+
+def test_days_are_parsed_in_three_forms_only(spark):
+    texts = {
+        "2020-02-29": "2020-02-29", " 3/5/2020 ": "2020-03-05", "12/31/1999": "1999-12-31", "20200105": "2020-01-05",
+        "2019-02-29": None, "2/30/2020": None, "20201301": None, "13/1/2020": None, "2020-1-5": None, "2020-01": None, "2020": None,
+        "2020-01-01\n": None, "2020-01-01T00:00": None, "2020/01/01": None, "3-5-2020": None, "": None, "x": None,
+    }
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    got = {r.t: r.d and str(r.d) for r in df.select("t", parse_day("t").alias("d")).collect()}
+    assert got == texts | {None: None}
