@@ -125,10 +125,11 @@ def scan_licenses(
     spelled = [(b" " + b" ".join(words(p.encode())) + b" ", label) for p, label in phrases.items()]
 
     def places(joined: bytes, phrase: bytes) -> list[int]:
-        found, at = [], joined.find(phrase)
+        found, word, last, at = [], 0, 0, joined.find(phrase)
         while at >= 0:
-            found.append(joined.count(b" ", 0, at))
-            at = joined.find(phrase, at + 1)
+            word += joined.count(b" ", last, at)
+            found.append(word)
+            last, at = at, joined.find(phrase, at + 1)
         return found
 
     def scan(texts: list[bytes | None]) -> list[list]:

@@ -141,10 +141,11 @@ def test_longest_repeats_by_brute_force():
 
 def test_license_scan(spark):
     notice = licenses.NOTICES[0][1]
-    rows = [(1, "Released under the MIT License."), (2, f"intro {notice.upper()} outro"), (3, " ".join(notice.split()[:8])), (4, None), (5, "CC-BY-NC cc by nc; Apache License, Version 2.0"), (6, "mit license")]
+    rows = [(1, "Released under the MIT License."), (2, f"intro {notice.upper()} outro"), (3, " ".join(notice.split()[:8])), (4, None), (5, "CC-BY-NC cc by nc; Apache License, Version 2.0"), (6, "mit license"), (7, "x cc by nc " * 20_000)]
     got = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "mit", 3: "", 4: "", 5: "apache-2,cc-by-nc", 6: ""}
+    assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "mit", 3: "", 4: "", 5: "apache-2,cc-by-nc", 6: "", 7: "cc-by-nc"}
     assert (got[5].n_base, got[5].first_word, got[5].last_word, got[2].base_labels, got[4].n_words) == (3, 0, 6, "", 0)
+    assert (got[7].n_base, got[7].first_word, got[7].last_word) == (20_000, 1, 79_997)
 
 
 def test_surrogates(spark):
