@@ -5,23 +5,25 @@ a NULL key, and a row that matches several members yields one fact row per membe
 behaviour of plain SQL left joins, kept on purpose; ``unique_keys=True`` takes only the lowest
 key per lookup value instead).  NULL never matches unless its column is listed in
 ``null_safe``.  All dimensions are small and broadcast behind a size check, so the staged side
-is never shuffled for the lookups; the only shuffle is the range partitioning that numbers the
-fact rows.
+is never shuffled for the lookups; the only shuffle is the one that numbers the fact rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.text import match_key
-from starweave.operators.keys import assign_surrogate_keys
 from starweave.operators.lookups import small_side
 from starweave.schemas import FACT_COLUMNS
 
+# Staged rows that one task resolves and sorts in memory.
+TASK_ROWS = 500_000
+
 
 @dataclass
 class Dimensions:
@@ -137,15 +139,39 @@ def resolve_facts(
     return j.select(*[c for c in FACT_COLUMNS if c != "complaint_id"], *extra)
 
 
+def _id_ranges(valid: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """``valid`` with ``_range``, the range of complaint ids that a row lies in, and the number of tasks
+    for all ranges.  Ranges ascend with the id and hold about equally many rows, but one id is never cut."""
+    cores = valid.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-rows // TASK_ROWS), min(cores, -(-rows // 10_000)), 1)
+    id_ = F.coalesce(F.col("complaint_id").cast("double"), F.lit(float("-inf")))  # NULL comes first
+    n = 10 * tasks
+    cuts = valid.agg(F.percentile_approx(id_, [i / n for i in range(1, n)], 20 * n)).first()[0] if tasks > 1 else None
+    splits = [float("-inf"), *sorted({c for c in cuts or [0.0] if c > float("-inf")} or {0.0}), float("inf")]
+    ranges = Bucketizer(splits=splits, inputCol="_id", outputCol="_range")
+    return ranges.transform(valid.withColumn("_id", id_)).drop("_id").withColumn("_range", F.col("_range").cast("int")), tasks
+
+
 def number_facts(
-    facts: DataFrame, start: int = 0, identity: Sequence[str] = ("_src_file", "_src_row"), keep: Sequence[str] = ()
+    valid: DataFrame, resolve: Callable[[DataFrame], DataFrame], start: int = 0, keep: Sequence[str] = (), rows: int | None = None
 ) -> DataFrame:
-    """Give fact rows ``complaint_id`` start+1, start+2, ... ordered by original_id, then the
-    remaining fact columns, NULL first; the row identity breaks ties between copies.  ``keep`` names
-    further columns to return."""
-    order = [c for c in FACT_COLUMNS if c != "complaint_id"] + [c for c in identity if c in facts.columns]
-    numbered = assign_surrogate_keys(facts, "complaint_id", order, start)
-    return numbered.select(*FACT_COLUMNS, *keep)
+    """The fact rows that ``resolve`` gives for staged rows, with ``complaint_id`` start+1, start+2, ...
+    ordered by original_id, then the remaining fact columns, NULL first.
+
+    The staged rows are shuffled once, by ranges of their id, before the lookups multiply them; a fact's
+    key is its place within its range after all facts of earlier ranges, which are counted first.
+    ``resolve`` must pass the column ``_range`` on.  ``keep`` names further columns to return, ``rows`` is
+    the number of staged rows, if known.
+    """
+    ranged, tasks = _id_ranges(valid, valid.count() if rows is None else rows)
+    sizes = resolve(ranged).groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS if c != "complaint_id"]
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = resolve(ranged.repartition(tasks, "_range")).withColumn("_place", place)
+    key = (F.lit(start) + F.col("_before") + F.col("_place")).cast("long").alias("complaint_id")
+    return placed.join(F.broadcast(offsets), "_range").select(key, *[c for c in FACT_COLUMNS if c != "complaint_id"], *keep)
 
 
 def fact_multiplicity(

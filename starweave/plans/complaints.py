@@ -7,11 +7,11 @@ and ``fact_complaint``; rejected staged rows go to ``quarantine``.
 A load runs as:
 
 1. stage the batch (and the ZIP list for the initial load) with the declared schemas;
-2. split it into quarantined and valid rows, and materialise the valid rows once (so every
+2. tell quarantined from valid rows, and materialise them once (so every
    following step scans only the columns it needs);
 3. build (initial) or extend (delta) the dimensions;
 4. resolve the fact rows against the dimensions of this load, number them after the largest
-   existing fact key, and write the fact partitioned by received year;
+   existing fact key (with a single shuffle, of the staged rows), and write the fact partitioned by received year;
 5. check keys, foreign keys, NOT NULL and widths of the new rows;
 6. commit all new folders in one log record, then empty staging.
 
@@ -76,6 +76,8 @@ log = logging.getLogger(__name__)
 
 STAGING_TABLES = {"stg_complaints": STAGING_SCHEMA, "stg_zipcodes": ZIP_SCHEMA}
 FACT_PARTITION = "received_year"
+# Larger loads write their facts without another shuffle, as every task has enough rows of each year.
+GATHERED_ROWS = 2_000_000
 DIMENSION_TABLES = ["dim_product", "dim_issue", "dim_response", "dim_date", "dim_address"]
 ADDRESS_COLUMNS = [c for c in DIM_ADDRESS_SCHEMA.fieldNames() if c != "zip_code_id"]
 
@@ -175,13 +177,17 @@ def _step(batch_no: int, name: str) -> Iterator[None]:
 
 
 def _write_valid(wh: Warehouse, staged: DataFrame, batch_no: int, pending: Pending) -> DataFrame:
-    """Check the staged batch once, write it split by validity, quarantine the invalid rows
-    into ``pending`` and return the materialised valid rows (with parsed days)."""
-    checked = check_staging(staged).withColumn("_valid", F.col("reason").isNull())
-    split = wh.write_work("checked", checked, partition="_valid")
-    bad = split.where(~F.col("_valid")).select(*STAGING_COLUMNS, "reason", F.lit(batch_no).cast("int").alias("batch_no"))
-    wh.write("core", "quarantine", bad, pending)
-    return split.where(F.col("_valid")).drop("reason", "_valid")
+    """Check the staged batch once, quarantine the invalid rows into ``pending`` and return the
+    materialised valid rows: parsed days and the columns that the star is made of.
+
+    Both kinds share their files, as a split by validity would sort each task's rows."""
+    checked = check_staging(staged)
+    bad = F.col("reason").isNotNull()
+    used = {"complaint_id", "company", "submitted_via", "consumer_consent_status", *LOOKUP_TEXTS}
+    unused = {c: F.when(bad, F.col(c)) for c in STAGING_COLUMNS if c not in used}
+    stored = wh.write_work("checked", checked.withColumns(unused))
+    wh.write("core", "quarantine", stored.where(bad).select(*STAGING_COLUMNS, "reason", F.lit(batch_no).cast("int").alias("batch_no")), pending)
+    return stored.where(~bad).drop("reason", *unused)
 
 
 def _dimensions(wh: Warehouse, pending: Pending) -> Dimensions:
@@ -198,18 +204,23 @@ def _dimensions(wh: Warehouse, pending: Pending) -> Dimensions:
 def _write_facts(wh: Warehouse, valid: DataFrame, pending: Pending, options: LoadOptions) -> None:
     dims = _dimensions(wh, pending)
     kept = [f.name for f in LOOKUP_FIELDS]
-    facts = resolve_facts(
-        valid.withColumns({name: F.col(c) for name, c in zip(kept, LOOKUP_TEXTS)}),
-        dims,
-        fold=options.fold,
-        null_safe=options.null_safe,
-        unique_keys=options.unique_keys,
-        extra=["_src_file", "_src_row", *kept],
-    )
-    numbered = number_facts(facts, start=wh.last_key("fact_complaint"), keep=kept)
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return resolve_facts(
+            rows.withColumns({name: F.col(c) for name, c in zip(kept, LOOKUP_TEXTS)}),
+            dims,
+            fold=options.fold,
+            null_safe=options.null_safe,
+            unique_keys=options.unique_keys,
+            extra=["_range", *kept],
+        )
+
+    rows = valid.count()
+    numbered = number_facts(valid, resolve, start=wh.last_key("fact_complaint"), keep=kept, rows=rows)
     stored = numbered.withColumn(FACT_PARTITION, F.floor(F.col("received_date_key") / 10000).cast("int"))
-    # Each year's rows meet in evenly sized tasks, so a year gets few files, not one from every task.
-    wh.write("core", "fact_complaint", stored.hint("rebalance", F.col(FACT_PARTITION)), pending)
+    if rows <= GATHERED_ROWS:  # each year's rows meet, so a year gets few files, not one from every task
+        stored = stored.hint("rebalance", F.col(FACT_PARTITION))
+    wh.write("core", "fact_complaint", stored, pending)
 
 
 def _verify(wh: Warehouse, pending: Pending) -> None:
@@ -283,7 +294,7 @@ def initial_load(
         wh.stage("stg_zipcodes", zips)
     pending = Pending()
     with _step(0, "quarantine"):
-        valid = _write_valid(wh, wh.staged("stg_complaints"), 0, pending)
+        valid = _write_valid(wh, wh.staged("stg_complaints", identity=False), 0, pending)
     zips = wh.staged("stg_zipcodes")
     with _step(0, "dimensions"):
         _write_concurrently(
@@ -333,7 +344,7 @@ def apply_delta_batch(
     for table, rows in (also or {}).items():
         wh.write("core", table, rows, pending)
     with _step(batch_no, "quarantine"):
-        valid = _write_valid(wh, wh.staged("stg_complaints"), batch_no, pending)
+        valid = _write_valid(wh, wh.staged("stg_complaints", identity=False), batch_no, pending)
 
     product_ns = [c for c in options.null_safe if c == "sub_product"]
     issue_ns = [c for c in options.null_safe if c == "sub_issue"]

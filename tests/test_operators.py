@@ -140,3 +140,24 @@ def test_days_are_parsed_in_three_forms_only(spark):
     df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
     got = {r.t: r.d and str(r.d) for r in df.select("t", parse_day("t").alias("d")).collect()}
     assert got == texts | {None: None}
+
+
+def test_facts_are_numbered_with_one_shuffle_of_the_staged_rows(spark, monkeypatch):
+    from starweave.operators import facts
+
+    monkeypatch.setattr(facts, "TASK_ROWS", 10)
+    ids = [None, None, *[i * 7 % 40 for i in range(100)]]  # made up: some ids come three times
+    staged = spark.createDataFrame([(i, f"c{n % 3}") for n, i in enumerate(ids)], "complaint_id long, company string")
+    copies = F.broadcast(spark.createDataFrame([("c1", 1), ("c1", 2), ("c2", 3)], "name string, product_id int"))
+
+    def resolve(rows):
+        found = rows.join(copies, F.col("company") == F.col("name"), "left").withColumnRenamed("complaint_id", "original_id")
+        return found.select("*", *[F.lit(None).cast("int").alias(c) for c in facts.FACT_COLUMNS[1:] if c not in found.columns])
+
+    numbered = facts.number_facts(staged, resolve, start=5)
+    order = [(r.original_id, r.company, r.product_id) for r in numbered.orderBy("complaint_id").collect()]
+    assert order == sorted(order, key=lambda r: tuple((x is not None, x or 0) for x in r))
+    assert [r.complaint_id for r in numbered.orderBy("complaint_id").collect()] == list(range(6, 6 + len(order)))
+    assert len(order) == sum(2 if n % 3 == 1 else 1 for n in range(len(ids)))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_range") == 2  # the staged rows, and the counts of the ranges
