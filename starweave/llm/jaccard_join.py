@@ -25,6 +25,10 @@ _SETS = "doc long, place long, n_shingles long, set_id long, lead long"
 TREE_SHINGLES = 1 << 22
 #: Nodes below one node of a tree, and pairs of nodes that are compared at once.
 FANOUT, PAIRS = 8, 1 << 15
+#: A signature hash that more sets have is common; the most common ones are listed, at most this many.
+RARE_OWNERS, COMMON_HASHES = 8, 1 << 20
+#: Sizes of linked sets are at most one class apart, as 4 / 3 < 1.34.
+SIZE_CLASS = math.log(1.34)
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
 
@@ -33,6 +37,7 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_NONE = np.zeros(0, "u4")
 
 
 @cache
@@ -77,49 +82,66 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def signature(own: np.ndarray) -> np.ndarray:
+def signature(own: np.ndarray, common: np.ndarray = _NONE) -> np.ndarray:
     """Hashes of which any two different linked sets have one in common.
 
     A signature is built from pairs of shingles that are neighbours in hash order.  With c common
     shingles, a single one of a set breaks two of its pairs, and one of the other set breaks one.  Of
     n - 1 pairs at least n - 1 - n / 2 remain in linked sets, so the smallest n / 2 + 1 of them hold a
     common one.  Pairs are much rarer than shingles, of which boilerplate gives many texts the same.
+    This holds for any order of all hashes, so those listed in ``common`` come last: a passage that many
+    texts quote only counts where it makes up half of a text.  The list changes the cost, not the links.
     Sets of one or two shingles only link with equal sets and need no signature.
     """
     n = len(own)
-    return np.partition(_pairs(own), n // 2)[: n // 2 + 1] if n > 2 else own[:0]
+    return np.partition(_pairs(own, common), n // 2)[: n // 2 + 1] if n > 2 else own[:0]
 
 
-def _pairs(own: np.ndarray) -> np.ndarray:
+def _pairs(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A hash of 63 bits for each pair of neighbours; the top bit is set where the 31 bits below it are
+    listed in ``common``."""
     pairs = own[:-1] * _ODD[1] + own[1:]
     pairs ^= pairs >> np.uint64(31)
     pairs *= _ODD[2]
+    pairs >>= np.uint64(1)
+    if len(common):
+        top = (pairs >> np.uint64(32)).astype("u4")
+        pairs |= (common.take(np.searchsorted(common, top), mode="clip") == top).astype("u8") << np.uint64(63)
     return pairs
 
 
-def _lead(own: np.ndarray) -> int | None:
-    """The smallest hash of a set's signature.  Sets with one lead belong together from the start, so
-    the lead stands for all of them wherever the other hashes meet."""
-    return int(_pairs(own).min().astype("i8")) if len(own) > 2 else None
+def _lead(own: np.ndarray, hashes: np.ndarray) -> int | None:
+    """The smallest of a set's signature ``hashes``, with the set's class of size in the lowest 8 bits.  Sets
+    with one lead belong together from the start, so the lead stands for all of them wherever the other
+    hashes meet."""
+    if len(own) < 3:
+        return None
+    least = int(hashes.min()) & ~0xFF | int(math.log(len(own)) / SIZE_CLASS)
+    return int(np.uint64(least).astype("i8"))
 
 
 def _set_id(own: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype("i8")) if len(own) else None
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """doc, place, n_shingles, set_id and lead of every document; equal sets have one id, empty ones
     none."""
-    for batch in batches:
-        for part, texts in slices(batch, "text"):
-            own = [shingle_set(t) for t in texts]
-            made = [pa.array(map(f, own), pa.int64()) for f in (len, _set_id, _lead)]
-            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("place"), *made], names=["doc", "place", "n_shingles", "set_id", "lead"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                own = [shingle_set(t) for t in texts]
+                made = [pa.array(map(f, own), pa.int64()) for f in (len, _set_id, lambda s: _lead(s, _pairs(s, common) if len(s) else s))]
+                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("place"), *made], names=["doc", "place", "n_shingles", "set_id", "lead"])
+
+    return docs.mapInArrow(run, _SETS)
 
-def _signatures(docs: DataFrame, parts: int) -> DataFrame:
+
+def _signatures(docs: DataFrame, parts: int, common: np.ndarray = _NONE, owner_type: str = "i8") -> DataFrame:
     """The signatures of all sets, gathered by ``part`` of the hash range: 32 bits of each hash, and
-    the lead of the set that owns it.  A task passes on each set once."""
+    the lead of the set that owns it.  A task passes on each set once.  With ``owner_type`` "u2" the
+    owners are only told apart by 16 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -131,10 +153,11 @@ def _signatures(docs: DataFrame, parts: int) -> DataFrame:
                     set_id = _set_id(own)
                     if set_id is not None and set_id not in seen:
                         seen.add(set_id)
-                        found.append(signature(own))
-                        owners.append(_lead(own) or 0)
+                        found.append(signature(own, common))
+                        owners.append(_lead(own, found[-1]) or 0)
             hashes = np.concatenate(found)
-            owner = np.repeat(np.array(owners, "i8"), [len(s) for s in found[1:]])
+            owner = np.array(owners, "i8")
+            owner = np.repeat(owner if owner_type == "i8" else (owner >> 8).astype(owner_type), [len(s) for s in found[1:]])
             part = (hashes % np.uint64(parts)).astype("i8")
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(parts + 1))
@@ -146,18 +169,43 @@ def _signatures(docs: DataFrame, parts: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "part int, hashes binary, owners binary")
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges that connect the owners of each signature hash: from every owner in a task to the smallest
-    one that it is connected with there, so at most one edge for each owner."""
-    keys, owners = [np.zeros(0, "i8")], [np.zeros(0, "i8")]
+def _gathered(batches: Iterator[pa.RecordBatch], owner_type: str) -> tuple[np.ndarray, np.ndarray]:
+    """The signature hashes (with their part) and owners that a task has received."""
+    keys, owners = [np.zeros(0, "i8")], [np.zeros(0, owner_type)]
     for batch in batches:
         for row in batch.to_pylist():
             keys.append(np.frombuffer(row["hashes"], "u4").astype("i8") | row["part"] << 32)
-            owners.append(np.frombuffer(row["owners"], "i8"))
-    key, owner = np.concatenate(keys), np.concatenate(owners)
+            owners.append(np.frombuffer(row["owners"], owner_type))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _common_hashes(docs: DataFrame, partitions: int) -> np.ndarray:
+    """The top bits of the most common signature hashes, sorted: at most ``COMMON_HASHES``."""
+    most = max(1, COMMON_HASHES // partitions)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, owner = _gathered(batches, "u2")
+        both = key << 16 | owner
+        both.sort()
+        key = both[np.append(True, both[1:] != both[:-1])[: len(both)]] >> 16
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        owners = np.diff(np.append(first, len(key)))
+        top = np.argsort(-owners, kind="stable")[:most]
+        found = key[first[top[owners[top] > RARE_OWNERS]]].astype("u4")
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], names=["hashes"])
+
+    blocks = _signatures(docs, 4 * partitions, owner_type="u2").repartition(partitions, "part")
+    return np.unique(np.concatenate([_NONE, *(np.frombuffer(r.hashes, "u4") for r in blocks.mapInArrow(run, "hashes binary").collect())]))
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the owners of each signature hash whose sizes are alike: from every owner in a
+    task to the smallest one that it is connected with there, so at most one edge for each owner."""
+    key, owner = _gathered(batches, "i8")
+    key = key << 8 | owner & 0xFF  # the owner's class of size
     order = np.argsort(key)
     key, owner = key[order], owner[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, "i8")
+    first = np.flatnonzero(np.append(True, np.diff(key) > 1)) if len(key) else np.zeros(0, "i8")
     sizes = np.diff(np.append(first, len(key)))
     least = np.repeat(np.minimum.reduceat(owner, first), sizes) if len(key) else owner
     edges = pd.DataFrame({"a": owner[least != owner], "b": least[least != owner]}).drop_duplicates()
@@ -261,7 +309,7 @@ def _trees(groups: DataFrame) -> DataFrame:
     and n_shingles.  The list of larger groups is broadcast: it has at most one row for each
     ``TREE_SHINGLES`` shingles of the input.
     """
-    size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(1.34)).cast("long")  # linked: at most 1 apart
+    size = F.floor(F.log(F.col("n_shingles").cast("double")) / SIZE_CLASS).cast("long")  # linked: at most 1 apart
     total = groups.groupBy("root").agg(F.sum("n_shingles").alias("total"))
     large = F.broadcast(total.where(F.col("total") > TREE_SHINGLES).select("root"))
     whole = groups.join(large, "root", "left_anti").select(F.xxhash64("root").alias("unit"), F.lit(0).alias("side"), "set_id", "place", "n_shingles")
@@ -281,8 +329,10 @@ def _trees(groups: DataFrame) -> DataFrame:
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group all texts that links connect; two link at a Jaccard similarity of 0.75 or more.
 
-    Equal sets of shingles are one set from the start.  Sets that share their smallest signature hash,
-    and then those that share any, form candidate groups, which hold every link.  Each group becomes signature trees of bounded size,
+    Equal sets of shingles are one set from the start.  Sets of like size that share their smallest signature
+    hash, and then those that share any, form candidate groups, which hold every link.  Passages that many
+    texts quote come last in the signatures, so that they don't join most texts to one group as the input
+    grows.  Each group becomes signature trees of bounded size,
     which find its links exactly (up to equal 64-bit hashes of different shingles or sets).
 
     Returns id_col, n_shingles and component_id, the smallest id that links reach from the document.
@@ -292,10 +342,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near_duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     source = source.withColumn("place", F.coalesce("doc", F.xxhash64("text")))  # finds a set's text again
-    source.mapInArrow(_sets, _SETS).write.parquet(f"{folder}/sets")
-    rows = spark.read.schema(_SETS).parquet(f"{folder}/sets")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _signatures(source, 4 * partitions)
+    common = _common_hashes(source, partitions)
+    _sets(source, common).write.parquet(f"{folder}/sets")
+    rows = spark.read.schema(_SETS).parquet(f"{folder}/sets")
+    blocks = _signatures(source, 4 * partitions, common)
     meetings = blocks.repartition(partitions, "part").mapInArrow(_meetings, "a long, b long")
     met = connected_components(meetings)
 

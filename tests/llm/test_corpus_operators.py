@@ -282,6 +282,16 @@ def test_near_duplicates_link_through_a_text_without_id(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 1, 0), (0, 20, 4), (0, 20, 4), (4, 20, 4), (9, 20, 4)]
 
 
+def test_a_much_quoted_passage_does_not_gather_texts(spark, monkeypatch):
+    passage, sizes, cut = " ".join(f"quoted{k}" for k in range(34)), [], jaccard_join._trees
+    monkeypatch.setattr(jaccard_join, "_trees", lambda groups: sizes.extend(r["count"] for r in groups.groupBy("root").count().collect()) or cut(groups))
+    rows = [(i, passage + " " + " ".join(f"own{i}-{k}" for k in range(60))) for i in range(200)]
+    rows.append((200, rows[7][1] + " more"))
+    got = jaccard_join.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(200)}, 200: 7}
+    assert max(sizes) < 50
+
+
 def test_components_of_a_chain_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90), (70, 70)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
