@@ -20,9 +20,18 @@ from pyspark.sql import functions as F
 from starweave.functions.text import match_key
 from starweave.operators.lookups import small_side
 from starweave.schemas import FACT_COLUMNS
+from starweave.sources.warehouse import scratch_folder
 
 # Staged rows that one task resolves and sorts in memory.
 TASK_ROWS = 500_000
+# Loads of more rows shuffle a code in the place of each group of texts that has few distinct values.
+CODED_ROWS, CODED_VALUES = 2_000_000, 100_000
+TEXT_GROUPS = [
+    ["product", "sub_product"],
+    ["issue", "sub_issue"],
+    ["company_response", "public_response", "on_time", "consumer_disputed"],
+    ["submitted_via", "consumer_consent_status"],
+]
 
 
 @dataclass
@@ -152,6 +161,31 @@ def _id_ranges(valid: DataFrame, rows: int) -> tuple[DataFrame, int]:
     return ranges.transform(valid.withColumn("_id", id_)).drop("_id").withColumn("_range", F.col("_range").cast("int")), tasks
 
 
+def _coded(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` with a code for each group of texts, and a function that puts the texts back.
+
+    A code is a hash.  A group keeps its texts if two of its values share a hash, or if it has more
+    than ``CODED_VALUES`` values."""
+    groups = [g for g in TEXT_GROUPS if set(g) <= set(rows.columns)]
+    if not groups:
+        return rows, lambda df: df
+    codes = [F.xxhash64(*g, *[F.isnull(c) for c in g]) for g in groups]
+    values = [F.struct(F.lit(i).alias("part"), code.alias("code"), F.array(*g).alias("texts")) for i, (g, code) in enumerate(zip(groups, codes))]
+    folder = scratch_folder(rows.sparkSession, "texts")
+    rows.select(F.explode(F.array(*values)).alias("v")).select("v.*").distinct().write.parquet(folder)
+    stored = rows.sparkSession.read.schema("part int, code long, texts array<string>").parquet(folder)
+    counts = stored.groupBy("part").agg(F.count("*").alias("n"), F.countDistinct("code").alias("codes")).collect()  # one row for each group
+    few = [r.part for r in counts if r.n == r.codes <= CODED_VALUES]
+
+    def restore(df: DataFrame) -> DataFrame:
+        for i in few:
+            texts = [F.col("texts")[k].alias(c) for k, c in enumerate(groups[i])]
+            df = df.join(F.broadcast(stored.where(F.col("part") == i).select(F.col("code").alias(f"_code{i}"), *texts)), f"_code{i}").drop(f"_code{i}")
+        return df
+
+    return rows.withColumns({f"_code{i}": codes[i] for i in few}).drop(*[c for i in few for c in groups[i]]), restore
+
+
 def number_facts(
     valid: DataFrame, resolve: Callable[[DataFrame], DataFrame], start: int = 0, keep: Sequence[str] = (), rows: int | None = None
 ) -> DataFrame:
@@ -163,13 +197,15 @@ def number_facts(
     ``resolve`` must pass the column ``_range`` on.  ``keep`` names further columns to return, ``rows`` is
     the number of staged rows, if known.
     """
-    ranged, tasks = _id_ranges(valid, valid.count() if rows is None else rows)
+    rows = valid.count() if rows is None else rows
+    ranged, tasks = _id_ranges(valid, rows)
     sizes = resolve(ranged).groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS if c != "complaint_id"]
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    placed = resolve(ranged.repartition(tasks, "_range")).withColumn("_place", place)
+    coded, restore = _coded(ranged) if rows > CODED_ROWS else (ranged, lambda df: df)
+    placed = resolve(restore(coded.repartition(tasks, "_range"))).withColumn("_place", place)
     key = (F.lit(start) + F.col("_before") + F.col("_place")).cast("long").alias("complaint_id")
     return placed.join(F.broadcast(offsets), "_range").select(key, *[c for c in FACT_COLUMNS if c != "complaint_id"], *keep)
 

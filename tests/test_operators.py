@@ -161,3 +161,22 @@ def test_facts_are_numbered_with_one_shuffle_of_the_staged_rows(spark, monkeypat
     assert len(order) == sum(2 if n % 3 == 1 else 1 for n in range(len(ids)))
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_range") == 2  # the staged rows, and the counts of the ranges
+
+
+def test_large_loads_shuffle_codes_for_repeated_texts(spark, monkeypatch):
+    from starweave.operators import facts
+
+    texts = [("Loan", None), (None, "Loan"), ("loan ", ""), ("Card", "Gift"), (None, None)]
+    rows = [(n, *texts[n % 5], "Web", None if n % 3 else "N/A") for n in range(60)]
+    staged = spark.createDataFrame(rows, "complaint_id int, product string, sub_product string, submitted_via string, consumer_consent_status string")
+
+    def resolve(df):
+        found = df.withColumnRenamed("complaint_id", "original_id").withColumns({"p": F.col("product"), "s": F.col("sub_product")})
+        return found.select("*", *[F.lit(None).cast("int").alias(c) for c in facts.FACT_COLUMNS[1:] if c not in found.columns])
+
+    plain = facts.number_facts(staged, resolve, keep=["p", "s"])
+    monkeypatch.setattr(facts, "CODED_ROWS", 10)
+    coded = facts.number_facts(staged, resolve, keep=["p", "s"])
+    assert sorted(map(str, coded.collect())) == sorted(map(str, plain.collect()))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (plain, coded)]
+    assert ["_code0" in plan for plan in plans] == [False, True]
