@@ -86,6 +86,14 @@ def test_rows_are_compared_as_often_as_they_occur(spark):
     assert differing_rows(first, first).count() == differing_rows(first.limit(0), first.limit(0)).count() == 0
 
 
+def test_only_rows_that_differ_are_grouped_whole(spark):
+    first = spark.range(1000).selectExpr("id", "concat('text ', id) AS text")
+    found = differing_rows(first, first.where("id != 7"))
+    assert rows(found) == [("first", 1, 7, "text 7")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")  # the join lies below the grouping
+
+
 def test_stars_differ_by_content_alone(spark, landed, wh):
     tables = [*cp.DIMENSION_TABLES, "fact_complaint"]
     star = {t: wh.table(t) for t in tables}
