@@ -22,8 +22,10 @@ from starweave.operators.lookups import small_side
 from starweave.schemas import FACT_COLUMNS
 from starweave.sources.warehouse import scratch_folder
 
-# Staged rows that one task resolves and sorts in memory.
-TASK_ROWS = 500_000
+# Staged rows that one task resolves and sorts; about 60 MB for a sort of their facts.
+TASK_ROWS = 150_000
+# Ids for each cut between ranges from which the cuts are estimated.
+IDS_PER_CUT = 200
 # Loads of more rows shuffle a code in the place of each group of texts that has few distinct values.
 CODED_ROWS, CODED_VALUES = 2_000_000, 100_000
 TEXT_GROUPS = [
@@ -150,21 +152,25 @@ def resolve_facts(
 
 def _id_ranges(valid: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """``valid`` with ``_range``, the range of complaint ids that a row lies in, and the number of tasks
-    for all ranges.  Ranges ascend with the id and hold about equally many rows, but one id is never cut."""
+    for all ranges.  Ranges ascend with the id and hold about equally many rows, but one id is never cut.
+    The cuts come from some of the ids, as summaries of all ids would grow with the square of the rows; every
+    row lies in a range."""
     cores = valid.sparkSession.sparkContext.defaultParallelism
     tasks = max(-(-rows // TASK_ROWS), min(cores, -(-rows // 10_000)), 1)
     id_ = F.coalesce(F.col("complaint_id").cast("double"), F.lit(float("-inf")))  # NULL comes first
     n = 10 * tasks
-    cuts = valid.agg(F.percentile_approx(id_, [i / n for i in range(1, n)], 20 * n)).first()[0] if tasks > 1 else None
+    known = valid if IDS_PER_CUT * n >= rows else valid.sample(IDS_PER_CUT * n / rows, seed=1)
+    cuts = known.agg(F.percentile_approx(id_, [i / n for i in range(1, n)], 20 * n)).first()[0] if tasks > 1 else None
     splits = [float("-inf"), *sorted({c for c in cuts or [0.0] if c > float("-inf")} or {0.0}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="_id", outputCol="_range")
     return ranges.transform(valid.withColumn("_id", id_)).drop("_id").withColumn("_range", F.col("_range").cast("int")), tasks
 
 
-def _coded(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """``rows`` with a code for each group of texts, and a function that puts the texts back.
+def code_texts(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` with a code in the place of each group of texts, and a function that puts the texts back for
+    all codes that a frame has.
 
-    A code is a hash.  A group keeps its texts if two of its values share a hash, or if it has more
+    A code (``_code0``, ``_code1``, ...) is a hash.  A group keeps its texts if two of its values share a hash, or if it has more
     than ``CODED_VALUES`` values."""
     groups = [g for g in TEXT_GROUPS if set(g) <= set(rows.columns)]
     if not groups:
@@ -178,7 +184,7 @@ def _coded(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]
     few = [r.part for r in counts if r.n == r.codes <= CODED_VALUES]
 
     def restore(df: DataFrame) -> DataFrame:
-        for i in few:
+        for i in (i for i in few if f"_code{i}" in df.columns):
             texts = [F.col("texts")[k].alias(c) for k, c in enumerate(groups[i])]
             df = df.join(F.broadcast(stored.where(F.col("part") == i).select(F.col("code").alias(f"_code{i}"), *texts)), f"_code{i}").drop(f"_code{i}")
         return df
@@ -204,7 +210,7 @@ def number_facts(
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS if c != "complaint_id"]
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    coded, restore = _coded(ranged) if rows > CODED_ROWS else (ranged, lambda df: df)
+    coded, restore = code_texts(ranged) if rows > CODED_ROWS else (ranged, lambda df: df)
     placed = resolve(restore(coded.repartition(tasks, "_range"))).withColumn("_place", place)
     key = (F.lit(start) + F.col("_before") + F.col("_place")).cast("long").alias("complaint_id")
     return placed.join(F.broadcast(offsets), "_range").select(key, *[c for c in FACT_COLUMNS if c != "complaint_id"], *keep)

@@ -50,7 +50,7 @@ from starweave.operators.dimensions import (
     remove_one_row,
     unknown_members,
 )
-from starweave.operators.facts import Dimensions, number_facts, resolve_facts
+from starweave.operators.facts import Dimensions, code_texts, number_facts, resolve_facts
 from starweave.operators.lookups import small_side
 from starweave.operators.quality import SQL_ALL_BATCHES, SQL_REPORT_INPUT, SQL_VALID_INITIAL, check_staging, sql_checked
 from starweave.schemas import (
@@ -202,25 +202,34 @@ def _dimensions(wh: Warehouse, pending: Pending) -> Dimensions:
 
 
 def _write_facts(wh: Warehouse, valid: DataFrame, pending: Pending, options: LoadOptions) -> None:
+    """Resolve, number and store the facts of valid rows, with the texts that their keys were looked up by.
+
+    A large load numbers its facts with codes in the place of these texts, and puts the texts back after that."""
     dims = _dimensions(wh, pending)
-    kept = [f.name for f in LOOKUP_FIELDS]
+    rows = valid.count()
+    large = rows > GATHERED_ROWS
+    coded, restore = code_texts(valid) if large else (valid, lambda df: df)
+    carried = [c for c in coded.columns if c.startswith("_code") or c in LOOKUP_TEXTS]
 
-    def resolve(rows: DataFrame) -> DataFrame:
+    def resolve(part: DataFrame) -> DataFrame:
         return resolve_facts(
-            rows.withColumns({name: F.col(c) for name, c in zip(kept, LOOKUP_TEXTS)}),
+            restore(part.withColumns({f"_kept{c}": F.col(c) for c in carried})),
             dims,
             fold=options.fold,
             null_safe=options.null_safe,
             unique_keys=options.unique_keys,
-            extra=["_range", *kept],
+            extra=["_range", *[f"_kept{c}" for c in carried]],
         )
 
-    rows = valid.count()
-    numbered = number_facts(valid, resolve, start=wh.last_key("fact_complaint"), keep=kept, rows=rows)
+    numbered = number_facts(coded, resolve, start=wh.last_key("fact_complaint"), keep=[f"_kept{c}" for c in carried], rows=rows)
     stored = numbered.withColumn(FACT_PARTITION, F.floor(F.col("received_date_key") / 10000).cast("int"))
-    if rows <= GATHERED_ROWS:  # each year's rows meet, so a year gets few files, not one from every task
+    if not large:  # each year's rows meet, so a year gets few files, not one from every task
         stored = stored.hint("rebalance", F.col(FACT_PARTITION))
-    wh.write("core", "fact_complaint", stored, pending)
+    facts = [F.col(c).alias(f"_fact_{c}") for c in CORE_SCHEMAS["fact_complaint"].names]
+    texts = restore(stored.select(*facts, FACT_PARTITION, *[F.col(f"_kept{c}").alias(c) for c in carried]))
+    named = [F.col(f"_fact_{c}").alias(c) for c in CORE_SCHEMAS["fact_complaint"].names]
+    lookups = [F.col(c).alias(f.name) for c, f in zip(LOOKUP_TEXTS, LOOKUP_FIELDS)]
+    wh.write("core", "fact_complaint", texts.select(*named, *lookups, FACT_PARTITION), pending)
 
 
 def _verify(wh: Warehouse, pending: Pending) -> None:
@@ -260,8 +269,10 @@ def _verify(wh: Warehouse, pending: Pending) -> None:
         summary = rows.agg(*aggs)
         failed = F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for msg, cond in tests]))
         checks.append(summary.select(F.explode(failed).alias("problem")))
-    if keys:  # one shuffle for the keys of all tables
-        checks.append(reduce(DataFrame.unionByName, keys).groupBy("problem", "key").count().where("count > 1").select("problem"))
+    if keys:  # one shuffle for the keys of all tables; 64 neighbouring keys are the bits of one number
+        words = reduce(DataFrame.unionByName, keys).groupBy("problem", F.shiftright("key", 6).alias("word"))
+        found = words.agg(F.count("*").alias("n"), F.expr("bit_count(bit_or(shiftleft(1L, CAST(key & 63 AS INT))))").alias("different"))
+        checks.append(found.where("n > greatest(different, 1)").select("problem"))
     if pending.folders.get("fact_complaint"):
         facts = wh._read_folders("fact_complaint", [pending.folders["fact_complaint"]])
         refs = {c: (wh.table(d, pending), k) for c, (d, k) in FOREIGN_KEYS.items()}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from golden import DELTA, land
 from starweave import jobs
 from starweave.plans import complaints as cp
+from starweave.schemas import LOOKUP_FIELDS
+from starweave.sources.warehouse import Warehouse
 from starweave.schemas import FACT_COLUMNS
 from starweave.sources.warehouse import scratch_folder
 
@@ -105,3 +107,28 @@ def test_fact_partitions_read_back_unchanged(spark, three_batches):
     assert parted.where("received_year <> floor(received_date_key / 10000)").count() == 0
     plan = parted.where("received_year = 2020")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(received_year" in plan
+
+
+def test_large_loads_sort_codes_and_store_the_same_texts(spark, three_batches, monkeypatch):
+    def stored(wh):
+        return sorted(map(str, wh.table("fact_complaint", hidden=LOOKUP_FIELDS).collect()))
+
+    plain, plans, write = stored(_fresh(spark, three_batches)), [], Warehouse.write
+
+    def noted(self, area, table, df, pending, partition=None):
+        if table == "fact_complaint":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, area, table, df, pending, partition)
+
+    monkeypatch.setattr(cp, "GATHERED_ROWS", 0)
+    monkeypatch.setattr(Warehouse, "write", noted)
+    assert stored(_fresh(spark, three_batches)) == plain
+    above = plans[0].split("row_number()", 1)[0]
+    assert above.count("Join Inner, (_code") == 3  # the texts come back after the numbering
+
+
+def test_key_check_finds_copies_in_any_number(spark, three_batches, monkeypatch):
+    wh, number = _fresh(spark, three_batches), cp.number_facts
+    monkeypatch.setattr(cp, "number_facts", lambda *a, **b: number(*a, **b).withColumn("complaint_id", F.col("complaint_id") % 2 + 64))
+    with pytest.raises(cp.LoadRejected, match="complaint_id is not unique"):
+        cp.apply_delta_batch(wh, jobs.delta_rows(spark, three_batches).drop("batch_no"), 1)
