@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import decontamination, jaccard_join, jobs, packing, repetition, surrogates
+from starweave.operators.lookups import small_side
 from starweave.sources.warehouse import scratch_folder
 
 
@@ -22,11 +23,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one document of each group of near-duplicates.
 
     Rows are told apart by id and text, so repeated ids and missing ones make no difference, and of
-    a repeated row one stays.  Texts without words are near-duplicates of nothing.
+    a repeated row one stays.  Texts without words are near-duplicates of nothing.  Only the texts of
+    repeated rows are shuffled; the list of rows to leave out goes to the texts.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    first = jaccard_join.link_near_duplicates(keyed, "_row").where("component_id = _row").select("_row").distinct()
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).drop("_row")
+    keyed, folder = docs.withColumn("_row", F.xxhash64("doc_id", "text")), scratch_folder(spark, "groups")
+    members = jaccard_join.link_near_duplicates(keyed, "_row").groupBy("_row").agg((F.first("component_id") == F.col("_row")).alias("first"), F.count("*").alias("n"))
+    members.where("NOT first OR n > 1").select("_row", "first").write.parquet(folder)
+    others = spark.read.schema("_row long, first boolean").parquet(folder)
+    repeated = keyed.join(small_side(others.where("first")), "_row", "left_semi").dropDuplicates(["_row", "doc_id"])
+    return keyed.join(small_side(others), "_row", "left_anti").unionByName(repeated).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ def test_one_row_of_each_group_stays(spark, folder):
     assert sorted(texts) == sorted([prose(5), prose(6), prose(9), "", ""])
 
 
+def test_only_repeated_rows_are_shuffled_with_their_texts(spark, folder):
+    rows = [(n, prose(n % 20)) for n in range(30)] + [(3, prose(3))]
+    kept_rows = pipeline.keep_one_of_each_group(spark, documents(spark, rows), folder)
+    plan = kept_rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftAnti, BuildRight" in plan
+    assert sorted(r.text for r in kept_rows.collect()) == sorted(prose(n) for n in range(20))
+
+
 def test_only_leaking_rows_go(spark, folder):
     leak = f"{prose(8)} {prose(1, 40)}"
     rows = [(None, leak), (None, prose(9)), (3, leak), (3, prose(10)), (4, None)]
