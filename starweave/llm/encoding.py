@@ -37,11 +37,13 @@ class Encoder:
     A byte-level tokenizer that splits words by itself never joins a character and a white space
     after it into one token.  Texts are therefore cut at such places and each distinct piece is
     encoded once, and so is each distinct word in the pieces, as long as the memo has room.  It starts
-    anew when far more pieces were missed than it holds, as after a change of language.  Texts that hold a special token or a separator character, and all texts of other
-    tokenizers, are encoded whole.
+    anew when far more pieces were missed than it holds, as after a change of language.  Texts that hold a
+    special token or a separator character, and all texts of other tokenizers, are encoded whole.
     """
 
     _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    #: How byte-level tokenizers split ASCII text.
+    _WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
     _LETTERS = _byte_letters()
 
     def __init__(self, definition: str) -> None:
@@ -59,6 +61,7 @@ class Encoder:
         )
         self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.special = [*(t["content"] for t in spec.get("added_tokens", [])), *_SEPARATORS]
+        self.stored = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values(), default=-1) + 1)]
         self.memo: dict[str, bytes] = {}
         self.missed = 0
 
@@ -85,16 +88,23 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         if piece.removeprefix(" ").isalpha():  # one word; after other characters, as in 'the, the splitter may cut
-            return self._remember(piece, self._word(piece.encode().decode("latin-1").translate(self._LETTERS)))
-        words = [w for w, _ in self.splitter.pre_tokenize_str(piece)]
-        return self._remember(piece, b"".join([self.memo.get(_AS_LETTERS + w) or self._remember(_AS_LETTERS + w, self._word(w)) for w in words]))
+            return self._remember(piece, self._word(piece))
+        if piece.isascii():
+            words = self._WORDS.findall(piece)
+            if len(words) == 1:
+                return self._remember(piece, self._word(piece))
+            return self._remember(piece, b"".join([self.memo.get(w) or self._remember(w, self._word(w)) for w in words]))
+        return self._remember(piece, b"".join([self._tokens(w) for w, _ in self.splitter.pre_tokenize_str(piece)]))
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            return self._tokens(word.replace(" ", self._LETTERS[32]))
+        return self._tokens(word.encode().decode("latin-1").translate(self._LETTERS))
+
+    def _tokens(self, letters: str) -> bytes:
+        stored = self.stored
+        return b"".join([stored[t.id] for t in self.model.tokenize(letters)])
 
-    def _word(self, letters: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
-
-
-#: Marks words in the memo that are written in byte letters; no piece starts with it.
-_AS_LETTERS = "\n\n "
 
 _ENCODERS: dict[int, Encoder] = {}
 

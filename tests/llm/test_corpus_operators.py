@@ -348,3 +348,12 @@ def test_slices_keep_rows_and_order():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 5, None, "b" * 9, "", "c"]})
     parts = [texts for _, texts in batches.slices(batch, "text", 6)]
     assert parts == [[b"aaaaa", None], [b"bbbbbbbbb"], [b"", b"c"]] or sum(parts, []) == [b"aaaaa", None, b"bbbbbbbbb", b"", b"c"]
+
+
+def test_encoder_knows_a_word_again_beside_punctuation(definition):
+    encode = encoding.Encoder(definition)
+    encode([b"see word"])
+    before = set(encode.memo)
+    want = encode.tokenizer.encode("see word, word", add_special_tokens=False).ids
+    assert ids_of(encode([b"see word, word"])[0]) == want
+    assert set(encode.memo) - before == {" word,", ","}
