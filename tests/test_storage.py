@@ -124,7 +124,7 @@ def test_large_loads_sort_codes_and_store_the_same_texts(spark, three_batches, m
     monkeypatch.setattr(Warehouse, "write", noted)
     assert stored(_fresh(spark, three_batches)) == plain
     above = plans[0].split("row_number()", 1)[0]
-    assert above.count("Join Inner, (_code") == 3  # the texts come back after the numbering
+    assert above.count("Join Inner, (_code") == 4  # each group of texts comes back after the numbering
 
 
 def test_key_check_finds_copies_in_any_number(spark, three_batches, monkeypatch):
