@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Bytes of text that one call of a batch function gets at most (a longer text comes alone).
 SLICE_BYTES = 1 << 22
+#: The same for functions of single texts, whose results don't depend on it; it bounds their memory.
+TEXT_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
@@ -52,7 +54,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = to_arrow_schema(struct)
         for batch in batches:
-            for part, texts in slices(batch, text_col):
+            for part, texts in slices(batch, text_col, TEXT_BYTES):
                 values = [pa.array(v, type=f.type) for v, f in zip(fn(texts), inner, strict=True)]
                 made = pa.StructArray.from_arrays(values, fields=list(inner))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), made], names=[*keep, out])

@@ -11,8 +11,8 @@ import numpy as np
 
 #: Token ids as they are stored and hashed: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
-#: Most pieces whose ids an encoder remembers (about 110 MB), and the longest piece that it remembers.
-MEMO_PIECES, MEMO_CHARS = 700_000, 32
+#: Most pieces whose ids an encoder remembers (about 60 MB), and the longest piece that it remembers.
+MEMO_PIECES, MEMO_CHARS = 400_000, 32
 #: Python counts these characters as white space, tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 

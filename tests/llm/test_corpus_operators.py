@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -357,3 +358,18 @@ def test_encoder_knows_a_word_again_beside_punctuation(definition):
     want = encode.tokenizer.encode("see word, word", add_special_tokens=False).ids
     assert ids_of(encode([b"see word, word"])[0]) == want
     assert set(encode.memo) - before == {" word,", ","}
+
+
+def test_texts_are_mapped_in_small_groups(spark):
+    rows = spark.createDataFrame([(n, "a" * 300_000) for n in range(20)], "doc_id long, text string").coalesce(1)
+    mapped = batches.map_texts(rows, "text", "group", "bytes long", lambda texts: [[sum(map(len, texts))] * len(texts)])
+    sizes = [r.group.bytes for r in mapped.collect()]
+    assert len(sizes) == 20 and max(sizes) <= 1 << 20
+
+
+def test_encoder_memo_stays_small(definition, monkeypatch):
+    encode = encoding.Encoder(definition)
+    monkeypatch.setattr(encode, "_word", lambda word: b"1234")
+    encode([" ".join(f"{n:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(800_000)).encode()])
+    held = sys.getsizeof(encode.memo) + sum(sys.getsizeof(piece) for piece in encode.memo)
+    assert held < 60_000_000
